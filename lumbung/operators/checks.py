@@ -126,13 +126,13 @@ def _monotonic(df, column, sort_column, strictly, by, where, step, direction: in
     w = Window.partitionBy(*(by or [])).orderBy(*[_col(s).asc_nulls_first() for s in sort_cols])
     out = df.withColumn("previous_value", F.lag(_col(column)).over(w))
     value, prev = _col(column), F.col("previous_value")
-    gain = (value - prev) if direction > 0 else (prev - value)
     if step is not None:
+        gain = (value - prev) if direction > 0 else (prev - value)
         bad = gain != F.lit(step)
-    elif strictly:
-        bad = gain <= 0
+    elif direction > 0:
+        bad = value <= prev if strictly else value < prev
     else:
-        bad = gain < 0
+        bad = value >= prev if strictly else value > prev
     return out.where(F.coalesce(bad, F.lit(False)))
 
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from lumbung.sources.schemas import ADDRESS_FILE
 from lumbung.sources.tables import conform
 
@@ -61,6 +63,10 @@ def daily_file_path(folder: str, branch: str, day) -> str:
     return f"{folder.rstrip('/')}/{branch}/{FILE_PREFIX}_{day:%Y%m%d}.csv"
 
 
+# The declared header, all text as read.
+ADDRESS_FILE_TEXT = StructType([StructField(f.name, StringType(), True) for f in ADDRESS_FILE.fields])
+
+
 def read_address_files(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -78,19 +84,24 @@ def read_address_files(
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.options(**CSV_OPTIONS).csv(paths)
     raw = raw.toDF(*[snake_case(c) for c in raw.columns])
+    return typed_lines(raw.withColumn("_path", F.col("_metadata.file_path")), name_depth)
+
+
+def typed_lines(raw: DataFrame, name_depth: int = 2) -> DataFrame:
+    """Types CSV rows read as text, with their file path in `_path`, into numbered lines.
+
+    Rows of one file must arrive in file order (as a whole-file read gives them).
+    """
+    conform(raw.drop("_path"), ADDRESS_FILE_TEXT, source="address file")
     text = {f.name for f in ADDRESS_FILE.fields if f.dataType.simpleString() == "string"}
     typed = raw.select(
         *[
-            (null_token(f.name) if f.name in text else null_token(f.name).try_cast(f.dataType)).alias(
-                f.name
-            )
+            (null_token(f.name) if f.name in text else null_token(f.name).try_cast(f.dataType)).alias(f.name)
             for f in ADDRESS_FILE.fields
-            if f.name in raw.columns
         ],
-        F.col("_metadata.file_path").alias("_path"),
+        "_path",
         F.monotonically_increasing_id().alias("_pos"),
     )
-    conform(typed.drop("_path", "_pos"), ADDRESS_FILE, source="address file")
     segments = "/".join([r"[^/]+"] * name_depth)
     by_file = Window.partitionBy("_path").orderBy("_pos")
     return typed.select(
