@@ -14,14 +14,15 @@ ADDRESS_COLUMNS = [f.name for f in ADDRESS_FILE.fields]
 # Stored with each bronze address row: the file and line it was landed from.
 LINEAGE_COLUMNS = ["_file_name", "_line_no"]
 
-# Which line wins an id: the newest created_at (unparseable lowest), then the
-# earliest file by the date in its name, then its name, then the lowest line.
-ADDRESS_ORDER = [
-    parse_timestamp("created_at").desc_nulls_last(),
-    file_date("_file_name").asc_nulls_last(),
-    F.col("_file_name").asc_nulls_last(),
-    F.col("_line_no").asc_nulls_last(),
-]
+def address_order() -> list:
+    """Which line wins an id: the newest created_at (unparseable lowest), then the
+    earliest file by the date in its name, then its name, then the lowest line."""
+    return [
+        parse_timestamp("created_at").desc_nulls_last(),
+        file_date("_file_name").asc_nulls_last(),
+        F.col("_file_name").asc_nulls_last(),
+        F.col("_line_no").asc_nulls_last(),
+    ]
 
 
 def land_address_lines(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
@@ -42,12 +43,12 @@ def land_address_lines(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
     keyed = batch.where(F.col("id").isNotNull())
     loose = batch.where(F.col("id").isNull()).dropDuplicates(LINEAGE_COLUMNS)
     if stored is None:
-        return upsert_ranked(None, keyed, ["id"], ADDRESS_ORDER).unionByName(loose)
+        return upsert_ranked(None, keyed, ["id"], address_order()).unionByName(loose)
     stored_keyed = stored.where(F.col("id").isNotNull())
     stored_loose = stored.where(F.col("id").isNull())
     new_loose = loose.join(stored_loose.select(*LINEAGE_COLUMNS), LINEAGE_COLUMNS, "left_anti")
     return (
-        upsert_ranked(stored_keyed, keyed, ["id"], ADDRESS_ORDER)
+        upsert_ranked(stored_keyed, keyed, ["id"], address_order())
         .unionByName(stored_loose)
         .unionByName(new_loose)
     )

@@ -23,7 +23,9 @@ from lumbung.plans.bronze import address_table_view
 from lumbung.plans.pipeline import SILVER_TABLES, GateResult, gated_load
 from lumbung.sources.store import TableStore
 
-LATE_SAFE_ORDER = desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
+
+def late_safe_order() -> list:
+    return desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
 
 
 def incremental_silver(store: TableStore, bronze: Mapping[str, DataFrame], loaded_at: _dt.datetime) -> dict[str, DataFrame]:
@@ -31,7 +33,7 @@ def incremental_silver(store: TableStore, bronze: Mapping[str, DataFrame], loade
     old_sales = store.read_or_none("silver", SILVER_TABLES["stg_sales"])
     old_tickets = store.read_or_none("silver", SILVER_TABLES["stg_after_sales"])
     sales_batch = silver.stg_sales(bronze["sales_raw"], loaded_at)
-    sales = upsert_ranked(old_sales, sales_batch, ["vin"], LATE_SAFE_ORDER)
+    sales = upsert_ranked(old_sales, sales_batch, ["vin"], late_safe_order())
     mark = watermark(old_tickets, "created_at")
     fresh = rows_after_watermark(bronze["after_sales_raw"], parse_timestamp("created_at"), mark)
     tickets = replace_matching(old_tickets, silver.stg_after_sales(fresh, bronze["sales_raw"], loaded_at), ["service_ticket"])

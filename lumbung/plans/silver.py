@@ -156,31 +156,42 @@ SELECT id, trim(name) AS name,
 FROM customers_raw
 """
 
-STG_SALES_SQL = f"""
+def stg_sales_sql(source: str = "sales_raw", loaded_at_sql: str = LOADED_AT_SQL) -> str:
+    """Reference SQL of `stg_sales` over a raw sales relation."""
+    return f"""
 WITH typed AS (
   SELECT trim(vin) AS vin, customer_id, upper(trim(model)) AS model,
     {date_sql('invoice_date')} AS invoice_date,
     {amount_sql('price')} AS price,
     {ts_sql('created_at')} AS created_at
-  FROM sales_raw WHERE vin IS NOT NULL)
-SELECT vin, customer_id, model, invoice_date, price, created_at, {LOADED_AT_SQL} AS _loaded_at
+  FROM {source} WHERE vin IS NOT NULL)
+SELECT vin, customer_id, model, invoice_date, price, created_at, {loaded_at_sql} AS _loaded_at
 FROM typed
 QUALIFY row_number() OVER (PARTITION BY vin ORDER BY created_at DESC NULLS LAST,
   invoice_date DESC NULLS LAST, price DESC NULLS LAST, model DESC NULLS LAST,
   customer_id DESC NULLS LAST) = 1
 """
 
-STG_AFTER_SALES_SQL = f"""
-WITH sold AS (SELECT DISTINCT upper(vin) AS vin FROM sales_raw WHERE vin IS NOT NULL)
+
+def stg_after_sales_sql(
+    source: str = "after_sales_raw", sales_source: str = "sales_raw", loaded_at_sql: str = LOADED_AT_SQL
+) -> str:
+    """Reference SQL of `stg_after_sales` over raw ticket and sales relations."""
+    return f"""
+WITH sold AS (SELECT DISTINCT upper(vin) AS vin FROM {sales_source} WHERE vin IS NOT NULL)
 SELECT t.service_ticket, upper(t.vin) AS vin, t.customer_id, upper(t.model) AS model,
   {date_sql('t.service_date')} AS service_date, t.service_type,
   CASE WHEN s.vin IS NULL THEN 1 ELSE 0 END AS is_orphan_vin,
   {ts_sql('t.created_at')} AS created_at,
-  {LOADED_AT_SQL} AS _loaded_at
-FROM after_sales_raw t LEFT JOIN sold s ON upper(t.vin) = s.vin
+  {loaded_at_sql} AS _loaded_at
+FROM {source} t LEFT JOIN sold s ON upper(t.vin) = s.vin
 """
 
 
+STG_SALES_SQL = stg_sales_sql()
+STG_AFTER_SALES_SQL = stg_after_sales_sql()
+
+
 def _sentence_sql(col: str) -> str:
     return f"upper(substr(trim({col}), 1, 1)) || lower(substr(trim({col}), 2))"
 

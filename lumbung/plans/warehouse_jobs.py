@@ -223,7 +223,8 @@ def _split(raw: DataFrame, date_col: str):
 
 
 # The late-safe order: build_stg_sales' order, then the stored row on a full tie.
-LATE_SAFE_ORDER = desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
+def late_safe_order() -> list:
+    return desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
 
 
 def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +243,7 @@ def late_safe_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     run1, run2 = _split(read_raw(spark, folder, "sales_raw"), "invoice_date")
     stored = store.write(silver.stg_sales(run1, DEFAULT_LOADED_AT), "silver", "sales")
     batch = silver.stg_sales(run2, SECOND_LOADED_AT)
-    return store.write(upsert_ranked(stored, batch, ["vin"], LATE_SAFE_ORDER), "silver", "sales")
+    return store.write(upsert_ranked(stored, batch, ["vin"], late_safe_order()), "silver", "sales")
 
 
 def incremental_tickets_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +305,7 @@ def refresh_sales_mart_periods(spark: SparkSession, folder: str) -> DataFrame:
     sales1 = store.write(silver.stg_sales(run1, DEFAULT_LOADED_AT), "silver", "sales")
     mart1 = store.write(gold.dm_sales_by_model(sales1, DEFAULT_LOADED_AT), "gold", "dm_sales_by_model")
     batch = silver.stg_sales(run2, SECOND_LOADED_AT)
-    sales2 = store.write(upsert_ranked(sales1, batch, ["vin"], LATE_SAFE_ORDER), "silver", "sales")
+    sales2 = store.write(upsert_ranked(sales1, batch, ["vin"], late_safe_order()), "silver", "sales")
     mart2 = refresh_sales_mart(store, sales1, sales2, mart1, SECOND_LOADED_AT)
     return store.write(mart2, "gold", "dm_sales_by_model")
 
@@ -366,3 +367,64 @@ def refresh_customer_service_mart(spark: SparkSession, folder: str) -> DataFrame
     batch = tickets2.where(F.col("_loaded_at") == F.lit(SECOND_LOADED_AT).cast("timestamp_ntz"))
     mart2 = refresh_service_mart(store, tickets2, batch, sales, customers, addresses, mart1, SECOND_LOADED_AT)
     return store.write(mart2, "gold", "dm_customer_service")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the two-run loads.
+# ---------------------------------------------------------------------------
+
+_T1 = "TIMESTAMP '2026-08-01 00:00:00'"
+_T2 = "TIMESTAMP '2026-08-02 00:00:00'"
+_EARLY = "coalesce({d} < DATE '2025-01-01', false)"
+
+
+def _split_sql(table: str, date_col: str) -> str:
+    early = _EARLY.format(d=silver.date_sql(date_col))
+    return (
+        f"run1 AS (SELECT * FROM {table} WHERE {early}),\n"
+        f"run2_all AS (SELECT * FROM {table} WHERE NOT {early})"
+    )
+
+
+INCREMENTAL_SALES_LOAD_SQL = f"""
+WITH {_split_sql('sales_raw', 'invoice_date')},
+s1 AS ({silver.stg_sales_sql('run1', _T1)}),
+run2 AS (SELECT * FROM run2_all WHERE {silver.ts_sql('created_at')} >
+  (SELECT coalesce(max(created_at), TIMESTAMP '1970-01-01 00:00:00') FROM s1)),
+s2 AS ({silver.stg_sales_sql('run2', _T2)})
+SELECT * FROM s1 WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE s2.vin = s1.vin)
+UNION ALL SELECT * FROM s2
+"""
+
+INCREMENTAL_TICKETS_LOAD_SQL = f"""
+WITH {_split_sql('after_sales_raw', 'service_date')},
+s1 AS ({silver.stg_after_sales_sql('run1', 'sales_raw', _T1)}),
+run2 AS (SELECT * FROM run2_all WHERE {silver.ts_sql('created_at')} >
+  (SELECT coalesce(max(created_at), TIMESTAMP '1970-01-01 00:00:00') FROM s1)),
+s2 AS ({silver.stg_after_sales_sql('run2', 'sales_raw', _T2)})
+SELECT * FROM s1 WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE s2.service_ticket = s1.service_ticket)
+UNION ALL SELECT * FROM s2
+"""
+
+UPSERT_WITH_NEW_COLUMNS_SQL = f"""
+WITH {_split_sql('sales_raw', 'invoice_date')},
+s1 AS ({silver.stg_sales_sql('run1', _T1)}),
+s2 AS ({silver.stg_sales_sql('run2_all', _T2)})
+SELECT *, CAST(NULL AS VARCHAR) AS price_class FROM s1 WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE s2.vin = s1.vin)
+UNION ALL
+SELECT *, CASE WHEN price < 250000000 THEN 'LOW' WHEN price <= 400000000 THEN 'MEDIUM'
+  WHEN price IS NOT NULL THEN 'HIGH' END AS price_class FROM s2
+"""
+
+INSERT_NEW_SALES_SQL = f"""
+SELECT vin, customer_id, model, invoice_date, price, created_at FROM sales_raw WHERE vin IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vin ORDER BY {silver.ts_sql('created_at')} ASC NULLS LAST,
+  vin ASC NULLS LAST, customer_id ASC NULLS LAST, model ASC NULLS LAST, invoice_date ASC NULLS LAST,
+  price ASC NULLS LAST, created_at ASC NULLS LAST) = 1
+"""
+
+EXTRACT_RAW_TABLES_SQL = """
+SELECT 'customers_raw' AS table_name, count(*) AS rows FROM customers_raw
+UNION ALL SELECT 'sales_raw', count(*) FROM sales_raw
+UNION ALL SELECT 'after_sales_raw', count(*) FROM after_sales_raw
+"""
