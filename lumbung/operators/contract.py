@@ -129,3 +129,18 @@ def breaches(schema: StructType, rules: Sequence[Rule]) -> list[tuple]:
 def breach_report(spark: SparkSession, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Breaches of `df`'s schema as a DataFrame; reads no rows of `df`."""
     return spark.createDataFrame(breaches(df.schema, rules), BREACH_SCHEMA)
+
+
+def load_with_contract(spark: SparkSession, target: DataFrame | None, batch: DataFrame, keys, rules, merge=None):
+    """Upserts `batch` only if its schema keeps every rule.
+
+    Returns `(merged, breaches)`: the merged table (None when a rule broke, so the
+    caller writes nothing) and the breach report. `merge(target, batch, keys)`
+    defaults to a key upsert.
+    """
+    from lumbung.operators.incremental import upsert
+
+    report = breach_report(spark, batch, rules)
+    if breaches(batch.schema, rules):
+        return None, report
+    return (merge or upsert)(target, batch, keys), report

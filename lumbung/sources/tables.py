@@ -62,3 +62,11 @@ def read_jdbc(
             .option("numPartitions", num_partitions)
         )
     return conform(reader.load(), schema, source=table)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
+    """Appends (or overwrites) a table in an operational database over JDBC."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode(mode)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -80,3 +80,16 @@ def test_fiscal_periods_454(spark):
     assert (14, 4, 1, 2) in weeks and (52, 12, 4, 4) in weeks and (53, 12, 5, 4) in weeks
     per_period = fp.groupBy("fiscal_year_number", "fiscal_period_number").agg(F.countDistinct("week_start_date").alias("w"))
     assert {r.w for r in per_period.collect()} <= {4, 5, 6}
+
+
+def test_relative_period_and_age(spark):
+    from lumbung.operators.calendar import add_record_age, select_relative_period
+
+    df = spark.createDataFrame(
+        [(d,) for d in (dt.date(2026, 5, 31), dt.date(2026, 6, 1), dt.date(2026, 6, 30), dt.date(2026, 7, 1))], "d date"
+    )
+    last_month = select_relative_period(df, "d", "month", -1, dt.date(2026, 7, 15)).collect()
+    assert [r.d for r in last_month] == [dt.date(2026, 6, 1), dt.date(2026, 6, 30)]
+    assert last_month[0].period_start == dt.date(2026, 6, 1)
+    ages = add_record_age(df, "d", "month", dt.date(2026, 7, 1)).orderBy("d").collect()
+    assert [r.months_since for r in ages] == [2, 1, 1, 0]

@@ -124,3 +124,23 @@ def test_stream_restart_loads_each_file_once(spark, store):
     batch_store = type(store)(spark, store.root + "-batch")
     batch = sorted(map(tuple, address_table_view(ingest_drop_folder(spark, batch_store, folder)).collect()), key=repr)
     assert streamed == batch
+
+
+def test_load_with_contract_reports_instead_of_loading(spark):
+    from lumbung.operators import contract
+
+    batch = spark.createDataFrame([("f", 1, 2)], "file_name string, line_no int, id string")
+    rules = [contract.columns_match_ordered_list(["id", "line_no"]), contract.column_count_equal(2),
+             contract.of_type("id", "bigint")]
+    merged, report = contract.load_with_contract(spark, None, batch, ["id"], rules)
+    assert merged is None
+    got = sorted((r.rule, r.position, r.column_name, r.expected, r.actual) for r in report.collect())
+    assert got == [
+        ("column_count_equal", None, None, "2", "3"),
+        ("match_ordered_list", 1, "id", "id", "file_name"),
+        ("match_ordered_list", 3, "id", None, "id"),
+        ("of_type", None, "id", "BIGINT", "STRING"),
+    ]
+    ok = spark.createDataFrame([(1, 5)], "ID bigint, line_no int")
+    merged, report = contract.load_with_contract(spark, None, ok, ["ID"], rules[:2] + [contract.of_type("id", "BIGINT")])
+    assert report.count() == 0 and merged.count() == 1
