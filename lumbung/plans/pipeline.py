@@ -88,7 +88,8 @@ def build_gold(silver_tables: Mapping[str, DataFrame], loaded_at: _dt.datetime)
 
 
 def write_silver(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: store.write(df, "silver", SILVER_TABLES[name]) for name, df in tables.items()}
+    written = store.write_many({("silver", SILVER_TABLES[name]): df for name, df in tables.items()})
+    return {name: written[("silver", SILVER_TABLES[name])] for name in tables}
 
 
 def read_silver(store: TableStore) -> dict[str, DataFrame]:
@@ -96,7 +97,8 @@ def read_silver(store: TableStore) -> dict[str, DataFrame]:
 
 
 def write_gold(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: store.write(df, "gold", name) for name, df in tables.items()}
+    written = store.write_many({("gold", name): df for name, df in tables.items()})
+    return {name: written[("gold", name)] for name in tables}
 
 
 def gated_load(

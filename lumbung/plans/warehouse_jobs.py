@@ -30,7 +30,7 @@ from lumbung.operators.incremental import (
 )
 from lumbung.plans import gold, quality, silver
 from lumbung.plans.bronze import address_table_view, customer_addresses_raw, land_address_lines
-from lumbung.plans.pipeline import GateFailed, gated_load
+from lumbung.plans.pipeline import GateFailed, gated_load, write_gold, write_silver
 from lumbung.sources.address_files import lines_from_table
 from lumbung.sources.store import TableStore
 from lumbung.sources.tables import read_raw
@@ -149,24 +149,27 @@ def build_stg_customer_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dm_sales_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly sales mart; silver sales feed it in the same plan, unwritten."""
     store = run_store(spark, "dm-sales")
-    sales = store.write(silver.stg_sales(read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT), "silver", "sales")
+    sales = silver.stg_sales(read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT)
     return store.write(gold.dm_sales_by_model(sales, DEFAULT_LOADED_AT), "gold", "dm_sales_by_model")
 
 
-def build_dm_customer_service(spark: SparkSession, folder: str) -> DataFrame:
-    store = run_store(spark, "dm-service")
-    written = {
-        name: store.write(df, "silver", name) for name, df in silver_tables(spark, folder).items()
-    }
-    mart = gold.dm_customer_service(
-        written["stg_after_sales"],
-        written["stg_sales"],
-        written["stg_customers"],
-        written["stg_customer_addresses"],
+def _service_mart(spark: SparkSession, folder: str) -> DataFrame:
+    tables = silver_tables(spark, folder)
+    return gold.dm_customer_service(
+        tables["stg_after_sales"],
+        tables["stg_sales"],
+        tables["stg_customers"],
+        tables["stg_customer_addresses"],
         DEFAULT_LOADED_AT,
     )
-    return store.write(mart, "gold", "dm_customer_service")
+
+
+def build_dm_customer_service(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly customer-service mart; each silver input is reduced per customer in one plan."""
+    store = run_store(spark, "dm-service")
+    return store.write(_service_mart(spark, folder), "gold", "dm_customer_service")
 
 
 # ---------------------------------------------------------------------------
@@ -180,23 +183,19 @@ def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     store = run_store(spark, "silver-quality")
-    written = {name: store.write(df, "silver", name) for name, df in silver_tables(spark, folder).items()}
-    return quality.silver_quality(spark, written)
+    return quality.silver_quality(spark, write_silver(store, silver_tables(spark, folder)))
 
 
 def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     store = run_store(spark, "gold-quality")
-    sv = {name: store.write(df, "silver", name) for name, df in silver_tables(spark, folder).items()}
-    marts = {
-        "dm_sales_by_model": store.write(gold.dm_sales_by_model(sv["stg_sales"], DEFAULT_LOADED_AT), "gold", "dm_sales_by_model"),
-        "dm_customer_service": store.write(
-            gold.dm_customer_service(
-                sv["stg_after_sales"], sv["stg_sales"], sv["stg_customers"], sv["stg_customer_addresses"], DEFAULT_LOADED_AT
-            ),
-            "gold",
-            "dm_customer_service",
-        ),
-    }
+    sales = silver.stg_sales(read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT)
+    marts = write_gold(
+        store,
+        {
+            "dm_sales_by_model": gold.dm_sales_by_model(sales, DEFAULT_LOADED_AT),
+            "dm_customer_service": _service_mart(spark, folder),
+        },
+    )
     return quality.gold_quality(spark, marts)
 
 
@@ -348,17 +347,20 @@ def refresh_customer_service_mart(spark: SparkSession, folder: str) -> DataFrame
     """Two runs of tickets; run 2 appends the rest and rebuilds the customer-years it touched."""
     store = run_store(spark, "refresh-service-mart")
     raw = raw_tables(spark, folder)
-    sales = store.write(silver.stg_sales(raw["sales_raw"], DEFAULT_LOADED_AT), "silver", "sales")
-    customers = store.write(silver.stg_customers(raw["customers_raw"], DEFAULT_LOADED_AT), "silver", "customers")
-    addresses = store.write(
-        silver.stg_customer_addresses(
-            address_table_view(customer_addresses_raw(raw["address_drops"])), DEFAULT_LOADED_AT
-        ),
-        "silver",
-        "customer_addresses",
-    )
     run1, run2 = _split(raw["after_sales_raw"], "service_date")
-    tickets1 = store.write(silver.stg_after_sales(run1, raw["sales_raw"], DEFAULT_LOADED_AT), "silver", "after_sales")
+    first = write_silver(
+        store,
+        {
+            "stg_sales": silver.stg_sales(raw["sales_raw"], DEFAULT_LOADED_AT),
+            "stg_customers": silver.stg_customers(raw["customers_raw"], DEFAULT_LOADED_AT),
+            "stg_customer_addresses": silver.stg_customer_addresses(
+                address_table_view(customer_addresses_raw(raw["address_drops"])), DEFAULT_LOADED_AT
+            ),
+            "stg_after_sales": silver.stg_after_sales(run1, raw["sales_raw"], DEFAULT_LOADED_AT),
+        },
+    )
+    sales, customers = first["stg_sales"], first["stg_customers"]
+    addresses, tickets1 = first["stg_customer_addresses"], first["stg_after_sales"]
     mart1 = store.write(
         gold.dm_customer_service(tickets1, sales, customers, addresses, DEFAULT_LOADED_AT), "gold", "dm_customer_service"
     )

@@ -14,7 +14,8 @@ stores, a shared mount); listing goes through the Hadoop FileSystem API.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +80,21 @@ class TableStore:
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
 
+    def write_many(
+        self, tables: Mapping[tuple[str, str], DataFrame], parallelism: int = 4
+    ) -> dict[tuple[str, str], DataFrame]:
+        """Writes independent tables as concurrent Spark jobs and returns them as read back.
+
+        Small tables leave most of a cluster idle when written one after another;
+        submitting them together lets the scheduler run their tasks side by side.
+        """
+        items = list(tables.items())
+        if len(items) <= 1 or parallelism <= 1:
+            return {key: self.write(df, *key) for key, df in items}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+            futures = {key: pool.submit(self.write, df, *key) for key, df in items}
+            return {key: f.result() for key, f in futures.items()}
+
     def write(
         self,
         df: DataFrame,
