@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumbung.operators.sequence import ordered_lag
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -123,8 +125,7 @@ def expect_column_values_to_not_be_in_set(df, column, value_set: Sequence, where
 def _monotonic(df, column, sort_column, strictly, by, where, step, direction: int) -> DataFrame:
     df = _filter(df, where)
     sort_cols = [sort_column] if isinstance(sort_column, (str, Column)) else list(sort_column)
-    w = Window.partitionBy(*(by or [])).orderBy(*[_col(s).asc_nulls_first() for s in sort_cols])
-    out = df.withColumn("previous_value", F.lag(_col(column)).over(w))
+    out = ordered_lag(df, _col(column), sort_cols, by or [], "previous_value")
     value, prev = _col(column), F.col("previous_value")
     if step is not None:
         gain = (value - prev) if direction > 0 else (prev - value)
@@ -142,7 +143,8 @@ def expect_column_values_to_be_increasing(
     """Rows not above their predecessor in `sort_column` order (per `by` group).
 
     The output keeps the row and adds `previous_value`. The first row of a group,
-    and a row whose predecessor is NULL, pass.
+    and a row whose predecessor is NULL, pass. The predecessor comes from
+    `ordered_lag`, so neither a huge group nor an ungrouped table lands in one task.
     """
     return _monotonic(df, column, sort_column or column, strictly, by, where, step, +1)
 

@@ -152,3 +152,26 @@ def test_most_common_value(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "b", "a", "a", "c", None, None, None]], "m string")
     assert C.expect_column_most_common_value_to_be_in_set(df, "m", ["a"]).count() == 0
     assert [r.value for r in C.expect_column_most_common_value_to_be_in_set(df, "m", ["b"]).collect()] == ["a"]
+
+
+def test_ordered_lag_matches_python_with_a_hot_group(spark):
+    from lumbung.operators.sequence import ordered_lag
+
+    # One group holds most rows, so it is cut across many range partitions.
+    rows = [(i, "hot" if i % 10 else f"g{i % 7}", (i * 7919) % 1000, None if i % 97 == 0 else i % 13) for i in range(3000)]
+    rows += [(5000, None, 1, 1), (5001, None, 2, 5)]
+    df = spark.createDataFrame(rows, "idx int, grp string, t int, v int")
+    got = {r.idx: r.previous_value for r in ordered_lag(df, "v", ["t", "idx"], ["grp"], num_partitions=16).collect()}
+    want = {}
+    groups = {}
+    for r in sorted(rows, key=lambda r: (r[2], r[0])):
+        groups.setdefault(r[1], []).append(r)
+    for members in groups.values():
+        prev = None
+        for k, r in enumerate(members):
+            want[r[0]] = prev if k else None
+            prev = r[3]
+    assert got == want
+    flat = {r.idx: r.previous_value for r in ordered_lag(df, "v", ["t", "idx"], [], num_partitions=16).collect()}
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    assert flat == {r[0]: (ordered[k - 1][3] if k else None) for k, r in enumerate(ordered)}
