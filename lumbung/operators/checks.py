@@ -372,13 +372,13 @@ def expect_column_distinct_values_to_equal_set(spark, df, column, value_set, dty
 def expect_column_most_common_value_to_be_in_set(df, column, value_set, top_n: int = 1, where=None) -> DataFrame:
     """The value at frequency rank exactly `top_n` (ties broken by value), if outside the set.
 
-    Counting per value is one aggregate; ranking runs on the per-value counts only.
+    Counting per value is one aggregate; the ranking is a distributed top-k of
+    `top_n` rows (partial top-k per partition, then a merge), never a global sort.
     """
     c = _col(column)
     counts = _filter(df, where).where(c.isNotNull()).groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-    ranked = counts.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("n_rows").desc(), F.col("value").asc()))
-    )
+    top = counts.orderBy(F.col("n_rows").desc(), F.col("value").asc()).limit(top_n)
+    ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("n_rows").desc(), F.col("value").asc())))
     return ranked.where((F.col("_rank") == top_n) & ~F.col("value").isin(*value_set)).drop("_rank")
 
 

@@ -20,7 +20,7 @@ from lumbung.operators.incremental import replace_matching, rows_after_watermark
 from lumbung.plans import gold, silver
 from lumbung.plans.address_landing import BRONZE_ADDRESSES, ingest_day
 from lumbung.plans.bronze import address_table_view
-from lumbung.plans.pipeline import SILVER_TABLES, GateResult, gated_load
+from lumbung.plans.gating import SILVER_TABLES, GateResult, gated_load
 from lumbung.sources.store import TableStore
 
 

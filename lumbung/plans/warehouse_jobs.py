@@ -30,7 +30,7 @@ from lumbung.operators.incremental import (
 )
 from lumbung.plans import gold, quality, silver
 from lumbung.plans.bronze import address_table_view, customer_addresses_raw, land_address_lines
-from lumbung.plans.pipeline import GateFailed, gated_load, write_gold, write_silver
+from lumbung.plans.gating import GateFailed, gated_load, write_gold, write_silver
 from lumbung.sources.address_files import lines_from_table
 from lumbung.sources.store import TableStore
 from lumbung.sources.tables import read_raw
