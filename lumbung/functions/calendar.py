@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.functions.literals import ntz
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -106,7 +108,7 @@ def months_between_boundaries(later, earlier) -> Column:
 def periods_since(col, period: str, as_of) -> Column:
     """Whole periods from the date to `as_of`, both truncated to the period first."""
     start = F.date_trunc(period, _c(col)).cast("timestamp_ntz")
-    end = F.date_trunc(period, F.lit(as_of)).cast("timestamp_ntz")
+    end = F.date_trunc(period, ntz(as_of)).cast("timestamp_ntz")
     return F.timestamp_diff(period, start, end)
 
 

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumbung.functions.literals import ntz
 from lumbung.operators.sequence import ordered_lag
 
 
@@ -596,7 +597,7 @@ def expect_column_values_to_be_within_n_moving_stdevs(
         "score", F.when(F.col("_sd") != 0, (F.col("metric_value") - F.col("_mean")) / F.col("_sd"))
     )
     if as_of is not None:
-        end = F.date_trunc(period, F.lit(as_of)).cast("timestamp_ntz")
+        end = F.date_trunc(period, ntz(as_of)).cast("timestamp_ntz")
         start = F.expr(f"timestampadd({period}, -{int(test_periods)}, timestamp_ntz'{as_of}')")
         start = F.date_trunc(period, start).cast("timestamp_ntz")
         series = series.where((F.col("metric_period") >= start) & (F.col("metric_period") < end))
@@ -653,7 +654,7 @@ def expect_row_values_to_have_recent_data(df, column, datepart: str, interval: i
     """
     df = _filter(df, where)
     c = _col(column)
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz(as_of)
     threshold = F.expr(f"timestampadd({datepart}, -{int(interval)}, timestamp_ntz'{as_of}')")
     newest = df.where(c <= as_of_lit).agg(F.max(c).alias("newest"))
     return newest.select("newest", threshold.alias("threshold")).where(
@@ -669,7 +670,7 @@ def expect_grouped_row_values_to_have_recent_data(df, group_by, timestamp_column
     df = _filter(df, where)
     c = _col(timestamp_column)
     threshold = F.expr(f"timestampadd({datepart}, -{int(interval)}, timestamp_ntz'{as_of}')")
-    newest = df.where(c <= F.lit(as_of).cast("timestamp_ntz")).groupBy(*group_by).agg(F.max(c).alias("newest"))
+    newest = df.where(c <= ntz(as_of)).groupBy(*group_by).agg(F.max(c).alias("newest"))
     return newest.where(F.col("newest") < threshold)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.functions.literals import ntz
 from lumbung.operators.dedupe import latest_per_key
 
 EPOCH = _dt.datetime(1970, 1, 1)
@@ -33,7 +34,7 @@ def rows_after_watermark(
 ) -> DataFrame:
     """Keeps batch rows strictly after the watermark (or at it, if `inclusive`); NULL times drop."""
     c = F.col(col) if isinstance(col, str) else col
-    return batch.where(c >= F.lit(mark) if inclusive else c > F.lit(mark))
+    return batch.where(c >= ntz(mark) if inclusive else c > ntz(mark))
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.config import DEFAULT_LOADED_AT
+from lumbung.functions.literals import ntz
 from lumbung.functions.parsing import parse_amount, parse_date, parse_timestamp
 from lumbung.operators import checks as C
 from lumbung.plans import silver
@@ -622,7 +623,7 @@ def check_correction_age_decreasing(spark: SparkSession, folder: str) -> DataFra
     rows = raw.where(F.col("vin").isNotNull() & created.isNotNull()).select(
         F.trim("vin").alias("vin"),
         created.alias("created_at"),
-        F.timestamp_diff("MICROSECOND", created, F.lit(AGE_REFERENCE).cast("timestamp_ntz")).alias("age_us"),
+        F.timestamp_diff("MICROSECOND", created, ntz(AGE_REFERENCE)).alias("age_us"),
     )
     out = C.expect_column_values_to_be_decreasing(rows, "age_us", "created_at", by=["vin"])
     return out.select("vin", "created_at", "age_us")

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.functions.literals import ntz
 from lumbung.functions.parsing import parse_timestamp
 from lumbung.operators.dedupe import desc_nulls_last
 from lumbung.operators.incremental import replace_matching, rows_after_watermark, upsert_ranked, watermark
@@ -54,7 +55,7 @@ def incremental_gold(store: TableStore, sv: Mapping[str, DataFrame], loaded_at:
     """Refreshes the touched months and customer-years of the stored marts (or builds them)."""
     from lumbung.plans.warehouse_jobs import refresh_sales_mart, refresh_service_mart
 
-    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    stamp = ntz(loaded_at)
     sales_mart = store.read_or_none("gold", "dm_sales_by_model")
     service_mart = store.read_or_none("gold", "dm_customer_service")
     old_sales = sv.get("_previous_sales")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lumbung.functions.literals import ntz
 from lumbung.plans import gold, quality, silver
 from lumbung.plans.bronze import address_table_view
 from lumbung.sources.store import TableStore
@@ -143,7 +144,7 @@ def gated_load(
             run_gate("gold", quality.gold_quality(spark, gold_tables))
 
     result.report = spark.createDataFrame(collected, GATE_REPORT_SCHEMA)
-    store.write(result.report.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")), "audit", "gate_report")
+    store.write(result.report.withColumn("_loaded_at", ntz(loaded_at)), "audit", "gate_report")
     if raise_on_failure and result.failed:
         raise GateFailed(result)
     return result

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions.bands import price_class, service_priority
+from lumbung.functions.literals import ntz
 from lumbung.operators.joins import latest_value_per_key
 from lumbung.plans.silver import LOADED_AT_SQL
 
@@ -16,7 +17,7 @@ NO_ADDRESS = "Alamat tidak tersedia"
 
 
 def _stamp(loaded_at: _dt.datetime):
-    return F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+    return ntz(loaded_at).alias("_loaded_at")
 
 
 def sales_facts(stg_sales: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.functions.literals import ntz
 from lumbung.functions.parsing import parse_amount, parse_date, parse_timestamp, standardize_dob
 from lumbung.functions.text import company_flag, sentence_case
 from lumbung.operators.dedupe import desc_nulls_last, latest_per_key
@@ -19,7 +20,7 @@ from lumbung.operators.joins import flag_orphans
 
 
 def _stamp(loaded_at: _dt.datetime):
-    return F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+    return ntz(loaded_at).alias("_loaded_at")
 
 
 def stg_customers(customers_raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lumbung.config import DEFAULT_LOADED_AT, SECOND_LOADED_AT, run_store
 from lumbung.functions.bands import price_class
+from lumbung.functions.literals import ntz
 from lumbung.functions.parsing import parse_date, parse_timestamp
 from lumbung.operators import contract
 from lumbung.operators.dedupe import desc_nulls_last
@@ -280,7 +281,7 @@ def refresh_sales_mart(
     occupied in `old_sales` (read from its stored version before the swap). Groups
     left empty disappear because a touched month is replaced as a whole.
     """
-    winners = new_sales.where(F.col("_loaded_at") == F.lit(loaded_at).cast("timestamp_ntz"))
+    winners = new_sales.where(F.col("_loaded_at") == ntz(loaded_at))
     month = F.date_format("invoice_date", "yyyy-MM").alias("periode")
     replaced = old_sales.join(winners.select("vin"), "vin", "left_semi")
     touched = store.write(
@@ -366,7 +367,7 @@ def refresh_customer_service_mart(spark: SparkSession, folder: str) -> DataFrame
     )
     batch = silver.stg_after_sales(run2, raw["sales_raw"], SECOND_LOADED_AT)
     tickets2 = store.write(append(tickets1, batch), "silver", "after_sales")
-    batch = tickets2.where(F.col("_loaded_at") == F.lit(SECOND_LOADED_AT).cast("timestamp_ntz"))
+    batch = tickets2.where(F.col("_loaded_at") == ntz(SECOND_LOADED_AT))
     mart2 = refresh_service_mart(store, tickets2, batch, sales, customers, addresses, mart1, SECOND_LOADED_AT)
     return store.write(mart2, "gold", "dm_customer_service")
 

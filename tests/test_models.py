@@ -149,3 +149,14 @@ def test_customer_service_mart_priorities_and_fallbacks(spark):
     assert (out[2].vin, out[2].customer_name, out[2].address) == ("NEW", "Budi", "Jl. A, Kota, Prov")
     assert out[3].address == "Alamat tidak tersedia" and out[3].vin is None
     assert out[None].customer_name is None and out[None].periode == 2025
+
+
+def test_session_time_zone_does_not_shift_times(spark):
+    raw = sales_rows(spark, [("ABC1234DEF", 1, "KARSA", "2025-03-09", "1", "2025-03-09 02:30:00.000")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        r = silver.stg_sales(raw, T).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.created_at == dt.datetime(2025, 3, 9, 2, 30) and r._loaded_at == T
