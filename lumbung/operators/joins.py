@@ -8,25 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# NULL child keys are spread over this many salted keys that match no parent.
+NULL_KEY_SALTS = 1024
+_SALT_MARK = "\u0000"
+
+
 def flag_orphans(
     child: DataFrame,
     child_key: Column,
     parent_keys: DataFrame,
     flag: str,
 ) -> DataFrame:
-    """Adds `flag` = 1 where `child_key` matches no value of the one-column `parent_keys`.
+    """Adds `flag` = 1 where `child_key` matches no value of the one-column string `parent_keys`.
 
     The parent side is reduced to its distinct non-NULL keys first, so the left
-    join can neither drop nor multiply child rows. A NULL child key is an orphan.
-    Spark broadcasts the parent side only when its measured size is below the
-    broadcast threshold; otherwise the join shuffles both sides on the key, and
-    adaptive execution splits skewed key partitions.
+    join can neither drop nor multiply child rows. A NULL child key is an orphan;
+    such rows get a salted stand-in key (a hash of the row, marked so it matches
+    no parent) so that many NULLs do not all land in one join partition. Spark
+    broadcasts the parent side only when its measured size is below the broadcast
+    threshold; otherwise both sides shuffle on the key and adaptive execution
+    splits skewed partitions.
     """
     pcol = parent_keys.columns[0]
-    parents = parent_keys.where(F.col(pcol).isNotNull()).distinct().select(
-        F.col(pcol).alias("_parent_key"), F.lit(1).alias("_found")
+    parents = (
+        parent_keys.where(F.col(pcol).isNotNull() & ~F.col(pcol).startswith(_SALT_MARK))
+        .distinct()
+        .select(F.col(pcol).alias("_parent_key"), F.lit(1).alias("_found"))
     )
-    joined = child.withColumn("_child_key", child_key).join(
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SALTS))
+    stand_in = F.concat(F.lit(_SALT_MARK), salt.cast("string"))
+    joined = child.withColumn("_child_key", F.coalesce(child_key, stand_in)).join(
         parents, F.col("_child_key") == F.col("_parent_key"), "left"
     )
     return joined.withColumn(flag, F.when(F.col("_found").isNull(), 1).otherwise(0)).drop(
