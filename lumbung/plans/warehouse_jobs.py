@@ -310,6 +310,20 @@ def refresh_sales_mart_periods(spark: SparkSession, folder: str) -> DataFrame:
     return store.write(mart2, "gold", "dm_sales_by_model")
 
 
+def stale_profiles(mart: DataFrame, sales: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """(customer_id, periode) of mart rows whose latest car, name or address label changed."""
+    latest_car, names, labels = gold.customer_profile(sales, customers, addresses)
+    profile = latest_car.join(names, "customer_id", "full_outer").join(labels, "customer_id", "full_outer")
+    current = mart.select("customer_id", "periode", "vin", "customer_name", F.col("address").alias("_label"))
+    joined = current.join(profile.withColumnRenamed("vin", "_vin").withColumnRenamed("customer_name", "_name"),
+                          "customer_id", "left")
+    label = F.coalesce("full_address", F.lit(gold.NO_ADDRESS))
+    changed = ~F.col("vin").eqNullSafe(F.col("_vin")) | ~F.col("customer_name").eqNullSafe(F.col("_name")) | (
+        F.col("_label") != label
+    )
+    return joined.where(F.col("customer_id").isNotNull() & changed).select("customer_id", "periode")
+
+
 def refresh_service_mart(
     store: TableStore,
     tickets: DataFrame,
@@ -319,18 +333,20 @@ def refresh_service_mart(
     addresses: DataFrame,
     mart: DataFrame,
     loaded_at: _dt.datetime,
+    refresh_profiles: bool = True,
 ) -> DataFrame:
     """Rebuilds every (customer_id, year) that `batch` brings a dated ticket to, from all `tickets`.
 
-    A NULL customer_id is a key of its own here, so matching is NULL-safe.
+    With `refresh_profiles`, rows whose customer's latest car, name or address
+    changed are rebuilt too. A NULL customer_id is a key of its own here, so
+    matching is NULL-safe.
     """
-    touched = store.write(
-        batch.where(F.col("service_date").isNotNull())
-        .select("customer_id", F.year("service_date").cast("int").alias("periode"))
-        .distinct(),
-        "staging",
-        "touched_customer_years",
+    touched = batch.where(F.col("service_date").isNotNull()).select(
+        "customer_id", F.year("service_date").cast("int").alias("periode")
     )
+    if refresh_profiles:
+        touched = touched.unionByName(stale_profiles(mart, sales, customers, addresses))
+    touched = store.write(touched.distinct(), "staging", "touched_customer_years")
     t = touched.select(F.col("customer_id").alias("_c"), F.col("periode").alias("_p"))
     tickets_touched = tickets.join(
         t,
