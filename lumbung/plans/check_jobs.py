@@ -781,3 +781,51 @@ WITH t AS (SELECT split_part(file_name, '/', 1) AS branch, {ts_sql('created_at')
 SELECT branch, max(c) AS newest_created_at FROM t WHERE c <= TIMESTAMP '2026-07-01 00:00:00'
 GROUP BY branch HAVING max(c) < TIMESTAMP '2026-06-28 00:00:00'
 """
+
+
+# ---------------------------------------------------------------------------
+# Further checks of the dealer data
+# ---------------------------------------------------------------------------
+
+# Largest share of tickets whose VIN was never sold before the feed is suspect.
+MAX_ORPHAN_SHARE = 0.05
+
+
+def check_service_before_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver tickets serviced before the invoice date of the silver sale with the same VIN.
+
+    Tickets without a sale, and NULL dates, pass. One row per violating ticket row.
+    """
+    sales = _sales(spark, folder).select("vin", "invoice_date")
+    tickets = _tickets(spark, folder).select("service_ticket", "vin", "service_date")
+    joined = tickets.join(sales, "vin", "left")
+    out = C.expect_column_pair_values_A_to_be_greater_than_B(joined, "service_date", "invoice_date", or_equal=True)
+    return out.select("service_ticket", "vin", "service_date", "invoice_date")
+
+
+CHECK_SERVICE_BEFORE_SALE_SQL = SILVER_CTES_SQL + """
+SELECT t.service_ticket, t.vin, t.service_date, s.invoice_date
+FROM stg_after_sales t LEFT JOIN stg_sales s ON t.vin = s.vin WHERE t.service_date < s.invoice_date
+"""
+
+
+def check_orphan_ticket_share(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when more than 5% of silver tickets name a VIN that was never sold."""
+    out = C.expression_is_true(
+        _tickets(spark, folder),
+        F.col("orphan_share") <= MAX_ORPHAN_SHARE,
+        aggregates={
+            "orphan_tickets": F.sum("is_orphan_vin").cast("bigint"),
+            "all_tickets": F.count(F.lit(1)),
+            "orphan_share": F.try_divide(F.sum("is_orphan_vin").cast("double"), F.count(F.lit(1)).cast("double")),
+        },
+    )
+    return out.select("orphan_tickets", "all_tickets", "orphan_share")
+
+
+CHECK_ORPHAN_TICKET_SHARE_SQL = SILVER_CTES_SQL + """
+SELECT * FROM (
+  SELECT CAST(sum(is_orphan_vin) AS BIGINT) AS orphan_tickets, count(*) AS all_tickets,
+    sum(is_orphan_vin) / count(*) AS orphan_share FROM stg_after_sales)
+WHERE orphan_share > 0.05
+"""

@@ -137,3 +137,55 @@ LEFT JOIN car ON k.customer_id = car.customer_id
 LEFT JOIN names ON k.customer_id = names.id
 LEFT JOIN addr ON k.customer_id = addr.customer_id
 """
+
+
+def customer_value(stg_sales: DataFrame, stg_after_sales: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Per customer: cars bought, total spend, first and last invoice day, and tickets serviced.
+
+    Both facts are reduced per customer before they meet, so the join is between
+    two per-customer tables on the same key; customers appear when they bought or
+    serviced at least once (NULL customer ids are left out).
+    """
+    bought = (
+        stg_sales.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("cars_bought"),
+            F.sum("price").alias("total_spend"),
+            F.min("invoice_date").alias("first_invoice_date"),
+            F.max("invoice_date").alias("last_invoice_date"),
+        )
+    )
+    serviced = (
+        stg_after_sales.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )
+    names = stg_customers.groupBy(F.col("id").alias("customer_id")).agg(F.max("name").alias("customer_name"))
+    joined = bought.join(serviced, "customer_id", "full_outer").join(names, "customer_id", "left")
+    return joined.select(
+        "customer_id",
+        "customer_name",
+        F.coalesce("cars_bought", F.lit(0)).alias("cars_bought"),
+        "total_spend",
+        "first_invoice_date",
+        "last_invoice_date",
+        F.coalesce("tickets", F.lit(0)).alias("tickets"),
+    )
+
+
+def customer_value_sql(sales_sql: str, tickets_sql: str, customers_sql: str) -> str:
+    """Reference SQL of `customer_value` over the silver queries."""
+    return f"""
+WITH s AS ({sales_sql}), t AS ({tickets_sql}), c AS ({customers_sql}),
+b AS (SELECT customer_id, count(*) AS cars_bought, CAST(sum(price) AS BIGINT) AS total_spend,
+  min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date
+  FROM s WHERE customer_id IS NOT NULL GROUP BY 1),
+v AS (SELECT customer_id, count(*) AS tickets FROM t WHERE customer_id IS NOT NULL GROUP BY 1),
+n AS (SELECT id, max(name) AS customer_name FROM c GROUP BY 1)
+SELECT coalesce(b.customer_id, v.customer_id) AS customer_id, n.customer_name,
+  coalesce(b.cars_bought, 0) AS cars_bought, b.total_spend, b.first_invoice_date, b.last_invoice_date,
+  coalesce(v.tickets, 0) AS tickets
+FROM b FULL OUTER JOIN v ON b.customer_id = v.customer_id
+LEFT JOIN n ON coalesce(b.customer_id, v.customer_id) = n.id
+"""

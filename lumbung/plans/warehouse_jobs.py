@@ -447,3 +447,16 @@ SELECT 'customers_raw' AS table_name, count(*) AS rows FROM customers_raw
 UNION ALL SELECT 'sales_raw', count(*) FROM sales_raw
 UNION ALL SELECT 'after_sales_raw', count(*) FROM after_sales_raw
 """
+
+
+def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: cars bought, total spend, first and last purchase, and tickets serviced."""
+    store = run_store(spark, "customer-value")
+    tables = silver_tables(spark, folder)
+    summary = gold.customer_value(tables["stg_sales"], tables["stg_after_sales"], tables["stg_customers"])
+    return store.write(summary, "gold", "customer_value")
+
+
+CUSTOMER_VALUE_SUMMARY_SQL = gold.customer_value_sql(
+    silver.STG_SALES_SQL, silver.STG_AFTER_SALES_SQL, silver.STG_CUSTOMERS_SQL
+)

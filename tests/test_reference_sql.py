@@ -44,6 +44,7 @@ CASES = {
     "select_last_month_tickets": (calendar_jobs.select_last_month_tickets, calendar_jobs.SELECT_LAST_MONTH_TICKETS_SQL),
     "sales_record_age": (calendar_jobs.sales_record_age, calendar_jobs.SALES_RECORD_AGE_SQL),
 }
+CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
 for _name in dir(check_jobs):
     if _name.startswith("check_") and _name.upper() + "_SQL" in dir(check_jobs):
         CASES[_name] = (getattr(check_jobs, _name), getattr(check_jobs, _name.upper() + "_SQL"))
