@@ -30,7 +30,12 @@ from lumbung.operators.incremental import (
     watermark,
 )
 from lumbung.plans import gold, quality, silver
-from lumbung.plans.bronze import address_table_view, customer_addresses_raw, land_address_lines
+from lumbung.plans.bronze import (
+    CUSTOMER_ADDRESSES_RAW_SQL,
+    address_table_view,
+    customer_addresses_raw,
+    land_address_lines,
+)
 from lumbung.plans.gating import GateFailed, gated_load, write_gold, write_silver
 from lumbung.sources.address_files import lines_from_table
 from lumbung.sources.store import TableStore
@@ -460,3 +465,47 @@ def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
 CUSTOMER_VALUE_SUMMARY_SQL = gold.customer_value_sql(
     silver.STG_SALES_SQL, silver.STG_AFTER_SALES_SQL, silver.STG_CUSTOMERS_SQL
 )
+
+_SALES_RANK = (
+    "created_at DESC NULLS LAST, invoice_date DESC NULLS LAST, price DESC NULLS LAST, "
+    "model DESC NULLS LAST, customer_id DESC NULLS LAST"
+)
+
+_LATE_SAFE_CTES = f"""{_split_sql('sales_raw', 'invoice_date')},
+s1 AS ({silver.stg_sales_sql('run1', _T1)}),
+s2 AS ({silver.stg_sales_sql('run2_all', _T2)}),
+u AS (SELECT *, 1 AS origin FROM s1 UNION ALL SELECT *, 2 AS origin FROM s2),
+final AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY vin ORDER BY {_SALES_RANK}, origin ASC) = 1)"""
+
+LATE_SAFE_SALES_LOAD_SQL = f"""
+WITH {_LATE_SAFE_CTES}
+SELECT vin, customer_id, model, invoice_date, price, created_at, _loaded_at FROM final
+"""
+
+REFRESH_SALES_MART_PERIODS_SQL = f"""
+WITH {_LATE_SAFE_CTES},
+winners AS (SELECT * FROM final WHERE origin = 2),
+touched AS (
+  SELECT strftime(invoice_date, '%Y-%m') AS p FROM winners WHERE invoice_date IS NOT NULL
+  UNION
+  SELECT strftime(invoice_date, '%Y-%m') FROM s1 WHERE invoice_date IS NOT NULL AND vin IN (SELECT vin FROM winners)),
+mart AS ({gold.dm_sales_by_model_sql("SELECT * EXCLUDE (origin) FROM final")})
+SELECT periode, class, model, unit_terjual, total,
+  CASE WHEN periode IN (SELECT p FROM touched) THEN {_T2} ELSE {_T1} END AS _loaded_at
+FROM mart
+"""
+
+_ADDR_SQL = silver.stg_customer_addresses_sql(CUSTOMER_ADDRESSES_RAW_SQL)
+
+REFRESH_CUSTOMER_SERVICE_MART_SQL = f"""
+WITH {_split_sql('after_sales_raw', 'service_date')},
+t1 AS ({silver.stg_after_sales_sql('run1', 'sales_raw', _T1)}),
+t2 AS ({silver.stg_after_sales_sql('run2_all', 'sales_raw', _T2)}),
+all_tickets AS (SELECT * FROM t1 UNION ALL SELECT * FROM t2),
+touched AS (SELECT DISTINCT customer_id, year(service_date) AS y FROM t2 WHERE service_date IS NOT NULL),
+mart AS ({gold.dm_customer_service_sql("SELECT * FROM all_tickets", silver.STG_SALES_SQL, silver.STG_CUSTOMERS_SQL, _ADDR_SQL)})
+SELECT customer_id, periode, vin, customer_name, address, count_service, priority,
+  CASE WHEN EXISTS (SELECT 1 FROM touched WHERE touched.customer_id IS NOT DISTINCT FROM mart.customer_id
+    AND touched.y = mart.periode) THEN {_T2} ELSE {_T1} END AS _loaded_at
+FROM mart
+"""

@@ -45,6 +45,9 @@ CASES = {
     "sales_record_age": (calendar_jobs.sales_record_age, calendar_jobs.SALES_RECORD_AGE_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
+for _job in ("late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
+             "incremental_sales_load", "incremental_tickets_load", "insert_new_sales", "upsert_with_new_columns"):
+    CASES[_job] = (getattr(warehouse_jobs, _job), getattr(warehouse_jobs, _job.upper() + "_SQL"))
 for _name in dir(check_jobs):
     if _name.startswith("check_") and _name.upper() + "_SQL" in dir(check_jobs):
         CASES[_name] = (getattr(check_jobs, _name), getattr(check_jobs, _name.upper() + "_SQL"))
