@@ -238,3 +238,78 @@ SELECT service_date, ticket_count, metric_value, CASE WHEN sd <> 0 THEN (metric_
 FROM s WHERE service_date >= DATE '2026-07-18' AND service_date < DATE '2026-08-01'
   AND sd <> 0 AND abs((metric_value - m) / sd) > 3
 """
+
+
+def _week_start_sql(d: str) -> str:
+    return f"CAST({d} - CAST(dayofweek({d}) AS INT) AS DATE)"
+
+
+def _iso_week_start_sql(d: str) -> str:
+    return f"CAST({d} - CAST(isodow({d}) - 1 AS INT) AS DATE)"
+
+
+DATE_DIMENSION_SQL = SILVER_CTES_SQL + f""",
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
+  SELECT invoice_date AS d FROM stg_sales UNION ALL SELECT service_date FROM stg_after_sales)),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span),
+b AS (SELECT date_day, CAST(date_day - INTERVAL 1 YEAR AS DATE) AS py, CAST(date_day - 364 AS DATE) AS pyoy FROM days)
+SELECT date_day, CAST(date_day - 1 AS DATE) AS prior_date_day, CAST(date_day + 1 AS DATE) AS next_date_day,
+  py AS prior_year_date_day, pyoy AS prior_year_over_year_date_day,
+  dayofweek(date_day) + 1 AS day_of_week, isodow(date_day) AS day_of_week_iso,
+  strftime(date_day, '%A') AS day_of_week_name, strftime(date_day, '%a') AS day_of_week_name_short,
+  dayofmonth(date_day) AS day_of_month, dayofyear(date_day) AS day_of_year,
+  {_week_start_sql('date_day')} AS week_start_date, CAST({_week_start_sql('date_day')} + 6 AS DATE) AS week_end_date,
+  {_week_start_sql('pyoy')} AS prior_year_week_start_date, CAST({_week_start_sql('pyoy')} + 6 AS DATE) AS prior_year_week_end_date,
+  CAST(ceil(dayofyear(date_day) / 7) AS INT) AS week_of_year,
+  {_iso_week_start_sql('date_day')} AS iso_week_start_date, CAST({_iso_week_start_sql('date_day')} + 6 AS DATE) AS iso_week_end_date,
+  {_iso_week_start_sql('pyoy')} AS prior_year_iso_week_start_date,
+  CAST({_iso_week_start_sql('pyoy')} + 6 AS DATE) AS prior_year_iso_week_end_date,
+  weekofyear(date_day) AS iso_week_of_year,
+  CAST(ceil(dayofyear(pyoy) / 7) AS INT) AS prior_year_week_of_year, weekofyear(pyoy) AS prior_year_iso_week_of_year,
+  month(date_day) AS month_of_year, strftime(date_day, '%B') AS month_name, strftime(date_day, '%b') AS month_name_short,
+  CAST(date_trunc('month', date_day) AS DATE) AS month_start_date, last_day(date_day) AS month_end_date,
+  CAST(date_trunc('month', py) AS DATE) AS prior_year_month_start_date, last_day(py) AS prior_year_month_end_date,
+  quarter(date_day) AS quarter_of_year, CAST(date_trunc('quarter', date_day) AS DATE) AS quarter_start_date,
+  CAST(date_trunc('quarter', date_day) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end_date,
+  year(date_day) AS year_number, CAST(date_trunc('year', date_day) AS DATE) AS year_start_date,
+  make_date(year(date_day), 12, 31) AS year_end_date
+FROM b
+"""
+
+
+# Fiscal calendar as in the retail-calendar definition: rank the weeks starting in
+# the closing month by the distance of their last day to the month's last day.
+FISCAL_YEAR_DATES_SQL = SILVER_CTES_SQL + """,
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
+  SELECT invoice_date AS d FROM stg_sales UNION ALL SELECT service_date FROM stg_after_sales)),
+dd AS (SELECT date_day, year(date_day) AS y, month(date_day) AS m, dayofweek(date_day) + 1 AS dow,
+  last_day(date_day) AS me
+  FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span)),
+year_month_end AS (SELECT DISTINCT y - 1 AS fy, me FROM dd WHERE m = 1),
+weeks AS (SELECT y, m, date_day AS ws, CAST(date_day + 6 AS DATE) AS we FROM dd WHERE dow = 1),
+year_week_ends AS (SELECT DISTINCT y - 1 AS fy, we FROM weeks WHERE m = 1),
+closest AS (SELECT w.fy, w.we, rank() OVER (PARTITION BY w.fy ORDER BY abs(date_diff('day', w.we, e.me))) AS r
+  FROM year_week_ends w JOIN year_month_end e ON w.fy = e.fy),
+ranges AS (SELECT fy, CAST(lag(we) OVER (ORDER BY we) + 1 AS DATE) AS fs, we AS fe FROM closest WHERE r = 1),
+fiscal AS (
+  SELECT d.date_day, r.fy AS fiscal_year_number, r.fs AS fiscal_year_start_date, r.fe AS fiscal_year_end_date,
+    w.ws AS week_start_date, w.we AS week_end_date,
+    dense_rank() OVER (PARTITION BY r.fy ORDER BY w.ws) AS fiscal_week_of_year
+  FROM dd d JOIN ranges r ON d.date_day BETWEEN r.fs AND r.fe
+  JOIN weeks w ON d.date_day BETWEEN w.ws AND w.we
+  WHERE r.fs IS NOT NULL)
+"""
+
+FISCAL_PERIODS_SQL = FISCAL_YEAR_DATES_SQL + """,
+w13 AS (SELECT *, (fiscal_week_of_year - 1) % 13 AS w13_number,
+  CAST(least(floor((fiscal_week_of_year - 1) / 13.0), 3) AS INT) AS quarter_number FROM fiscal),
+periods AS (SELECT *, CASE WHEN fiscal_week_of_year = 53 THEN 3 WHEN w13_number BETWEEN 0 AND 3 THEN 1
+  WHEN w13_number BETWEEN 4 AND 8 THEN 2 ELSE 3 END AS period_of_quarter FROM w13),
+numbered AS (SELECT *, quarter_number * 3 + period_of_quarter AS fiscal_period_number FROM periods)
+SELECT date_day, fiscal_year_number, week_start_date, week_end_date, fiscal_week_of_year,
+  dense_rank() OVER (PARTITION BY fiscal_period_number ORDER BY fiscal_week_of_year) AS fiscal_week_of_period,
+  fiscal_period_number, quarter_number + 1 AS fiscal_quarter_number, period_of_quarter AS fiscal_period_of_quarter
+FROM numbered
+"""
+
+FISCAL_YEAR_DATES_SQL = FISCAL_YEAR_DATES_SQL + "SELECT * FROM fiscal"

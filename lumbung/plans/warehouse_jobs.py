@@ -509,3 +509,18 @@ SELECT customer_id, periode, vin, customer_name, address, count_service, priorit
     AND touched.y = mart.periode) THEN {_T2} ELSE {_T1} END AS _loaded_at
 FROM mart
 """
+
+LOAD_WITH_SCHEMA_CONTRACT_SQL = """
+WITH cols AS (SELECT column_name, row_number() OVER () AS pos, column_type FROM (DESCRIBE address_drops)),
+expected AS (SELECT * FROM (VALUES (1, 'id'), (2, 'customer_id'), (3, 'address'), (4, 'city'), (5, 'province'),
+  (6, 'created_at')) e(pos, name))
+SELECT 'match_ordered_list' AS rule, CAST(coalesce(e.pos, c.pos) AS INT) AS position,
+  coalesce(e.name, c.column_name) AS column_name, e.name AS expected, c.column_name AS actual
+FROM expected e FULL OUTER JOIN cols c ON e.pos = c.pos
+WHERE e.name IS NULL OR c.column_name IS NULL OR lower(e.name) <> lower(c.column_name)
+UNION ALL
+SELECT 'column_count_equal', NULL, NULL, '6', CAST(count(*) AS VARCHAR) FROM cols HAVING count(*) <> 6
+UNION ALL
+SELECT 'of_type', NULL, 'id', 'BIGINT', upper(column_type) FROM cols
+WHERE lower(column_name) = 'id' AND upper(column_type) <> 'BIGINT'
+"""

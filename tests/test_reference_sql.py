@@ -43,10 +43,14 @@ CASES = {
     "localize_ticket_times": (calendar_jobs.localize_ticket_times, calendar_jobs.LOCALIZE_TICKET_TIMES_SQL),
     "select_last_month_tickets": (calendar_jobs.select_last_month_tickets, calendar_jobs.SELECT_LAST_MONTH_TICKETS_SQL),
     "sales_record_age": (calendar_jobs.sales_record_age, calendar_jobs.SALES_RECORD_AGE_SQL),
+    "date_dimension": (calendar_jobs.date_dimension, calendar_jobs.DATE_DIMENSION_SQL),
+    "fiscal_year_dates": (calendar_jobs.fiscal_year_dates, calendar_jobs.FISCAL_YEAR_DATES_SQL),
+    "fiscal_periods": (calendar_jobs.fiscal_periods, calendar_jobs.FISCAL_PERIODS_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
 for _job in ("late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
-             "incremental_sales_load", "incremental_tickets_load", "insert_new_sales", "upsert_with_new_columns"):
+             "incremental_sales_load", "incremental_tickets_load", "insert_new_sales", "upsert_with_new_columns",
+             "load_with_schema_contract"):
     CASES[_job] = (getattr(warehouse_jobs, _job), getattr(warehouse_jobs, _job.upper() + "_SQL"))
 for _name in dir(check_jobs):
     if _name.startswith("check_") and _name.upper() + "_SQL" in dir(check_jobs):
