@@ -313,3 +313,13 @@ FROM numbered
 """
 
 FISCAL_YEAR_DATES_SQL = FISCAL_YEAR_DATES_SQL + "SELECT * FROM fiscal"
+
+SALES_BY_FISCAL_PERIOD_SQL = f"""
+WITH fp AS ({FISCAL_PERIODS_SQL}), s AS ({STG_SALES_SQL})
+SELECT fp.fiscal_year_number, fp.fiscal_quarter_number, fp.fiscal_period_number,
+  CASE WHEN s.price < 250000000 THEN 'LOW' WHEN s.price <= 400000000 THEN 'MEDIUM' ELSE 'HIGH' END AS class,
+  s.model, count(*) AS unit_terjual, CAST(sum(s.price) AS BIGINT) AS total
+FROM s JOIN fp ON s.invoice_date = fp.date_day
+WHERE s.price IS NOT NULL AND s.invoice_date IS NOT NULL
+GROUP BY ALL
+"""

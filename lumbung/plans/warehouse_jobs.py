@@ -524,3 +524,40 @@ UNION ALL
 SELECT 'of_type', NULL, 'id', 'BIGINT', upper(column_type) FROM cols
 WHERE lower(column_name) = 'id' AND upper(column_type) <> 'BIGINT'
 """
+
+
+def gated_load_sql(bronze_sql: str, silver_sql: str, gold_sql: str) -> str:
+    """Reference SQL of a gated load's report: a layer's rows appear only if no earlier layer failed."""
+    return f"""
+WITH b AS ({bronze_sql}), s AS ({silver_sql}), g AS ({gold_sql})
+SELECT 'bronze' AS layer, * FROM b
+UNION ALL
+SELECT 'silver', * FROM s WHERE NOT EXISTS (SELECT 1 FROM b WHERE status = 'fail')
+UNION ALL
+SELECT 'gold', * FROM g WHERE NOT EXISTS (SELECT 1 FROM b WHERE status = 'fail')
+  AND NOT EXISTS (SELECT 1 FROM s WHERE status = 'fail')
+"""
+
+
+def _suite_sqls():
+    addr = silver.stg_customer_addresses_sql(CUSTOMER_ADDRESSES_RAW_SQL)
+    silver_sql = {
+        "stg_customers": silver.STG_CUSTOMERS_SQL,
+        "stg_sales": silver.STG_SALES_SQL,
+        "stg_after_sales": silver.STG_AFTER_SALES_SQL,
+        "stg_customer_addresses": addr,
+    }
+    gold_sql = {
+        "dm_sales_by_model": gold.dm_sales_by_model_sql(silver.STG_SALES_SQL),
+        "dm_customer_service": gold.dm_customer_service_sql(
+            silver.STG_AFTER_SALES_SQL, silver.STG_SALES_SQL, silver.STG_CUSTOMERS_SQL, addr
+        ),
+    }
+    return (
+        quality.report_sql(quality.BRONZE_CHECKS, {"customer_addresses_raw": CUSTOMER_ADDRESSES_RAW_SQL}),
+        quality.report_sql(quality.SILVER_CHECKS, silver_sql),
+        quality.report_sql(quality.GOLD_CHECKS, gold_sql),
+    )
+
+
+GATED_WAREHOUSE_LOAD_SQL = gated_load_sql(*_suite_sqls())

@@ -46,6 +46,8 @@ CASES = {
     "date_dimension": (calendar_jobs.date_dimension, calendar_jobs.DATE_DIMENSION_SQL),
     "fiscal_year_dates": (calendar_jobs.fiscal_year_dates, calendar_jobs.FISCAL_YEAR_DATES_SQL),
     "fiscal_periods": (calendar_jobs.fiscal_periods, calendar_jobs.FISCAL_PERIODS_SQL),
+    "sales_by_fiscal_period": (calendar_jobs.sales_by_fiscal_period, calendar_jobs.SALES_BY_FISCAL_PERIOD_SQL),
+    "gated_warehouse_load": (warehouse_jobs.gated_warehouse_load, warehouse_jobs.GATED_WAREHOUSE_LOAD_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
 for _job in ("late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
