@@ -53,16 +53,20 @@ def _bounds_violation(value: Column, min_value, max_value, strictly: bool = Fals
 
 def expression_is_true(
     df: DataFrame,
-    expression: Column,
+    expression: Column | str,
     by: Sequence[str] | None = None,
     aggregates: dict[str, Column] | None = None,
     where: str | Column | None = None,
+    test_condition: str = "= true",
 ) -> DataFrame:
     """Rows (or groups, when `aggregates` are given) where `expression` is false; NULL passes.
 
-    With `aggregates`, the table is first reduced by `by` to those named metrics and
+    A SQL text expression is tested as `(expression) test_condition`. With
+    `aggregates`, the table is first reduced by `by` to those named metrics and
     `expression` is evaluated on the aggregated rows.
     """
+    if isinstance(expression, str):
+        expression = F.expr(f"({expression}) {test_condition}")
     df = _filter(df, where)
     if aggregates:
         grouped = df.groupBy(*(by or [])) if by else df.groupBy()
@@ -613,11 +617,13 @@ def expect_row_values_to_have_data_for_every_n_datepart(
     where=None,
     test_start_date=None,
     test_end_date=None,
+    exclusion_condition: str | Column | None = None,
 ):
     """Buckets of `date_part` (of width `interval`, counted from the start) with no row in [start, end).
 
     The calendar spine comes from `spark.range`, and the present buckets are
-    reduced to distinct values before the anti join.
+    reduced to distinct values before the anti join. `exclusion_condition`, over
+    the missing buckets' column `bucket`, says which gaps to keep reporting.
     """
     from lumbung.operators.calendar import date_spine
 
@@ -638,7 +644,8 @@ def expect_row_values_to_have_data_for_every_n_datepart(
         .distinct()
         .select(F.expr(f"timestampadd({date_part}, CAST(_k * {interval} AS INT), DATE'{test_start_date}')").cast("date").alias("bucket"))
     )
-    return spine.join(present, "bucket", "left_anti")
+    missing = spine.join(present, "bucket", "left_anti")
+    return missing if exclusion_condition is None else _filter(missing, exclusion_condition)
 
 
 def _date_sql_expr(col) -> str:

@@ -27,6 +27,11 @@ def ids(frame):
     return sorted(r.idx for r in frame.collect())
 
 
+def test_expression_is_true_with_sql_text(df):
+    assert ids(C.expression_is_true(df, "n > 6")) == [5, 6]
+    assert ids(C.expression_is_true(df, "n > 6", test_condition="= false")) == [1, 2, 4]
+
+
 def test_null_checks(df):
     assert ids(C.expect_column_values_to_not_be_null(df, "s")) == [4]
     assert ids(C.expect_column_values_to_be_null(df, "s", where=F.col("g") == "y")) == [3, 6]
@@ -138,6 +143,10 @@ def test_gaps_and_freshness(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 2, 4, 7)], "d date")
     gaps = C.expect_row_values_to_have_data_for_every_n_datepart(spark, days, "d", "day")
     assert sorted(r.bucket for r in gaps.collect()) == [dt.date(2024, 1, 3), dt.date(2024, 1, 5), dt.date(2024, 1, 6)]
+    weekdays = C.expect_row_values_to_have_data_for_every_n_datepart(
+        spark, days, "d", "day", exclusion_condition="dayofweek(bucket) NOT IN (1, 7)"
+    )
+    assert sorted(r.bucket for r in weekdays.collect()) == [dt.date(2024, 1, 3), dt.date(2024, 1, 5)]
     ts = spark.createDataFrame(
         [("a", dt.datetime(2024, 1, 1)), ("b", dt.datetime(2024, 1, 9)), ("c", dt.datetime(2030, 1, 1))],
         "g string, t timestamp_ntz",
