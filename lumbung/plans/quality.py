@@ -9,10 +9,10 @@ A check counts failures on one column of one table:
   length           rows whose length in characters is outside inclusive bounds
   regex            rows that do not match the pattern (NULL passes)
 
-All row-level checks of a table share one aggregate pass, and all its `unique`
-and `accepted_values` checks share one grouped aggregate whose map-side partial
-step shrinks the data to distinct values before the shuffle. The report is a
-small DataFrame; only a gate collects it.
+All row-level checks of a table share one aggregate pass; each `unique` and
+`accepted_values` check is one grouped aggregate whose map-side partial step
+shrinks the data to distinct values before the shuffle. The report is a small
+DataFrame; only a gate collects it.
 """
 
 from __future__ import annotations
@@ -93,49 +93,47 @@ def _status(failures: Column, severity: Column) -> Column:
 
 
 def check_failures(spark: SparkSession, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Failure counts of the checks on one table: `table_name, column_name, check_name, failures, severity`.
-
-    Two passes over the table whatever the number of checks: one aggregate for
-    every row-level check, and one for every value-set check (`unique`,
-    `accepted_values`), whose candidate values are tagged with their check,
-    counted per (check, value) with map-side partial aggregation, then reduced
-    to one number per check.
-    """
+    """Failure counts of the checks on one table: `table_name, column_name, check_name, failures, severity`."""
     parts: list[DataFrame] = []
-
-    def labelled(c: Check, failures: Column) -> Column:
-        return F.struct(
-            F.lit(c.table).alias("table_name"),
-            F.lit(c.column).alias("column_name"),
-            F.lit(c.name).alias("check_name"),
-            failures.cast("bigint").alias("failures"),
-            F.lit(c.severity).alias("severity"),
-        )
-
     row_checks = [c for c in checks if c.name in ("not_null", "between", "length", "regex")]
     if row_checks:
-        counts = df.agg(*[F.count_if(_row_failure(c)).alias(f"_f{i}") for i, c in enumerate(row_checks)])
-        rows = [labelled(c, F.col(f"_f{i}")) for i, c in enumerate(row_checks)]
-        parts.append(counts.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*"))
-
-    set_checks = [c for c in checks if c.name in ("unique", "accepted_values")]
-    if set_checks:
-        candidates = []
-        for i, c in enumerate(set_checks):
-            col = F.col(c.column)
-            keep = col.isNotNull() if c.name == "unique" else col.isNotNull() & ~col.isin(*c.values)
-            candidates.append(F.when(keep, F.struct(F.lit(i).alias("k"), col.cast("string").alias("v"))))
-        tagged = df.select(F.explode(F.array_compact(F.array(*candidates))).alias("_t")).select("_t.k", "_t.v")
-        per_value = tagged.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-        is_failure = F.when(F.col("k").isin(*[i for i, c in enumerate(set_checks) if c.name == "unique"]),
-                            F.col("n") > 1).otherwise(F.lit(True))
-        found = per_value.groupBy("k").agg(F.count_if(is_failure).alias("failures"))
-        every = spark.createDataFrame([(i,) for i in range(len(set_checks))], "k int")
-        totals = every.join(found, "k", "left").select("k", F.coalesce("failures", F.lit(0)).alias("failures"))
-        label = F.element_at(
-            F.array(*[labelled(c, F.col("failures")) for c in set_checks]), F.col("k") + 1
+        counts = df.agg(
+            *[F.count_if(_row_failure(c)).alias(f"_f{i}") for i, c in enumerate(row_checks)]
+        )
+        stacked = counts.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(c.table).alias("table_name"),
+                            F.lit(c.column).alias("column_name"),
+                            F.lit(c.name).alias("check_name"),
+                            F.col(f"_f{i}").cast("bigint").alias("failures"),
+                            F.lit(c.severity).alias("severity"),
+                        )
+                        for i, c in enumerate(row_checks)
+                    ]
+                )
+            ).alias("_r")
+        ).select("_r.*")
+        parts.append(stacked)
+    for c in checks:
+        col = F.col(c.column)
+        if c.name == "unique":
+            offenders = df.where(col.isNotNull()).groupBy(col).count().where(F.col("count") > 1)
+        elif c.name == "accepted_values":
+            offenders = df.where(col.isNotNull() & ~col.isin(*c.values)).groupBy(col).count()
+        else:
+            continue
+        parts.append(
+            offenders.agg(F.count(F.lit(1)).alias("failures")).select(
+                F.lit(c.table).alias("table_name"),
+                F.lit(c.column).alias("column_name"),
+                F.lit(c.name).alias("check_name"),
+                F.col("failures").cast("bigint").alias("failures"),
+                F.lit(c.severity).alias("severity"),
+            )
         )
-        parts.append(totals.select(label.alias("_r")).select("_r.*"))
     return reduce(DataFrame.unionByName, parts)
 
 
