@@ -64,14 +64,15 @@ def fiscal_year_dates(spark: SparkSession, folder: str) -> DataFrame:
     start, end = business_span(spark, folder)
     return calendars.fiscal_year_dates(
         calendars.date_spine(spark, start, end),
-        FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR,
+        FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR, range_start=start,
     )
 
 
 def fiscal_periods(spark: SparkSession, folder: str) -> DataFrame:
     start, end = business_span(spark, folder)
     return calendars.fiscal_periods(
-        calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR
+        calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR,
+        range_start=start,
     )
 
 
@@ -80,7 +81,8 @@ def sales_by_fiscal_period(spark: SparkSession, folder: str) -> DataFrame:
     sales = _sales(spark, folder).where(F.col("price").isNotNull() & F.col("invoice_date").isNotNull())
     start, end = business_span(spark, folder)
     periods = calendars.fiscal_periods(
-        calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR
+        calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR,
+        range_start=start,
     ).select(
         F.col("date_day").alias("invoice_date"), "fiscal_year_number", "fiscal_period_number", "fiscal_quarter_number"
     )

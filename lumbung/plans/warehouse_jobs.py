@@ -389,7 +389,10 @@ def refresh_customer_service_mart(spark: SparkSession, folder: str) -> DataFrame
     batch = silver.stg_after_sales(run2, raw["sales_raw"], SECOND_LOADED_AT)
     tickets2 = store.write(append(tickets1, batch), "silver", "after_sales")
     batch = tickets2.where(F.col("_loaded_at") == ntz(SECOND_LOADED_AT))
-    mart2 = refresh_service_mart(store, tickets2, batch, sales, customers, addresses, mart1, SECOND_LOADED_AT)
+    # Sales, customers and addresses are the same in both runs, so only tickets touch rows.
+    mart2 = refresh_service_mart(
+        store, tickets2, batch, sales, customers, addresses, mart1, SECOND_LOADED_AT, refresh_profiles=False
+    )
     return store.write(mart2, "gold", "dm_customer_service")
 
 
