@@ -472,7 +472,7 @@ def equal_expression(
     (abs_diff / left_value, NULL when left_value <= 0). A missing side counts 0.
     With `tolerance_percent` the allowed gap is that fraction of the left value,
     so a zero, NULL or negative left side always passes. Both sides are reduced
-    to one row per group before the full outer join.
+    to one row per group (or one row in all) before the full outer join.
     """
     compare_expression = expression if compare_expression is None else compare_expression
     by = list(by or [])
@@ -487,9 +487,10 @@ def equal_expression(
         )
         joined = left.join(right, by, "full_outer")
     else:
-        left = left_df.agg(expression.alias("left_value"))
-        right = right_df.agg(compare_expression.alias("right_value"))
-        joined = left.crossJoin(right)
+        # Each side is a single aggregate row; they meet on a constant key.
+        left = left_df.agg(expression.alias("left_value")).withColumn("_one", F.lit(1))
+        right = right_df.agg(compare_expression.alias("right_value")).withColumn("_one", F.lit(1))
+        joined = left.join(right, "_one", "full_outer").drop("_one")
     lv = F.coalesce(F.col("left_value"), F.lit(0))
     rv = F.coalesce(F.col("right_value"), F.lit(0))
     out = joined.select(
@@ -541,12 +542,12 @@ def expect_column_values_to_be_within_n_stdevs(df, column, by=None, sigma_thresh
     """Groups whose sum lies more than `sigma_threshold` sample deviations from the mean of all group sums.
 
     Group sums are one aggregate; their mean and deviation form one row that is
-    joined to every group (a single-row broadcast, whatever the data size).
+    broadcast to every group on a constant key (one row, whatever the data size).
     """
     grouped = df.groupBy(*by) if by else df.groupBy()
     sums = grouped.agg(F.sum(_col(column)).alias(name)).where(F.col(name).isNotNull())
-    stats = sums.agg(F.avg(name).alias("_mean"), F.stddev_samp(name).alias("_sd"))
-    scored = sums.crossJoin(F.broadcast(stats)).withColumn(
+    stats = sums.agg(F.avg(name).alias("_mean"), F.stddev_samp(name).alias("_sd")).withColumn("_one", F.lit(1))
+    scored = sums.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one").drop("_one").withColumn(
         "z_score",
         F.when(F.col("_sd") > 0, (F.col(name) - F.col("_mean")) / F.col("_sd")),
     )
