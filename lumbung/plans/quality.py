@@ -38,6 +38,8 @@ class Check:
     max_value: object = None
     pattern: str | None = None
     severity: str = "error"  # "error" fails the layer, "warn" only reports
+    warn_if: str = "!= 0"  # condition on the failure count that makes a warning
+    error_if: str = "!= 0"  # condition on the failure count that makes an error
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
@@ -86,14 +88,18 @@ def _row_failure(check: Check) -> Column:
     raise ValueError(f"not a row-level check: {check.name}")
 
 
-def _status(failures: Column, severity: Column) -> Column:
-    return (
-        F.when(failures == 0, "pass").when(severity == "warn", "warn").otherwise("fail")
-    )
+def _status(check: Check, failures: str) -> Column:
+    """`fail` when a check of error severity meets `error_if`, `warn` when it meets `warn_if`, else `pass`."""
+    def meets(condition: str) -> Column:
+        return F.expr(f"`{failures}` {condition}")
+
+    if check.severity == "error":
+        return F.when(meets(check.error_if), "fail").when(meets(check.warn_if), "warn").otherwise("pass")
+    return F.when(meets(check.warn_if), "warn").otherwise("pass")
 
 
 def check_failures(spark: SparkSession, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Failure counts of the checks on one table: `table_name, column_name, check_name, failures, severity`."""
+    """Failure counts of the checks on one table: `table_name, column_name, check_name, failures, status`."""
     parts: list[DataFrame] = []
     row_checks = [c for c in checks if c.name in ("not_null", "between", "length", "regex")]
     if row_checks:
@@ -109,7 +115,7 @@ def check_failures(spark: SparkSession, df: DataFrame, checks: Sequence[Check])
                             F.lit(c.column).alias("column_name"),
                             F.lit(c.name).alias("check_name"),
                             F.col(f"_f{i}").cast("bigint").alias("failures"),
-                            F.lit(c.severity).alias("severity"),
+                            _status(c, f"_f{i}").alias("status"),
                         )
                         for i, c in enumerate(row_checks)
                     ]
@@ -131,7 +137,7 @@ def check_failures(spark: SparkSession, df: DataFrame, checks: Sequence[Check])
                 F.lit(c.column).alias("column_name"),
                 F.lit(c.name).alias("check_name"),
                 F.col("failures").cast("bigint").alias("failures"),
-                F.lit(c.severity).alias("severity"),
+                _status(c, "failures").alias("status"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -142,21 +148,15 @@ def quality_report(
 ) -> DataFrame:
     """One row per check: `table_name, column_name, check_name, failures, status`.
 
-    status is `pass` when nothing fails, otherwise `warn` for warn-only checks and
-    `fail` for the rest.
+    By default status is `pass` when nothing fails, otherwise `warn` for warn-only
+    checks and `fail` for the rest; a check's `warn_if` and `error_if` conditions
+    on the failure count (such as `> 10`) change where those lines fall.
     """
     by_table: dict[str, list[Check]] = {}
     for c in checks:
         by_table.setdefault(c.table, []).append(c)
     parts = [check_failures(spark, tables[t], cs) for t, cs in by_table.items()]
-    report = reduce(DataFrame.unionByName, parts)
-    return report.select(
-        "table_name",
-        "column_name",
-        "check_name",
-        "failures",
-        _status(F.col("failures"), F.col("severity")).alias("status"),
-    )
+    return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -272,9 +272,12 @@ def report_sql(checks: Sequence[Check], tables: Mapping[str, str]) -> str:
                     conds.append(f"{value} > {lit(c.max_value)}")
                 cond = " OR ".join(conds)
             fail = f"(SELECT count(*) FROM {c.table} WHERE {c.column} IS NOT NULL AND ({cond}))"
-        status = (
-            f"CASE WHEN {fail} = 0 THEN 'pass' ELSE '{'warn' if c.severity == 'warn' else 'fail'}' END"
-        )
+        if c.severity == "error":
+            status = (
+                f"CASE WHEN {fail} {c.error_if} THEN 'fail' WHEN {fail} {c.warn_if} THEN 'warn' ELSE 'pass' END"
+            )
+        else:
+            status = f"CASE WHEN {fail} {c.warn_if} THEN 'warn' ELSE 'pass' END"
         selects.append(
             f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, '{c.name}' AS check_name, "
             f"CAST({fail} AS BIGINT) AS failures, {status} AS status"

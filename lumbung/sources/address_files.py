@@ -71,6 +71,7 @@ def read_address_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     name_depth: int = 2,
+    schema: StructType = ADDRESS_FILE,
 ) -> DataFrame:
     """Reads address files (paths or globs) into typed lines.
 
@@ -84,20 +85,21 @@ def read_address_files(
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.options(**CSV_OPTIONS).csv(paths)
     raw = raw.toDF(*[snake_case(c) for c in raw.columns])
-    return typed_lines(raw.withColumn("_path", F.col("_metadata.file_path")), name_depth)
+    return typed_lines(raw.withColumn("_path", F.col("_metadata.file_path")), name_depth, schema)
 
 
-def typed_lines(raw: DataFrame, name_depth: int = 2) -> DataFrame:
+def typed_lines(raw: DataFrame, name_depth: int = 2, schema: StructType = ADDRESS_FILE) -> DataFrame:
     """Types CSV rows read as text, with their file path in `_path`, into numbered lines.
 
     Rows of one file must arrive in file order (as a whole-file read gives them).
     """
-    conform(raw.drop("_path"), ADDRESS_FILE_TEXT, source="address file")
-    text = {f.name for f in ADDRESS_FILE.fields if f.dataType.simpleString() == "string"}
+    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    conform(raw.drop("_path"), as_text, source="csv file")
+    text = {f.name for f in schema.fields if f.dataType.simpleString() == "string"}
     typed = raw.select(
         *[
             (null_token(f.name) if f.name in text else null_token(f.name).try_cast(f.dataType)).alias(f.name)
-            for f in ADDRESS_FILE.fields
+            for f in schema.fields
         ],
         "_path",
         F.monotonically_increasing_id().alias("_pos"),
@@ -107,7 +109,7 @@ def typed_lines(raw: DataFrame, name_depth: int = 2) -> DataFrame:
     return typed.select(
         F.regexp_extract("_path", rf"({segments})$", 1).alias("file_name"),
         F.row_number().over(by_file).cast("int").alias("line_no"),
-        *[f.name for f in ADDRESS_FILE.fields],
+        *[f.name for f in schema.fields],
     )
 
 
@@ -116,6 +118,14 @@ def read_daily_address_file(spark: SparkSession, folder: str, branch: str, day)
     return read_address_files(spark, daily_file_path(folder, branch, day))
 
 
+def read_daily_csv(spark: SparkSession, folder: str, prefix: str, day, schema: StructType) -> DataFrame:
+    """`<folder>/<prefix>_YYYYMMDD.csv` for `day`, read like the address files with any declared schema.
+
+    Fails when the file is absent.
+    """
+    return read_address_files(spark, f"{folder.rstrip('/')}/{prefix}_{day:%Y%m%d}.csv", name_depth=1, schema=schema)
+
+
 def lines_from_table(drops: DataFrame) -> DataFrame:
     """Drop lines held as a table with the file text as it stands.
 

@@ -109,3 +109,17 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_path(layer, name)}/v={version:06d}")
         return self.read(layer, name)
+
+
+def write_table(
+    store: TableStore,
+    df: DataFrame,
+    layer: str,
+    name: str,
+    loaded_at,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Stores `df` with a `_loaded_at` stamp (zone-less wall time) as the table's next version."""
+    from lumbung.functions.literals import ntz
+
+    return store.write(df.withColumn("_loaded_at", ntz(loaded_at)), layer, name, partition_by)

@@ -144,3 +144,40 @@ def test_load_with_contract_reports_instead_of_loading(spark):
     ok = spark.createDataFrame([(1, 5)], "ID bigint, line_no int")
     merged, report = contract.load_with_contract(spark, None, ok, ["ID"], rules[:2] + [contract.of_type("id", "BIGINT")])
     assert report.count() == 0 and merged.count() == 1
+
+
+def test_warn_and_error_thresholds(spark):
+    from lumbung.plans.quality import Check, quality_report
+
+    df = spark.createDataFrame([(None,), (None,), ("a",)], "c string")
+    checks = [
+        Check("t", "c", "not_null", error_if="> 5", warn_if="> 1"),
+        Check("t", "c", "not_null", severity="warn", warn_if="> 2"),
+        Check("t", "c", "unique", error_if="> 0"),
+    ]
+    rows = quality_report(spark, {"t": df}, checks).collect()
+    assert [(r.check_name, r.failures, r.status) for r in rows] == [
+        ("not_null", 2, "warn"), ("not_null", 2, "pass"), ("unique", 0, "pass")
+    ]
+
+
+def test_read_daily_csv_with_any_schema(spark):
+    from lumbung.sources.address_files import read_daily_csv
+    from lumbung.sources.store import write_table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(folder, "orders_20240105.csv", "Order Id,amount\n1,NULL\n,7\n")
+    df = read_daily_csv(spark, folder, "orders", dt.date(2024, 1, 5), orders_schema())
+    assert [(r.file_name, r.line_no, r.order_id, r.amount) for r in df.orderBy("line_no").collect()] == [
+        ("orders_20240105.csv", 1, 1, None), ("orders_20240105.csv", 2, None, "7")
+    ]
+    from lumbung.config import run_store
+
+    stamped = write_table(run_store(spark, "stamp"), df, "bronze", "orders", dt.datetime(2024, 1, 6))
+    assert {r._loaded_at for r in stamped.collect()} == {dt.datetime(2024, 1, 6)}
+
+
+def orders_schema():
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    return StructType([StructField("order_id", LongType()), StructField("amount", StringType())])
