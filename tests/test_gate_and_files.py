@@ -181,3 +181,22 @@ def orders_schema():
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     return StructType([StructField("order_id", LongType()), StructField("amount", StringType())])
+
+
+def test_replayed_micro_batch_changes_nothing(spark, store):
+    from pyspark.sql import functions as F
+
+    from lumbung.sources.address_files import ADDRESS_FILE_TEXT, CSV_OPTIONS
+    from lumbung.streaming.address_stream import land_micro_batch
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(folder, "branch_000/customer_addresses_20240101.csv", DAY1)
+    batch = spark.read.schema(ADDRESS_FILE_TEXT).options(**CSV_OPTIONS).csv(f"{folder}/*/*.csv").withColumn(
+        "_path", F.col("_metadata.file_path")
+    )
+    land = land_micro_batch(store)
+    land(batch, 0)
+    once = sorted(map(tuple, store.read("bronze", BRONZE_ADDRESSES).collect()), key=repr)
+    land(batch, 0)
+    assert sorted(map(tuple, store.read("bronze", BRONZE_ADDRESSES).collect()), key=repr) == once
+    assert len(once) == 3
