@@ -61,6 +61,7 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fiscal_year_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """52/53-week fiscal years over the business span."""
     start, end = business_span(spark, folder)
     return calendars.fiscal_year_dates(
         calendars.date_spine(spark, start, end),
@@ -69,6 +70,7 @@ def fiscal_year_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fiscal_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """4-5-4 fiscal periods and 13-week quarters over the business span."""
     start, end = business_span(spark, folder)
     return calendars.fiscal_periods(
         calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR,
@@ -97,6 +99,7 @@ def sales_by_fiscal_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar attributes of each dated silver sale's invoice day."""
     sales = _sales(spark, folder).where(F.col("invoice_date").isNotNull()).select("vin", "invoice_date")
     attrs = [
         "day_of_week", "iso_day_of_week", "day_of_year", "week_start_date", "week_end_date", "week_of_year",

@@ -110,6 +110,7 @@ stg_customer_addresses AS ({stg_customer_addresses_sql(CUSTOMER_ADDRESSES_RAW_SQ
 
 
 def check_min_price_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Models whose lowest silver price lies outside 100 million to 1 billion rupiah."""
     out = C.expect_column_min_to_be_between(
         _sales(spark, folder), "price", 100_000_000, 1_000_000_000, by=["model"], name="min_price"
     )
@@ -123,6 +124,7 @@ HAVING min(price) < 100000000 OR min(price) > 1000000000
 
 
 def check_max_service_date_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Service types (as stored) whose latest service date lies outside 2021 to 2026."""
     out = C.expect_column_max_to_be_between(
         _tickets(spark, folder), "service_date", _dt.date(2021, 1, 1), _dt.date(2026, 12, 31),
         by=["service_type"], name="max_service_date",
@@ -137,6 +139,7 @@ HAVING max(service_date) < DATE '2021-01-01' OR max(service_date) > DATE '2026-1
 
 
 def check_customer_spend_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose total silver spend exceeds five billion rupiah."""
     out = C.expect_column_sum_to_be_between(
         _sales(spark, folder), "price", max_value=5_000_000_000, by=["customer_id"], name="total_price"
     )
@@ -150,6 +153,7 @@ HAVING sum(price) > 5000000000
 
 
 def check_mean_price_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Models whose mean silver price lies outside 150 to 600 million rupiah."""
     out = C.expect_column_mean_to_be_between(
         _sales(spark, folder), "price", 150_000_000, 600_000_000, by=["model"], name="mean_price"
     )
@@ -163,6 +167,7 @@ HAVING avg(price) < 150000000 OR avg(price) > 600000000
 
 
 def check_price_stdev_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Models whose sample standard deviation of silver prices exceeds 100 million rupiah."""
     out = C.expect_column_stdev_to_be_between(
         _sales(spark, folder), "price", 0, 100_000_000, by=["model"], name="stdev_price"
     )
@@ -176,6 +181,7 @@ HAVING stddev_samp(price) < 0 OR stddev_samp(price) > 100000000
 
 
 def check_median_price_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Models whose exact median silver price lies outside 200 to 550 million rupiah."""
     out = C.expect_column_median_to_be_between(
         _sales(spark, folder), "price", 200_000_000, 550_000_000, by=["model"], name="median_price"
     )
@@ -189,6 +195,7 @@ HAVING quantile_cont(price, 0.5) < 200000000 OR quantile_cont(price, 0.5) > 5500
 
 
 def check_price_p95_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Models whose exact 95th percentile of silver prices exceeds 540 million rupiah."""
     out = C.expect_column_quantile_values_to_be_between(
         _sales(spark, folder), "price", 0.95, max_value=540_000_000, by=["model"], name="p95_price"
     )
@@ -202,6 +209,7 @@ HAVING quantile_cont(price, 0.95) > 540000000
 
 
 def check_monthly_customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Service months with fewer than five distinct customers."""
     tickets = _tickets(spark, folder).where(F.col("service_date").isNotNull()).withColumn(
         "service_month", _month("service_date")
     )
@@ -218,6 +226,7 @@ FROM stg_after_sales WHERE service_date IS NOT NULL GROUP BY 1 HAVING count(DIST
 
 
 def check_buyer_unique_proportion(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when distinct buyers per silver sale with a buyer fall outside 0.6 to 1."""
     out = C.expect_column_proportion_of_unique_values_to_be_between(_sales(spark, folder), "customer_id", 0.6, 1.0)
     return out.select(
         F.col("distinct_values").alias("distinct_customers"), "non_null_rows", "proportion"
@@ -233,6 +242,7 @@ SELECT * FROM (
 
 
 def check_service_type_count_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when silver tickets do not carry exactly three distinct service types."""
     out = C.expect_column_distinct_count_to_equal(_tickets(spark, folder), "service_type", 3, name="distinct_types")
     return out.select("distinct_types")
 
@@ -243,6 +253,7 @@ SELECT * FROM (SELECT count(DISTINCT service_type) AS distinct_types FROM stg_af
 
 
 def check_models_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice months that sold three or fewer distinct models."""
     sales = _sales(spark, folder).where(F.col("invoice_date").isNotNull()).withColumn(
         "invoice_month", _month("invoice_date")
     )
@@ -259,6 +270,7 @@ FROM stg_sales WHERE invoice_date IS NOT NULL GROUP BY 1 HAVING count(DISTINCT m
 
 
 def check_workshop_count_below(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when tickets come from 1,000 or more workshops (first four ticket characters)."""
     tickets = read_raw(spark, folder, "after_sales_raw").withColumn("workshop", F.substring("service_ticket", 1, 4))
     out = C.expect_column_distinct_count_to_be_less_than(tickets, "workshop", 1000, name="distinct_workshops")
     return out.select("distinct_workshops")
@@ -271,6 +283,7 @@ WHERE distinct_workshops >= 1000
 
 
 def check_invalid_type_count_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw service type outside BP, PM and GR, with its row count."""
     t = F.col("service_type")
     out = C.expect_table_row_count_to_equal(
         read_raw(spark, folder, "after_sales_raw"), 0, by=["service_type"],
@@ -286,6 +299,7 @@ WHERE service_type IS NOT NULL AND service_type NOT IN ('BP', 'PM', 'GR') GROUP
 
 
 def check_file_line_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Address drop files holding fewer than 5 or more than 500 lines."""
     out = C.expect_table_row_count_to_be_between(
         read_raw(spark, folder, "address_drops"), 5, 500, by=["file_name"], name="n_rows"
     )
@@ -299,6 +313,7 @@ HAVING count(*) < 5 OR count(*) > 500
 
 
 def check_type_breakdown_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Service years whose PM, GR and BP counts do not add up to all tickets."""
     t = F.col("service_type")
     tickets = _tickets(spark, folder).where(F.col("service_date").isNotNull()).select(
         F.year("service_date").alias("service_year"),
@@ -327,6 +342,7 @@ HAVING count(*) FILTER (WHERE service_type IN ('PM', 'GR', 'BP')) <> count(*)
 
 
 def check_raw_service_types_in_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw service types outside BP, PM and GR, NULL included."""
     out = C.expect_column_distinct_values_to_be_in_set(
         spark, read_raw(spark, folder, "after_sales_raw"), "service_type", SERVICE_TYPES
     )
@@ -340,6 +356,7 @@ WHERE service_type IS NULL OR service_type NOT IN ('BP', 'PM', 'GR')
 
 
 def check_models_contain_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue models that no silver sale carries."""
     out = C.expect_column_distinct_values_to_contain_set(spark, _sales(spark, folder), "model", MODELS)
     return out.select(F.col("value").alias("model"))
 
@@ -351,6 +368,7 @@ WHERE m.model NOT IN (SELECT model FROM stg_sales WHERE model IS NOT NULL)
 
 
 def check_provinces_equal_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver provinces outside the known set, and known provinces never seen."""
     out = C.expect_column_distinct_values_to_equal_set(spark, _addresses(spark, folder), "province", PROVINCES)
     return out.select(F.col("value").alias("province"), "side")
 
@@ -366,6 +384,7 @@ SELECT province, 'missing' AS side FROM known WHERE province NOT IN (SELECT prov
 
 
 def check_most_common_model(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when the most frequent silver model is not KARSA."""
     out = C.expect_column_most_common_value_to_be_in_set(_sales(spark, folder), "model", ["KARSA"], top_n=1)
     return out.select(F.col("value").alias("model"), "n_rows")
 
@@ -379,6 +398,7 @@ WHERE rk = 1 AND model NOT IN ('KARSA')
 
 
 def check_service_type_in_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tickets whose service type is not exactly BP, PM or GR; NULL fails."""
     out = C.expect_column_values_to_be_in_set(read_raw(spark, folder, "after_sales_raw"), "service_type", SERVICE_TYPES)
     return out.select("service_ticket", "service_type")
 
@@ -390,6 +410,7 @@ WHERE service_type IS NULL OR service_type NOT IN ('BP', 'PM', 'GR')
 
 
 def check_name_not_placeholder(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customers named with a placeholder: empty, N/A or TEST."""
     out = C.expect_column_values_to_not_be_in_set(read_raw(spark, folder, "customers_raw"), "name", NAME_PLACEHOLDERS)
     return out.select("id", "name")
 
@@ -404,6 +425,7 @@ SELECT id, name FROM customers_raw WHERE name IN ('', 'N/A', 'TEST')
 
 
 def check_address_parts_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines whose address, city and province are not all different."""
     out = C.expect_select_column_values_to_be_unique_within_record(
         read_raw(spark, folder, "address_drops"), ["address", "city", "province"]
     )
@@ -418,6 +440,7 @@ WHERE NOT (address IS NULL AND city IS NULL AND province IS NULL)
 
 
 def check_price_format_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw prices that are neither dotted thousands nor plain digits."""
     out = C.expect_column_values_to_match_regex_list(read_raw(spark, folder, "sales_raw"), "price", PRICE_PATTERNS, "any")
     return out.select("vin", "price")
 
@@ -429,6 +452,7 @@ WHERE NOT (regexp_matches(price, '^[0-9]{1,3}(\.[0-9]{3})*$') OR regexp_matches(
 
 
 def check_address_not_padded_both(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines whose address starts and ends with white space."""
     out = C.expect_column_values_to_not_match_regex_list(
         read_raw(spark, folder, "address_drops"), "address", [r"^\s", r"\s$"], "any"
     )
@@ -442,6 +466,7 @@ WHERE regexp_matches(address, '^\s') AND regexp_matches(address, '\s$')
 
 
 def check_dob_like_iso(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw birth dates not shaped like an ISO date."""
     out = C.expect_column_values_to_match_like_pattern(read_raw(spark, folder, "customers_raw"), "dob", "____-__-__")
     return out.select("id", "dob")
 
@@ -452,6 +477,7 @@ SELECT id, dob FROM customers_raw WHERE NOT (dob LIKE '____-__-__')
 
 
 def check_name_no_double_space(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer names containing two consecutive spaces."""
     out = C.expect_column_values_to_not_match_like_pattern(read_raw(spark, folder, "customers_raw"), "name", "%  %")
     return out.select("id", "name")
 
@@ -462,6 +488,7 @@ SELECT id, name FROM customers_raw WHERE name LIKE '%  %'
 
 
 def check_province_like_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines whose province starts with none of the known island prefixes."""
     out = C.expect_column_values_to_match_like_pattern_list(
         read_raw(spark, folder, "address_drops"), "province", PROVINCE_PREFIX_PATTERNS, "any"
     )
@@ -475,6 +502,7 @@ WHERE NOT (province LIKE 'Jawa %' OR province LIKE 'Banten %' OR province LIKE '
 
 
 def check_city_not_padded(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines whose city starts or ends with a space."""
     out = C.expect_column_values_to_not_match_like_pattern_list(
         read_raw(spark, folder, "address_drops"), "city", [" %", "% "], "all"
     )
@@ -487,6 +515,7 @@ SELECT file_name, line_no, city FROM address_drops WHERE city LIKE ' %' OR city
 
 
 def check_drop_line_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines (file name, line number) that occur more than once."""
     out = C.expect_compound_columns_to_be_unique(read_raw(spark, folder, "address_drops"), ["file_name", "line_no"])
     return out.select("file_name", "line_no", "n_records")
 
@@ -498,6 +527,7 @@ WHERE NOT (file_name IS NULL AND line_no IS NULL) GROUP BY ALL HAVING count(*) >
 
 
 def check_raw_vin_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw VIN texts that occur in more than one sales row."""
     out = C.expect_column_values_to_be_unique(read_raw(spark, folder, "sales_raw"), "vin")
     return out.select("vin", "n_records")
 
@@ -508,6 +538,7 @@ SELECT vin, count(*) AS n_records FROM sales_raw WHERE vin IS NOT NULL GROUP BY
 
 
 def check_ticket_vin_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Periodic-maintenance tickets without a VIN."""
     out = C.expect_column_values_to_not_be_null(
         read_raw(spark, folder, "after_sales_raw"), "vin", where=F.col("service_type") == "PM"
     )
@@ -520,6 +551,7 @@ SELECT service_ticket, customer_id, service_date FROM after_sales_raw WHERE serv
 
 
 def check_vin_length_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sale VINs that are not exactly ten characters long."""
     out = C.expect_column_value_lengths_to_equal(read_raw(spark, folder, "sales_raw"), "vin", 10)
     return out.select("vin", "created_at")
 
@@ -530,6 +562,7 @@ SELECT vin, created_at FROM sales_raw WHERE length(vin) <> 10
 
 
 def check_vin_no_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticket VINs that contain white space."""
     out = C.expect_column_values_to_not_match_regex(read_raw(spark, folder, "after_sales_raw"), "vin", r"\s")
     return out.select("service_ticket", "vin")
 
@@ -540,6 +573,7 @@ SELECT service_ticket, vin FROM after_sales_raw WHERE regexp_matches(vin, '\s')
 
 
 def check_city_consistent_casing(spark: SparkSession, folder: str) -> DataFrame:
+    """City spellings in the drops that differ from another only by letter case."""
     return C.expect_column_values_to_have_consistent_casing(read_raw(spark, folder, "address_drops"), "city")
 
 
@@ -554,6 +588,7 @@ SELECT city, city_lower FROM d WHERE city_lower IN (SELECT city_lower FROM d GRO
 
 
 def check_company_dob_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Company customers whose raw birth date is filled."""
     out = C.expect_column_values_to_be_null(_customers(spark, folder), "dob_raw", where=F.col("is_company") == 1)
     return out.select("id", "name", "dob_raw")
 
@@ -564,6 +599,7 @@ SELECT id, name, dob_raw FROM stg_customers WHERE is_company = 1 AND dob_raw IS
 
 
 def check_entry_after_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver sales entered (by calendar date) before their invoice date."""
     sales = _sales(spark, folder)
     out = C.expect_column_pair_values_A_to_be_greater_than_B(
         sales, F.to_date("created_at"), F.col("invoice_date"), or_equal=True
@@ -577,6 +613,7 @@ SELECT vin, invoice_date, created_at FROM stg_sales WHERE CAST(created_at AS DAT
 
 
 def check_ticket_model_matches_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets whose model differs from the model of the sold car with the same VIN."""
     sales = _sales(spark, folder).select("vin", F.col("model").alias("sale_model"))
     tickets = _tickets(spark, folder).select("service_ticket", "vin", F.col("model").alias("ticket_model"))
     joined = tickets.join(sales, "vin", "left")
@@ -591,6 +628,7 @@ FROM stg_after_sales t LEFT JOIN stg_sales s ON t.vin = s.vin WHERE t.model <> s
 
 
 def check_city_province_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver addresses whose (city, province) is not a known pair."""
     out = C.expect_column_pair_values_to_be_in_set(_addresses(spark, folder), "city", "province", CITY_PROVINCE_PAIRS)
     return out.select("customer_id", "city", "province")
 
@@ -602,6 +640,7 @@ SELECT customer_id, city, province FROM stg_customer_addresses WHERE NOT ({_PAIR
 
 
 def check_service_dates_increasing(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets whose service date does not rise above the previous ticket of the same VIN."""
     out = C.expect_column_values_to_be_increasing(
         _tickets(spark, folder), "service_date", ["created_at", "service_ticket", "service_date"], by=["vin"]
     )
@@ -618,6 +657,7 @@ WHERE service_date <= previous_service_date
 
 
 def check_correction_age_decreasing(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales rows entered at the same time as the previous row of their VIN."""
     raw = read_raw(spark, folder, "sales_raw")
     created = parse_timestamp("created_at")
     rows = raw.where(F.col("vin").isNotNull() & created.isNotNull()).select(
@@ -646,6 +686,7 @@ WHERE age_us >= prev
 
 
 def check_raw_vs_silver_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice months whose silver revenue is more than 2% away from raw revenue."""
     sales = _sales(spark, folder).withColumn("invoice_month", _month("invoice_date"))
     raw = read_raw(spark, folder, "sales_raw").select(
         _month(parse_date("invoice_date")).alias("invoice_month"), parse_amount("price").alias("price")
@@ -671,6 +712,7 @@ FROM j WHERE left_value > 0 AND abs(left_value - right_value) > 0.02 * left_valu
 
 
 def check_monthly_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice months whose silver sale rows differ from raw sale rows."""
     sales = _sales(spark, folder).withColumn("invoice_month", _month("invoice_date"))
     raw = read_raw(spark, folder, "sales_raw").withColumn("invoice_month", _month(parse_date("invoice_date")))
     out = C.expect_table_row_count_to_equal_other_table(
@@ -688,6 +730,7 @@ FROM l FULL OUTER JOIN r ON l.m = r.m WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)
 
 
 def check_ticket_counts_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """Service years whose silver ticket rows differ from raw ticket rows."""
     tickets = _tickets(spark, folder).withColumn("service_year", F.year("service_date"))
     raw = read_raw(spark, folder, "after_sales_raw").withColumn("service_year", F.year(parse_date("service_date")))
     out = C.expect_table_row_count_to_equal_other_table(
@@ -705,6 +748,7 @@ FROM l FULL OUTER JOIN r ON l.y = r.y WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)
 
 
 def check_customer_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when distinct silver buyers differ from distinct silver customers."""
     out = C.expect_column_distinct_count_to_equal_other_table(
         _sales(spark, folder), _customers(spark, folder), "customer_id", "id"
     )
@@ -725,6 +769,7 @@ SELECT * FROM (SELECT (SELECT count(DISTINCT customer_id) FROM stg_sales) AS lef
 
 
 def check_customer_spend_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose total spend lies more than three standard deviations from the mean."""
     out = C.expect_column_values_to_be_within_n_stdevs(
         _sales(spark, folder), "price", by=["customer_id"], sigma_threshold=3, name="total_price"
     )
@@ -740,6 +785,7 @@ WHERE sd > 0 AND abs((total_price - m) / sd) > 3
 
 
 def check_ticket_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from 2021-01-01 to 2026-07-31 on which no service took place."""
     out = C.expect_row_values_to_have_data_for_every_n_datepart(
         spark, _tickets(spark, folder), "service_date", "day", 1,
         test_start_date=SERVICE_SPAN[0], test_end_date=SERVICE_SPAN[1],
@@ -755,6 +801,7 @@ WHERE CAST(d AS DATE) NOT IN (SELECT service_date FROM stg_after_sales WHERE ser
 
 
 def check_address_feed_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when the newest address record is older than one day before as_of."""
     drops = read_raw(spark, folder, "address_drops").select(parse_timestamp("created_at").alias("created_at"))
     out = C.expect_row_values_to_have_recent_data(drops, "created_at", "day", 1, FRESHNESS_AS_OF)
     return out.select(F.col("newest").alias("newest_created_at"), "threshold")
@@ -769,6 +816,7 @@ WHERE newest_created_at IS NULL OR newest_created_at < TIMESTAMP '2026-06-30 00:
 
 
 def check_stale_branches(spark: SparkSession, folder: str) -> DataFrame:
+    """Branches whose newest address drop is older than three days before as_of."""
     drops = read_raw(spark, folder, "address_drops").select(
         F.substring_index("file_name", "/", 1).alias("branch"), parse_timestamp("created_at").alias("created_at")
     )

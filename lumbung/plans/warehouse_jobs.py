@@ -46,6 +46,7 @@ SPLIT_DATE = _dt.date(2025, 1, 1)
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four raw tables of `folder`, read with their declared schemas."""
     return {
         name: read_raw(spark, folder, name)
         for name in ("customers_raw", "sales_raw", "after_sales_raw", "address_drops")
@@ -126,18 +127,21 @@ def load_with_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def build_stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers, written to the silver layer."""
     store = run_store(spark, "stg-customers")
     df = silver.stg_customers(read_raw(spark, folder, "customers_raw"), DEFAULT_LOADED_AT)
     return store.write(df, "silver", "customers")
 
 
 def build_stg_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver sales (one row per trimmed VIN), written to the silver layer."""
     store = run_store(spark, "stg-sales")
     df = silver.stg_sales(read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT)
     return store.write(df, "silver", "sales")
 
 
 def build_stg_after_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver tickets with orphan flags, written to the silver layer."""
     store = run_store(spark, "stg-after-sales")
     df = silver.stg_after_sales(
         read_raw(spark, folder, "after_sales_raw"), read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT
@@ -146,6 +150,7 @@ def build_stg_after_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_stg_customer_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze addresses landed from the drop lines, then each customer's newest in silver."""
     store = run_store(spark, "stg-addresses")
     bronze = store.write(
         customer_addresses_raw(read_raw(spark, folder, "address_drops")), "bronze", "customer_addresses_raw"
@@ -183,16 +188,19 @@ def build_dm_customer_service(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 14 bronze checks over the raw tables and the landed address table."""
     store = run_store(spark, "bronze-quality")
     return quality.bronze_quality(spark, bronze_tables(spark, folder, store))
 
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 29 silver checks over the four silver tables, written first."""
     store = run_store(spark, "silver-quality")
     return quality.silver_quality(spark, write_silver(store, silver_tables(spark, folder)))
 
 
 def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 17 gold checks over both marts, written first."""
     store = run_store(spark, "gold-quality")
     sales = silver.stg_sales(read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT)
     marts = write_gold(
@@ -229,6 +237,7 @@ def _split(raw: DataFrame, date_col: str):
 
 # The late-safe order: build_stg_sales' order, then the stored row on a full tie.
 def late_safe_order() -> list:
+    """Silver sales order, then the stored row on a full tie."""
     return desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
 
 
