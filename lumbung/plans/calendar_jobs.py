@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from lumbung.config import DEFAULT_LOADED_AT
 from lumbung.functions import calendar as cal
 from lumbung.functions.bands import price_class
-from lumbung.functions.parsing import parse_timestamp
+from lumbung.functions.parsing import parse_date, parse_timestamp
 from lumbung.operators import calendar as calendars
 from lumbung.operators import checks as C
 from lumbung.plans import gold, silver
 from lumbung.plans.check_jobs import SILVER_CTES_SQL
-from lumbung.plans.silver import STG_SALES_SQL, ts_sql
+from lumbung.plans.silver import STG_SALES_SQL, date_sql, ts_sql
 from lumbung.sources.tables import read_raw
 
 # Dealer local time: Western Indonesia Time, UTC+7 all year.
@@ -47,9 +47,13 @@ def _tickets(spark, folder) -> DataFrame:
 
 
 def business_span(spark: SparkSession, folder: str) -> tuple[_dt.date, _dt.date]:
-    """First and last day (exclusive end) of the typed invoice and service dates."""
-    sales = _sales(spark, folder).select(F.col("invoice_date").alias("d"))
-    tickets = _tickets(spark, folder).select(F.col("service_date").alias("d"))
+    """First and last day (exclusive end) of the typed invoice and service dates in the raw tables.
+
+    A narrow scan of two columns and one aggregate; no deduplication is needed
+    to find the span.
+    """
+    sales = read_raw(spark, folder, "sales_raw").select(parse_date("invoice_date").alias("d"))
+    tickets = read_raw(spark, folder, "after_sales_raw").select(parse_date("service_date").alias("d"))
     lo, hi = sales.unionByName(tickets).agg(F.min("d"), F.max("d")).first()
     return lo, hi + _dt.timedelta(days=1)
 
@@ -255,7 +259,8 @@ def _iso_week_start_sql(d: str) -> str:
 
 DATE_DIMENSION_SQL = SILVER_CTES_SQL + f""",
 span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
-  SELECT invoice_date AS d FROM stg_sales UNION ALL SELECT service_date FROM stg_after_sales)),
+  SELECT {date_sql('invoice_date')} AS d FROM sales_raw
+  UNION ALL SELECT {date_sql('service_date')} FROM after_sales_raw)),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span),
 b AS (SELECT date_day, CAST(date_day - INTERVAL 1 YEAR AS DATE) AS py, CAST(date_day - 364 AS DATE) AS pyoy FROM days)
 SELECT date_day, CAST(date_day - 1 AS DATE) AS prior_date_day, CAST(date_day + 1 AS DATE) AS next_date_day,
@@ -284,9 +289,10 @@ FROM b
 
 # Fiscal calendar as in the retail-calendar definition: rank the weeks starting in
 # the closing month by the distance of their last day to the month's last day.
-FISCAL_YEAR_DATES_SQL = SILVER_CTES_SQL + """,
+FISCAL_YEAR_DATES_SQL = SILVER_CTES_SQL + f""",
 span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
-  SELECT invoice_date AS d FROM stg_sales UNION ALL SELECT service_date FROM stg_after_sales)),
+  SELECT {date_sql('invoice_date')} AS d FROM sales_raw
+  UNION ALL SELECT {date_sql('service_date')} FROM after_sales_raw)),
 dd AS (SELECT date_day, year(date_day) AS y, month(date_day) AS m, dayofweek(date_day) + 1 AS dow,
   last_day(date_day) AS me
   FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span)),
