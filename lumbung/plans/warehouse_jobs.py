@@ -150,11 +150,12 @@ def build_stg_after_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_stg_customer_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze addresses landed from the drop lines, then each customer's newest in silver."""
+    """Bronze addresses landed from the drop lines, then each customer's newest in silver.
+
+    The landing feeds the silver model in the same plan; only silver is written.
+    """
     store = run_store(spark, "stg-addresses")
-    bronze = store.write(
-        customer_addresses_raw(read_raw(spark, folder, "address_drops")), "bronze", "customer_addresses_raw"
-    )
+    bronze = customer_addresses_raw(read_raw(spark, folder, "address_drops"))
     df = silver.stg_customer_addresses(address_table_view(bronze), DEFAULT_LOADED_AT)
     return store.write(df, "silver", "customer_addresses")
 
