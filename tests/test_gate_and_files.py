@@ -11,7 +11,7 @@ from lumbung.config import DEFAULT_LOADED_AT
 from lumbung.plans.address_landing import BRONZE_ADDRESSES, ingest_address_files, ingest_drop_folder
 from lumbung.plans.bronze import address_table_view, customer_addresses_raw
 from lumbung.plans.gating import GateFailed, gated_load
-from lumbung.sources.address_files import read_address_files, read_daily_address_file
+from lumbung.sources.address_files import read_daily_address_file
 from lumbung.sources.schemas import ADDRESS_DROPS, AFTER_SALES_RAW, CUSTOMERS_RAW, SALES_RAW
 from lumbung.streaming.address_stream import start_address_stream
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lumbung.plans import gold, silver
 from lumbung.plans.bronze import address_table_view, customer_addresses_raw
