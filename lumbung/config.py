@@ -22,16 +22,23 @@ SECOND_LOADED_AT = _dt.datetime(2026, 8, 2, 0, 0, 0)
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a new temporary folder only in local mode."""
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    folder = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if folder:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
         return folder.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="lumbung-")
-    sc.setCheckpointDir(folder)
+    if sc is not None:
+        sc.setCheckpointDir(folder)
+    else:
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 

@@ -13,6 +13,7 @@ stores, a shared mount); listing goes through the Hadoop FileSystem API.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 class TableStore:
     """Bronze, silver and gold tables kept under `root`."""
 
@@ -34,33 +39,43 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        """The Hadoop file system of `path`, or None when the session has no JVM gateway."""
+        try:
+            sc = self.spark.sparkContext
+            jvm = sc._jvm
+            hadoop_conf = sc._jsc.hadoopConfiguration()
+        except Exception:
+            return None, None
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(hadoop_conf), jpath
 
-    def _versions(self, layer: str, name: str) -> list[int]:
+    def _list(self, layer: str, name: str) -> list[tuple[str, bool, bool]]:
+        """(entry name, is a folder, has a `_SUCCESS` marker) for each entry of the table folder."""
         fs, jpath = self._fs(self.table_path(layer, name))
+        if fs is None:
+            local = _local(self.table_path(layer, name))
+            if not os.path.isdir(local):
+                return []
+            return [
+                (e, os.path.isdir(os.path.join(local, e)), os.path.exists(os.path.join(local, e, "_SUCCESS")))
+                for e in os.listdir(local)
+            ]
         if not fs.exists(jpath):
             return []
-        done = []
-        for status in fs.listStatus(jpath):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                marker = status.getPath().suffix("/_SUCCESS")
-                if fs.exists(marker):
-                    done.append(int(m.group(1)))
-        return sorted(done)
+        return [
+            (st.getPath().getName(), st.isDirectory(), fs.exists(st.getPath().suffix("/_SUCCESS")))
+            for st in fs.listStatus(jpath)
+        ]
 
-    def _next_version(self, layer: str, name: str) -> int:
-        fs, jpath = self._fs(self.table_path(layer, name))
-        if not fs.exists(jpath):
-            return 1
-        seen = [
+    def _versions(self, layer: str, name: str) -> list[int]:
+        return sorted(
             int(m.group(1))
-            for status in fs.listStatus(jpath)
-            if (m := _VERSION.match(status.getPath().getName()))
-        ]
+            for entry, is_dir, done in self._list(layer, name)
+            if is_dir and done and (m := _VERSION.match(entry))
+        )
+
+    def _next_version(self, layer: str, name: str) -> int:
+        seen = [int(m.group(1)) for entry, _, _ in self._list(layer, name) if (m := _VERSION.match(entry))]
         return max(seen, default=0) + 1
 
     # -- reads and writes --------------------------------------------------------

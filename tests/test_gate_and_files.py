@@ -200,3 +200,18 @@ def test_replayed_micro_batch_changes_nothing(spark, store):
     land(batch, 0)
     assert sorted(map(tuple, store.read("bronze", BRONZE_ADDRESSES).collect()), key=repr) == once
     assert len(once) == 3
+
+
+def test_store_lists_versions_without_a_jvm_gateway(spark, store):
+    from lumbung.sources.store import TableStore
+
+    store.write(spark.createDataFrame([(1,)], "a int"), "silver", "t")
+    store.write(spark.createDataFrame([(2,)], "a int"), "silver", "t")
+
+    class NoGateway(TableStore):
+        def _fs(self, path):
+            return None, None
+
+    plain = NoGateway(spark, store.root)
+    assert plain.version("silver", "t") == 2 == store.version("silver", "t")
+    assert [r.a for r in plain.read("silver", "t").collect()] == [2]
