@@ -170,7 +170,10 @@ def test_ordered_lag_matches_python_with_a_hot_group(spark):
     rows = [(i, "hot" if i % 10 else f"g{i % 7}", (i * 7919) % 1000, None if i % 97 == 0 else i % 13) for i in range(3000)]
     rows += [(5000, None, 1, 1), (5001, None, 2, 5)]
     df = spark.createDataFrame(rows, "idx int, grp string, t int, v int")
-    got = {r.idx: r.previous_value for r in ordered_lag(df, "v", ["t", "idx"], ["grp"], num_partitions=16).collect()}
+    got = {r.idx: r.previous_value
+           for r in ordered_lag(df, "v", ["t", "idx"], ["grp"], num_partitions=16, max_group_rows=None).collect()}
+    small = {r.idx: r.previous_value for r in ordered_lag(df, "v", ["t", "idx"], ["grp"]).collect()}
+    assert small == got
     want = {}
     groups = {}
     for r in sorted(rows, key=lambda r: (r[2], r[0])):
@@ -181,6 +184,7 @@ def test_ordered_lag_matches_python_with_a_hot_group(spark):
             want[r[0]] = prev if k else None
             prev = r[3]
     assert got == want
-    flat = {r.idx: r.previous_value for r in ordered_lag(df, "v", ["t", "idx"], [], num_partitions=16).collect()}
+    flat = {r.idx: r.previous_value
+            for r in ordered_lag(df, "v", ["t", "idx"], [], num_partitions=16, max_group_rows=100).collect()}
     ordered = sorted(rows, key=lambda r: (r[2], r[0]))
     assert flat == {r[0]: (ordered[k - 1][3] if k else None) for k, r in enumerate(ordered)}
