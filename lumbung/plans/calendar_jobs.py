@@ -334,3 +334,26 @@ FROM s JOIN fp ON s.invoice_date = fp.date_day
 WHERE s.price IS NOT NULL AND s.invoice_date IS NOT NULL
 GROUP BY ALL
 """
+
+
+def check_mart_units_match_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose mart units differ from the silver sales with price and date in that month."""
+    sales = _sales(spark, folder)
+    mart = gold.dm_sales_by_model(sales, DEFAULT_LOADED_AT)
+    facts = sales.where(F.col("price").isNotNull() & F.col("invoice_date").isNotNull()).withColumn(
+        "periode", F.date_format("invoice_date", "yyyy-MM")
+    )
+    out = C.equal_expression(mart, F.sum("unit_terjual"), facts, F.count(F.lit(1)), by=["periode"])
+    return out.select("periode", F.col("left_value").alias("mart_units"), F.col("right_value").alias("silver_rows"))
+
+
+CHECK_MART_UNITS_MATCH_SILVER_SQL = f"""
+WITH mart AS ({gold.dm_sales_by_model_sql(STG_SALES_SQL)}),
+s AS ({STG_SALES_SQL}),
+l AS (SELECT periode, sum(unit_terjual) AS v FROM mart GROUP BY 1),
+r AS (SELECT strftime(invoice_date, '%Y-%m') AS periode, count(*) AS v FROM s
+  WHERE price IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1)
+SELECT coalesce(l.periode, r.periode) AS periode, CAST(coalesce(l.v, 0) AS BIGINT) AS mart_units,
+  CAST(coalesce(r.v, 0) AS BIGINT) AS silver_rows
+FROM l FULL OUTER JOIN r ON l.periode = r.periode WHERE coalesce(l.v, 0) <> coalesce(r.v, 0)
+"""

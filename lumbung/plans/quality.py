@@ -283,3 +283,15 @@ def report_sql(checks: Sequence[Check], tables: Mapping[str, str]) -> str:
             f"CAST({fail} AS BIGINT) AS failures, {status} AS status"
         )
     return f"WITH {ctes}\n" + "\nUNION ALL\n".join(selects)
+
+
+def report_totals(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Totals of a report: checks run, passed, warned and failed (per `by` columns, such as layer)."""
+    grouped = report.groupBy(*by) if by else report.groupBy()
+    return grouped.agg(
+        F.count(F.lit(1)).alias("checks"),
+        F.count_if(F.col("status") == "pass").alias("passed"),
+        F.count_if(F.col("status") == "warn").alias("warned"),
+        F.count_if(F.col("status") == "fail").alias("failed"),
+        F.sum("failures").alias("failing_rows"),
+    )

@@ -215,3 +215,12 @@ def test_store_lists_versions_without_a_jvm_gateway(spark, store):
     plain = NoGateway(spark, store.root)
     assert plain.version("silver", "t") == 2 == store.version("silver", "t")
     assert [r.a for r in plain.read("silver", "t").collect()] == [2]
+
+
+def test_report_totals(spark, store):
+    from lumbung.plans.quality import report_totals
+
+    result = gated_load(spark, store, bronze(spark, "PM"), DEFAULT_LOADED_AT)
+    rows = {r.layer: r for r in report_totals(result.report, ["layer"]).collect()}
+    assert (rows["bronze"].checks, rows["silver"].checks, rows["gold"].checks) == (14, 29, 17)
+    assert sum(r.failed for r in rows.values()) == 0

@@ -47,6 +47,8 @@ CASES = {
     "fiscal_year_dates": (calendar_jobs.fiscal_year_dates, calendar_jobs.FISCAL_YEAR_DATES_SQL),
     "fiscal_periods": (calendar_jobs.fiscal_periods, calendar_jobs.FISCAL_PERIODS_SQL),
     "sales_by_fiscal_period": (calendar_jobs.sales_by_fiscal_period, calendar_jobs.SALES_BY_FISCAL_PERIOD_SQL),
+    "check_mart_units_match_silver": (
+        calendar_jobs.check_mart_units_match_silver, calendar_jobs.CHECK_MART_UNITS_MATCH_SILVER_SQL),
     "gated_warehouse_load": (warehouse_jobs.gated_warehouse_load, warehouse_jobs.GATED_WAREHOUSE_LOAD_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
