@@ -100,3 +100,24 @@ def test_insert_new_sales_matches_reference(spark, sf001):
 def test_upsert_with_new_columns_matches_reference(spark, sf001):
     got = rows_of_spark(warehouse_jobs.upsert_with_new_columns(spark, sf001))
     assert not diff(got, rows_of_sql(duck(sf001), warehouse_jobs.UPSERT_WITH_NEW_COLUMNS_SQL))
+
+
+def test_equal_time_row_dropped_by_watermark_kept_by_late_safe(spark):
+    from lumbung.functions.parsing import parse_timestamp
+    from lumbung.operators.incremental import rows_after_watermark
+    from lumbung.plans.warehouse_jobs import late_safe_order
+    from lumbung.sources.schemas import SALES_RAW
+
+    stored = silver.stg_sales(spark.createDataFrame(
+        [("OLD0001AAA", 1, "KARSA", "2025-01-01", "1", "2025-01-05 10:00:00.000")], SALES_RAW), DEFAULT_LOADED_AT)
+    # Same entry time as the stored maximum, and one late row entered earlier.
+    new = spark.createDataFrame([
+        ("NEW0001AAA", 2, "BAYU", "2025-01-05", "2", "2025-01-05 10:00:00.000"),
+        ("NEW0002AAA", 3, "BAYU", "2025-01-04", "3", "2025-01-04 09:00:00.000"),
+    ], SALES_RAW)
+    mark = watermark(stored, "created_at")
+    strict = upsert(stored, silver.stg_sales(rows_after_watermark(new, parse_timestamp("created_at"), mark),
+                                             SECOND_LOADED_AT), ["vin"])
+    assert sorted(r.vin for r in strict.collect()) == ["OLD0001AAA"]
+    late_safe = upsert_ranked(stored, silver.stg_sales(new, SECOND_LOADED_AT), ["vin"], late_safe_order())
+    assert sorted(r.vin for r in late_safe.collect()) == ["NEW0001AAA", "NEW0002AAA", "OLD0001AAA"]
