@@ -112,7 +112,14 @@ def expect_column_values_to_be_unique(df, column, where=None) -> DataFrame:
     return expect_compound_columns_to_be_unique(df, [column], "any_value_is_missing", where)
 
 
-def expect_column_values_to_be_between(df, column, min_value=None, max_value=None, strictly=False, where=None):
+def expect_column_values_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    where=None,
+):
     return _filter(df, where).where(_bounds_violation(_col(column), min_value, max_value, strictly))
 
 
@@ -183,7 +190,14 @@ def expect_column_values_to_have_consistent_casing(
 # Strings
 # ---------------------------------------------------------------------------
 
-def expect_column_value_lengths_to_be_between(df, column, min_value=None, max_value=None, strictly=False, where=None):
+def expect_column_value_lengths_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    where=None,
+):
     """Rows whose length in characters is outside the bounds; NULL passes."""
     return _filter(df, where).where(
         _bounds_violation(F.char_length(_col(column)), min_value, max_value, strictly)
@@ -224,7 +238,14 @@ def expect_column_values_to_match_regex_list(df, column, regex_list, match_on="a
     return _filter(df, where).where(~ok)
 
 
-def expect_column_values_to_not_match_regex_list(df, column, regex_list, match_on="any", where=None, flags=""):
+def expect_column_values_to_not_match_regex_list(
+    df,
+    column,
+    regex_list,
+    match_on="any",
+    where=None,
+    flags="",
+):
     """any: rows that match every pattern; all: rows that match at least one."""
     c = _col(column)
     ok = _list_match(c, [~c.rlike(_flags(r, flags)) for r in regex_list], match_on)
@@ -239,13 +260,25 @@ def expect_column_values_to_not_match_like_pattern(df, column, like_pattern: str
     return _filter(df, where).where(_col(column).like(like_pattern))
 
 
-def expect_column_values_to_match_like_pattern_list(df, column, like_pattern_list, match_on="any", where=None):
+def expect_column_values_to_match_like_pattern_list(
+    df,
+    column,
+    like_pattern_list,
+    match_on="any",
+    where=None,
+):
     c = _col(column)
     ok = _list_match(c, [c.like(p) for p in like_pattern_list], match_on)
     return _filter(df, where).where(~ok)
 
 
-def expect_column_values_to_not_match_like_pattern_list(df, column, like_pattern_list, match_on="any", where=None):
+def expect_column_values_to_not_match_like_pattern_list(
+    df,
+    column,
+    like_pattern_list,
+    match_on="any",
+    where=None,
+):
     c = _col(column)
     ok = _list_match(c, [~c.like(p) for p in like_pattern_list], match_on)
     return _filter(df, where).where(~ok)
@@ -262,46 +295,127 @@ def _aggregate_between(df, metric: Column, name, min_value, max_value, strictly,
     return out.where(_bounds_violation(F.col(name), min_value, max_value, strictly))
 
 
-def expect_column_min_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="min_value"):
+def expect_column_min_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="min_value",
+):
     return _aggregate_between(df, F.min(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
-def expect_column_max_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="max_value"):
+def expect_column_max_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="max_value",
+):
     return _aggregate_between(df, F.max(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
-def expect_column_sum_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="sum_value"):
+def expect_column_sum_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="sum_value",
+):
     return _aggregate_between(df, F.sum(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
-def expect_column_mean_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="mean_value"):
+def expect_column_mean_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="mean_value",
+):
     return _aggregate_between(df, F.avg(_col(column)).cast("double"), name, min_value, max_value, strictly, by, where)
 
 
-def expect_column_stdev_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="stdev_value"):
+def expect_column_stdev_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="stdev_value",
+):
     """Sample standard deviation; NULL (fewer than two values) passes."""
     return _aggregate_between(df, F.stddev_samp(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
-def expect_column_median_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="median_value"):
+def expect_column_median_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="median_value",
+):
     """Exact median, interpolating between the two middle values."""
     return _aggregate_between(
         df, F.percentile(_col(column).cast("double"), 0.5), name, min_value, max_value, strictly, by, where
     )
 
 
-def expect_column_quantile_values_to_be_between(df, column, quantile: float, min_value=None, max_value=None, strictly=False, by=None, where=None, name="quantile_value"):
+def expect_column_quantile_values_to_be_between(
+    df,
+    column,
+    quantile: float,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="quantile_value",
+):
     """Exact continuous quantile (linear interpolation between neighbours)."""
     return _aggregate_between(
         df, F.percentile(_col(column).cast("double"), quantile), name, min_value, max_value, strictly, by, where
     )
 
 
-def expect_column_unique_value_count_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None, name="unique_values"):
+def expect_column_unique_value_count_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="unique_values",
+):
     return _aggregate_between(df, F.count_distinct(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
-def expect_column_proportion_of_unique_values_to_be_between(df, column, min_value=None, max_value=None, strictly=False, by=None, where=None):
+def expect_column_proportion_of_unique_values_to_be_between(
+    df,
+    column,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+):
     """Distinct non-NULL values divided by non-NULL rows; NULL when there are none."""
     df = _filter(df, where)
     grouped = df.groupBy(*by) if by else df.groupBy()
@@ -325,11 +439,25 @@ def expect_column_distinct_count_to_equal(df, column, value, by=None, where=None
     return _distinct_count_compare(df, column, value, lambda a, b: a != b, by, where, name)
 
 
-def expect_column_distinct_count_to_be_greater_than(df, column, value, by=None, where=None, name="distinct_values"):
+def expect_column_distinct_count_to_be_greater_than(
+    df,
+    column,
+    value,
+    by=None,
+    where=None,
+    name="distinct_values",
+):
     return _distinct_count_compare(df, column, value, lambda a, b: a <= b, by, where, name)
 
 
-def expect_column_distinct_count_to_be_less_than(df, column, value, by=None, where=None, name="distinct_values"):
+def expect_column_distinct_count_to_be_less_than(
+    df,
+    column,
+    value,
+    by=None,
+    where=None,
+    name="distinct_values",
+):
     return _distinct_count_compare(df, column, value, lambda a, b: a >= b, by, where, name)
 
 
@@ -339,7 +467,15 @@ def expect_table_row_count_to_equal(df, value, by=None, where=None, name="n_rows
     return grouped.agg(F.count(F.lit(1)).alias(name)).where(F.col(name) != value)
 
 
-def expect_table_row_count_to_be_between(df, min_value=None, max_value=None, strictly=False, by=None, where=None, name="n_rows"):
+def expect_table_row_count_to_be_between(
+    df,
+    min_value=None,
+    max_value=None,
+    strictly=False,
+    by=None,
+    where=None,
+    name="n_rows",
+):
     return _aggregate_between(df, F.count(F.lit(1)), name, min_value, max_value, strictly, by, where)
 
 
@@ -354,14 +490,28 @@ def expect_column_distinct_values_to_be_in_set(spark, df, column, value_set, whe
     return distinct.where(F.col("value").isNull() | ~F.col("value").isin(*value_set))
 
 
-def expect_column_distinct_values_to_contain_set(spark, df, column, value_set, dtype="string", where=None) -> DataFrame:
+def expect_column_distinct_values_to_contain_set(
+    spark,
+    df,
+    column,
+    value_set,
+    dtype="string",
+    where=None,
+) -> DataFrame:
     """Set members that equal no value in the data."""
     present = _filter(df, where).select(_col(column).alias("value")).where(F.col("value").isin(*value_set)).distinct()
     wanted = _value_set(spark, value_set, "value", dtype)
     return wanted.join(present, "value", "left_anti")
 
 
-def expect_column_distinct_values_to_equal_set(spark, df, column, value_set, dtype="string", where=None) -> DataFrame:
+def expect_column_distinct_values_to_equal_set(
+    spark,
+    df,
+    column,
+    value_set,
+    dtype="string",
+    where=None,
+) -> DataFrame:
     """The symmetric difference as `value, side` (`unexpected` or `missing`); a NULL in the data is unexpected."""
     distinct = _filter(df, where).select(_col(column).alias("value")).distinct()
     unexpected = distinct.where(F.col("value").isNull() | ~F.col("value").isin(*value_set)).withColumn(
@@ -374,7 +524,13 @@ def expect_column_distinct_values_to_equal_set(spark, df, column, value_set, dty
     return unexpected.unionByName(missing)
 
 
-def expect_column_most_common_value_to_be_in_set(df, column, value_set, top_n: int = 1, where=None) -> DataFrame:
+def expect_column_most_common_value_to_be_in_set(
+    df,
+    column,
+    value_set,
+    top_n: int = 1,
+    where=None,
+) -> DataFrame:
     """The value at frequency rank exactly `top_n` (ties broken by value), if outside the set.
 
     Counting per value is one aggregate; the ranking is a distributed top-k of
@@ -443,7 +599,12 @@ def expect_multicolumn_sum_to_equal(df, column_list, sum_total, by=None, where=N
     return out.where(F.coalesce(F.col("typed_total") != F.col("all_total"), F.lit(False)))
 
 
-def expect_select_column_values_to_be_unique_within_record(df, column_list, ignore_row_if="all_values_are_missing", where=None):
+def expect_select_column_values_to_be_unique_within_record(
+    df,
+    column_list,
+    ignore_row_if="all_values_are_missing",
+    where=None,
+):
     """Rows with fewer distinct non-NULL values than listed columns; no shuffle."""
     df = _ignore_rows(_filter(df, where), column_list, ignore_row_if)
     values = F.array(*[_col(c).cast("string") for c in column_list])
@@ -509,11 +670,33 @@ def equal_expression(
     return out.where(bad)
 
 
-def expect_table_aggregation_to_equal_other_table(df, expression, compare_model, compare_expression=None, by=None, compare_by=None, where=None, compare_where=None, tolerance=0.0, tolerance_percent=None):
-    return equal_expression(df, expression, compare_model, compare_expression, by, compare_by, where, compare_where, tolerance, tolerance_percent)
+def expect_table_aggregation_to_equal_other_table(
+    df,
+    expression,
+    compare_model,
+    compare_expression=None,
+    by=None,
+    compare_by=None,
+    where=None,
+    compare_where=None,
+    tolerance=0.0,
+    tolerance_percent=None,
+):
+    return equal_expression(
+        df, expression, compare_model, compare_expression, by, compare_by, where, compare_where,
+        tolerance, tolerance_percent,
+    )
 
 
-def expect_table_row_count_to_equal_other_table(df, compare_model, by=None, compare_by=None, factor=1, where=None, compare_where=None):
+def expect_table_row_count_to_equal_other_table(
+    df,
+    compare_model,
+    by=None,
+    compare_by=None,
+    factor=1,
+    where=None,
+    compare_where=None,
+):
     """Left row count differs from right row count times `factor`."""
     out = equal_expression(
         df, F.count(F.lit(1)), compare_model, F.count(F.lit(1)) * F.lit(factor), by, compare_by, where, compare_where
@@ -521,11 +704,26 @@ def expect_table_row_count_to_equal_other_table(df, compare_model, by=None, comp
     return out.withColumnRenamed("left_value", "left_count").withColumnRenamed("right_value", "right_count")
 
 
-def expect_table_row_count_to_equal_other_table_times_factor(df, compare_model, factor, by=None, compare_by=None, where=None, compare_where=None):
+def expect_table_row_count_to_equal_other_table_times_factor(
+    df,
+    compare_model,
+    factor,
+    by=None,
+    compare_by=None,
+    where=None,
+    compare_where=None,
+):
     return expect_table_row_count_to_equal_other_table(df, compare_model, by, compare_by, factor, where, compare_where)
 
 
-def expect_column_distinct_count_to_equal_other_table(df, compare_model, column, compare_column=None, where=None, compare_where=None):
+def expect_column_distinct_count_to_equal_other_table(
+    df,
+    compare_model,
+    column,
+    compare_column=None,
+    where=None,
+    compare_where=None,
+):
     """Distinct non-NULL counts differ: `left_value, right_value`."""
     out = equal_expression(
         df, F.count_distinct(_col(column)), compare_model, F.count_distinct(_col(compare_column or column)),
@@ -538,7 +736,13 @@ def expect_column_distinct_count_to_equal_other_table(df, compare_model, column,
 # Anomalies, gaps and freshness
 # ---------------------------------------------------------------------------
 
-def expect_column_values_to_be_within_n_stdevs(df, column, by=None, sigma_threshold: float = 3.0, name="sum_value"):
+def expect_column_values_to_be_within_n_stdevs(
+    df,
+    column,
+    by=None,
+    sigma_threshold: float = 3.0,
+    name="sum_value",
+):
     """Groups whose sum lies more than `sigma_threshold` sample deviations from the mean of all group sums.
 
     Group sums are one aggregate; their mean and deviation form one row that is
@@ -585,9 +789,8 @@ def expect_column_values_to_be_within_n_moving_stdevs(
     lower = -sigma_threshold if sigma_threshold_lower is None else -sigma_threshold_lower
     by = list(by or [])
     metric = F.sum(_col(column)) if metric is None else metric
-    series = df.groupBy(*by, F.date_trunc(period, _col(date_column_name)).cast("timestamp_ntz").alias("metric_period")).agg(
-        metric.alias("metric")
-    )
+    bucket = F.date_trunc(period, _col(date_column_name)).cast("timestamp_ntz").alias("metric_period")
+    series = df.groupBy(*by, bucket).agg(metric.alias("metric"))
     x = F.col("metric").cast("double")
     f = F.when(x > 0, F.ln(x)).otherwise(F.lit(0.0)) if take_logs else F.coalesce(x, F.lit(0.0))
     w = Window.partitionBy(*by).orderBy("metric_period")
@@ -643,7 +846,11 @@ def expect_row_values_to_have_data_for_every_n_datepart(
         df.where((d >= start_lit) & (d < F.lit(test_end_date).cast("date")))
         .select(F.floor(units / interval).alias("_k"))
         .distinct()
-        .select(F.expr(f"timestampadd({date_part}, CAST(_k * {interval} AS INT), DATE'{test_start_date}')").cast("date").alias("bucket"))
+        .select(
+            F.expr(f"timestampadd({date_part}, CAST(_k * {interval} AS INT), DATE'{test_start_date}')")
+            .cast("date")
+            .alias("bucket")
+        )
     )
     missing = spine.join(present, "bucket", "left_anti")
     return missing if exclusion_condition is None else _filter(missing, exclusion_condition)
@@ -670,7 +877,15 @@ def expect_row_values_to_have_recent_data(df, column, datepart: str, interval: i
     )
 
 
-def expect_grouped_row_values_to_have_recent_data(df, group_by, timestamp_column, datepart: str, interval: int, as_of, where=None):
+def expect_grouped_row_values_to_have_recent_data(
+    df,
+    group_by,
+    timestamp_column,
+    datepart: str,
+    interval: int,
+    as_of,
+    where=None,
+):
     """Groups whose newest non-future value is older than as_of minus the interval.
 
     A group with only future or filtered rows does not appear.
