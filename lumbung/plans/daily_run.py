@@ -1,9 +1,10 @@
 """The scheduled daily run: land the day's address files, then the gated load, incrementally.
 
 Silver sales are upserted late-safe (the newest row per VIN wins whatever order
-rows arrive in), silver tickets load behind their created_at watermark, and the
+rows arrive in), silver tickets load behind their created_at watermark, silver
+addresses are recomputed only for customers the day's files touched, and the
 marts rebuild only the months and customer-years that the new rows touched.
-Customers and addresses are rebuilt from bronze.
+Customers are rebuilt from the day's extract.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from lumbung.operators.incremental import replace_matching, rows_after_watermark
 from lumbung.plans import gold, silver
 from lumbung.plans.address_landing import BRONZE_ADDRESSES, ingest_day
 from lumbung.plans.bronze import address_table_view
+from lumbung.sources.address_files import FILE_PREFIX, read_address_files
 from lumbung.plans.gating import SILVER_TABLES, GateResult, gated_load
 from lumbung.sources.store import TableStore
 
@@ -29,9 +31,34 @@ def late_safe_order() -> list:
     return desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
 
 
-def incremental_silver(store: TableStore, bronze: Mapping[str, DataFrame], loaded_at: _dt.datetime) -> dict[str, DataFrame]:
-    """Writes the next silver versions and returns them, with the previous sales kept for gold."""
+def refresh_addresses(
+    old: DataFrame | None, bronze: DataFrame, touched_customers: DataFrame | None, loaded_at: _dt.datetime
+) -> DataFrame:
+    """Silver addresses with only the touched customers recomputed from bronze (all of them without a list).
+
+    Customers are matched NULL-safely, so the NULL-customer group is refreshed too.
+    """
+    if old is None or touched_customers is None:
+        return silver.stg_customer_addresses(address_table_view(bronze), loaded_at)
+    touched = touched_customers.select(F.col("customer_id").alias("_t")).distinct()
+    match = F.col("customer_id").eqNullSafe(F.col("_t"))
+    fresh = silver.stg_customer_addresses(address_table_view(bronze.join(touched, match, "left_semi")), loaded_at)
+    return old.join(touched, match, "left_anti").unionByName(fresh)
+
+
+def incremental_silver(
+    store: TableStore,
+    bronze: Mapping[str, DataFrame],
+    loaded_at: _dt.datetime,
+    touched_customers: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Writes the next silver versions and returns them, with the previous sales kept for gold.
+
+    `touched_customers` (a `customer_id` column) limits the address refresh to the
+    customers whose bronze addresses may have changed.
+    """
     old_sales = store.read_or_none("silver", SILVER_TABLES["stg_sales"])
+    old_addresses = store.read_or_none("silver", SILVER_TABLES["stg_customer_addresses"])
     old_tickets = store.read_or_none("silver", SILVER_TABLES["stg_after_sales"])
     sales_batch = silver.stg_sales(bronze["sales_raw"], loaded_at)
     sales = upsert_ranked(old_sales, sales_batch, ["vin"], late_safe_order())
@@ -42,8 +69,8 @@ def incremental_silver(store: TableStore, bronze: Mapping[str, DataFrame], loade
         "stg_customers": silver.stg_customers(bronze["customers_raw"], loaded_at),
         "stg_sales": sales,
         "stg_after_sales": tickets,
-        "stg_customer_addresses": silver.stg_customer_addresses(
-            address_table_view(bronze[BRONZE_ADDRESSES]), loaded_at
+        "stg_customer_addresses": refresh_addresses(
+            old_addresses, bronze[BRONZE_ADDRESSES], touched_customers, loaded_at
         ),
     }
     written = {name: store.write(df, "silver", SILVER_TABLES[name]) for name, df in built.items()}
@@ -92,14 +119,22 @@ def daily_run(
 
     `raw` holds the day's extracts of customers_raw, sales_raw and after_sales_raw.
     """
+    previous = store.read_or_none("bronze", BRONZE_ADDRESSES)
+    day_files = f"{drop_folder.rstrip('/')}/*/{FILE_PREFIX}_{day:%Y%m%d}.csv"
     ingest_day(spark, store, drop_folder, day)
     bronze = {**raw, BRONZE_ADDRESSES: store.read("bronze", BRONZE_ADDRESSES)}
+    # Customers whose address may have changed: those named by the day's lines, and
+    # the previous owners of the address ids those lines carry.
+    lines = read_address_files(spark, day_files).select("id", "customer_id")
+    touched = lines.select("customer_id")
+    if previous is not None:
+        touched = touched.unionByName(previous.join(lines.select("id"), "id", "left_semi").select("customer_id"))
     return gated_load(
         spark,
         store,
         bronze,
         loaded_at,
         raise_on_failure=raise_on_failure,
-        build_silver_layer=lambda st, b: incremental_silver(st, b, loaded_at),
+        build_silver_layer=lambda st, b: incremental_silver(st, b, loaded_at, touched),
         build_gold_layer=lambda st, sv: incremental_gold(st, sv, loaded_at),
     )

@@ -52,7 +52,9 @@ def test_two_daily_runs_equal_a_full_build(spark, store):
     _drop(folder, "branch_000/customer_addresses_20250101.csv",
           [f"{i},{i},Jl. {i},Kota Lirang,Jawa Lor,2025-01-01 18:00:00.000\n" for i in range(1, 4)])
     _drop(folder, "branch_001/customer_addresses_20250102.csv",
-          ["1,1,Jl. Baru,Kota Lirang,Jawa Lor,2025-01-02 18:00:00.000\n", "9,4,Jl. 9,Kota Lirang,Jawa Lor,2025-01-02 18:00:00.000\n"])
+          ["1,1,Jl. Baru,Kota Lirang,Jawa Lor,2025-01-02 18:00:00.000\n", "9,4,Jl. 9,Kota Lirang,Jawa Lor,2025-01-02 18:00:00.000\n",
+           # Address record 2 now belongs to customer 5, leaving customer 2 without one.
+           "2,5,Jl. 2,Kota Lirang,Jawa Lor,2025-01-02 18:00:00.000\n"])
 
     def raw(sales, tickets):
         return {
@@ -80,6 +82,7 @@ def test_two_daily_runs_equal_a_full_build(spark, store):
     assert _rows(got_sales) == _rows(want_sales)
     assert not [r for r in got_sales.collect() if r.periode == "2025-02"]
     assert _rows(store.read("gold", "dm_customer_service")) == _rows(want_service)
+    assert _rows(store.read("silver", "customer_addresses")) == _rows(sv["stg_customer_addresses"])
     stamps = {(r.periode, r._loaded_at) for r in got_sales.collect()}
     assert ("2025-03", T2) in stamps and ("2025-01", T2) in stamps
 
