@@ -189,3 +189,34 @@ SELECT coalesce(b.customer_id, v.customer_id) AS customer_id, n.customer_name,
 FROM b FULL OUTER JOIN v ON b.customer_id = v.customer_id
 LEFT JOIN n ON coalesce(b.customer_id, v.customer_id) = n.id
 """
+
+
+def monthly_service_volume(stg_after_sales: DataFrame) -> DataFrame:
+    """Tickets per service month and service type (trimmed, upper-cased), with orphan tickets.
+
+    Rows without a service date are left out; an unknown or missing type is its
+    own group. One aggregate with a map-side partial step.
+    """
+    return (
+        stg_after_sales.where(F.col("service_date").isNotNull())
+        .groupBy(
+            F.date_format("service_date", "yyyy-MM").alias("service_month"),
+            F.upper(F.trim("service_type")).alias("service_type"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.sum("is_orphan_vin").cast("bigint").alias("orphan_tickets"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+
+
+def monthly_service_volume_sql(tickets_sql: str) -> str:
+    """Reference SQL of `monthly_service_volume` over a silver ticket query."""
+    return f"""
+WITH t AS ({tickets_sql})
+SELECT strftime(service_date, '%Y-%m') AS service_month, upper(trim(service_type)) AS service_type,
+  count(*) AS tickets, CAST(sum(is_orphan_vin) AS BIGINT) AS orphan_tickets,
+  count(DISTINCT customer_id) AS customers
+FROM t WHERE service_date IS NOT NULL GROUP BY ALL
+"""

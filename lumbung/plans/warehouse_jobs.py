@@ -574,3 +574,15 @@ def _suite_sqls():
 
 
 GATED_WAREHOUSE_LOAD_SQL = gated_load_sql(*_suite_sqls())
+
+
+def monthly_service_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, orphan tickets and distinct customers per service month and normalised service type."""
+    store = run_store(spark, "service-volume")
+    tickets = silver.stg_after_sales(
+        read_raw(spark, folder, "after_sales_raw"), read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT
+    )
+    return store.write(gold.monthly_service_volume(tickets), "gold", "monthly_service_volume")
+
+
+MONTHLY_SERVICE_SUMMARY_SQL = gold.monthly_service_volume_sql(silver.STG_AFTER_SALES_SQL)

@@ -52,6 +52,7 @@ CASES = {
     "gated_warehouse_load": (warehouse_jobs.gated_warehouse_load, warehouse_jobs.GATED_WAREHOUSE_LOAD_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
+CASES["monthly_service_summary"] = (warehouse_jobs.monthly_service_summary, warehouse_jobs.MONTHLY_SERVICE_SUMMARY_SQL)
 for _job in ("late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
              "incremental_sales_load", "incremental_tickets_load", "insert_new_sales", "upsert_with_new_columns",
              "load_with_schema_contract"):
