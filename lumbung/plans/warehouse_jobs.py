@@ -586,3 +586,13 @@ def monthly_service_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MONTHLY_SERVICE_SUMMARY_SQL = gold.monthly_service_volume_sql(silver.STG_AFTER_SALES_SQL)
+
+BRONZE_QUALITY_REPORT_SQL, SILVER_QUALITY_REPORT_SQL, GOLD_QUALITY_REPORT_SQL = _suite_sqls()
+BUILD_STG_CUSTOMERS_SQL = silver.STG_CUSTOMERS_SQL
+BUILD_STG_SALES_SQL = silver.STG_SALES_SQL
+BUILD_STG_AFTER_SALES_SQL = silver.STG_AFTER_SALES_SQL
+BUILD_STG_CUSTOMER_ADDRESSES_SQL = _ADDR_SQL
+BUILD_DM_SALES_BY_MODEL_SQL = gold.dm_sales_by_model_sql(silver.STG_SALES_SQL)
+BUILD_DM_CUSTOMER_SERVICE_SQL = gold.dm_customer_service_sql(
+    silver.STG_AFTER_SALES_SQL, silver.STG_SALES_SQL, silver.STG_CUSTOMERS_SQL, _ADDR_SQL
+)

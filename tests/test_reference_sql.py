@@ -5,38 +5,10 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from lumbung.plans import calendar_jobs, check_jobs, gold, silver, warehouse_jobs
-from lumbung.plans.bronze import CUSTOMER_ADDRESSES_RAW_SQL
-from lumbung.plans.quality import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS, report_sql
-
-ADDR = silver.stg_customer_addresses_sql(CUSTOMER_ADDRESSES_RAW_SQL)
-SILVER = {
-    "stg_customers": silver.STG_CUSTOMERS_SQL,
-    "stg_sales": silver.STG_SALES_SQL,
-    "stg_after_sales": silver.STG_AFTER_SALES_SQL,
-    "stg_customer_addresses": ADDR,
-}
-GOLD = {
-    "dm_sales_by_model": gold.dm_sales_by_model_sql(silver.STG_SALES_SQL),
-    "dm_customer_service": gold.dm_customer_service_sql(
-        silver.STG_AFTER_SALES_SQL, silver.STG_SALES_SQL, silver.STG_CUSTOMERS_SQL, ADDR
-    ),
-}
+from lumbung.plans import calendar_jobs, check_jobs, warehouse_jobs
 
 CASES = {
-    "build_stg_customers": (warehouse_jobs.build_stg_customers, silver.STG_CUSTOMERS_SQL),
-    "build_stg_sales": (warehouse_jobs.build_stg_sales, silver.STG_SALES_SQL),
-    "build_stg_after_sales": (warehouse_jobs.build_stg_after_sales, silver.STG_AFTER_SALES_SQL),
-    "build_stg_customer_addresses": (warehouse_jobs.build_stg_customer_addresses, ADDR),
-    "build_dm_sales_by_model": (warehouse_jobs.build_dm_sales_by_model, GOLD["dm_sales_by_model"]),
-    "build_dm_customer_service": (warehouse_jobs.build_dm_customer_service, GOLD["dm_customer_service"]),
     "extract_raw_tables": (warehouse_jobs.extract_raw_tables, warehouse_jobs.EXTRACT_RAW_TABLES_SQL),
-    "bronze_quality_report": (
-        warehouse_jobs.bronze_quality_report,
-        report_sql(BRONZE_CHECKS, {"customer_addresses_raw": CUSTOMER_ADDRESSES_RAW_SQL}),
-    ),
-    "silver_quality_report": (warehouse_jobs.silver_quality_report, report_sql(SILVER_CHECKS, SILVER)),
-    "gold_quality_report": (warehouse_jobs.gold_quality_report, report_sql(GOLD_CHECKS, GOLD)),
     "sales_mart_reconciliation": (calendar_jobs.sales_mart_reconciliation, calendar_jobs.SALES_MART_RECONCILIATION_SQL),
     "service_volume_anomalies": (calendar_jobs.service_volume_anomalies, calendar_jobs.SERVICE_VOLUME_ANOMALIES_SQL),
     "sales_calendar_attributes": (calendar_jobs.sales_calendar_attributes, calendar_jobs.SALES_CALENDAR_ATTRIBUTES_SQL),
@@ -53,7 +25,9 @@ CASES = {
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
 CASES["monthly_service_summary"] = (warehouse_jobs.monthly_service_summary, warehouse_jobs.MONTHLY_SERVICE_SUMMARY_SQL)
-for _job in ("late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
+for _job in ("build_stg_customers", "build_stg_sales", "build_stg_after_sales", "build_stg_customer_addresses",
+             "build_dm_sales_by_model", "build_dm_customer_service", "bronze_quality_report",
+             "silver_quality_report", "gold_quality_report", "late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
              "incremental_sales_load", "incremental_tickets_load", "insert_new_sales", "upsert_with_new_columns",
              "load_with_schema_contract"):
     CASES[_job] = (getattr(warehouse_jobs, _job), getattr(warehouse_jobs, _job.upper() + "_SQL"))
