@@ -220,3 +220,42 @@ SELECT strftime(service_date, '%Y-%m') AS service_month, upper(trim(service_type
   count(DISTINCT customer_id) AS customers
 FROM t WHERE service_date IS NOT NULL GROUP BY ALL
 """
+
+
+def service_intervals(stg_after_sales: DataFrame) -> DataFrame:
+    """Days between consecutive services of a car, summarised per model and service type.
+
+    Tickets with a VIN and a service date are ordered per VIN by service date,
+    entry time and ticket; each ticket after the first gives the days since the
+    car's previous service (repeats on the same day give 0). Per model and
+    normalised service type: intervals, their exact median and mean.
+    """
+    from lumbung.operators.sequence import ordered_lag
+
+    dated = stg_after_sales.where(F.col("vin").isNotNull() & F.col("service_date").isNotNull())
+    lagged = ordered_lag(dated, "service_date", ["service_date", "created_at", "service_ticket"], ["vin"], "_prev")
+    gaps = lagged.where(F.col("_prev").isNotNull()).select(
+        "model",
+        F.upper(F.trim("service_type")).alias("service_type"),
+        F.datediff("service_date", "_prev").alias("days"),
+    )
+    return gaps.groupBy("model", "service_type").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.percentile(F.col("days").cast("double"), 0.5).alias("median_days"),
+        F.avg("days").alias("mean_days"),
+    )
+
+
+def service_intervals_sql(tickets_sql: str) -> str:
+    """Reference SQL of `service_intervals` over a silver ticket query."""
+    return f"""
+WITH t AS ({tickets_sql}),
+l AS (SELECT model, upper(trim(service_type)) AS service_type, service_date,
+  lag(service_date) OVER (PARTITION BY vin ORDER BY service_date ASC NULLS FIRST, created_at ASC NULLS FIRST,
+    service_ticket ASC NULLS FIRST) AS prev
+  FROM t WHERE vin IS NOT NULL AND service_date IS NOT NULL)
+SELECT model, service_type, count(*) AS intervals,
+  quantile_cont(date_diff('day', prev, service_date), 0.5) AS median_days,
+  avg(date_diff('day', prev, service_date)) AS mean_days
+FROM l WHERE prev IS NOT NULL GROUP BY ALL
+"""

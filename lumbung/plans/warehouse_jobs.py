@@ -596,3 +596,15 @@ BUILD_DM_SALES_BY_MODEL_SQL = gold.dm_sales_by_model_sql(silver.STG_SALES_SQL)
 BUILD_DM_CUSTOMER_SERVICE_SQL = gold.dm_customer_service_sql(
     silver.STG_AFTER_SALES_SQL, silver.STG_SALES_SQL, silver.STG_CUSTOMERS_SQL, _ADDR_SQL
 )
+
+
+def service_interval_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between consecutive services of a car, per model and normalised service type."""
+    store = run_store(spark, "service-intervals")
+    tickets = silver.stg_after_sales(
+        read_raw(spark, folder, "after_sales_raw"), read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT
+    )
+    return store.write(gold.service_intervals(tickets), "gold", "service_intervals")
+
+
+SERVICE_INTERVAL_BY_MODEL_SQL = gold.service_intervals_sql(silver.STG_AFTER_SALES_SQL)

@@ -24,6 +24,8 @@ CASES = {
     "gated_warehouse_load": (warehouse_jobs.gated_warehouse_load, warehouse_jobs.GATED_WAREHOUSE_LOAD_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
+CASES["service_interval_by_model"] = (
+    warehouse_jobs.service_interval_by_model, warehouse_jobs.SERVICE_INTERVAL_BY_MODEL_SQL)
 CASES["monthly_service_summary"] = (warehouse_jobs.monthly_service_summary, warehouse_jobs.MONTHLY_SERVICE_SUMMARY_SQL)
 for _job in ("build_stg_customers", "build_stg_sales", "build_stg_after_sales", "build_stg_customer_addresses",
              "build_dm_sales_by_model", "build_dm_customer_service", "bronze_quality_report",
