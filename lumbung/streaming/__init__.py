@@ -1,0 +1 @@
+"""Structured Streaming jobs: the address file-drop stream."""
