@@ -877,3 +877,45 @@ SELECT * FROM (
     sum(is_orphan_vin) / count(*) AS orphan_share FROM stg_after_sales)
 WHERE orphan_share > 0.05
 """
+
+
+# Busiest customers looked at, and the largest share of tickets they may bring.
+CONCENTRATION_TOP_CUSTOMERS = 4
+MAX_TOP_CUSTOMER_SHARE = 0.5
+
+
+def ticket_concentration(
+    tickets: DataFrame, top_n: int = CONCENTRATION_TOP_CUSTOMERS, max_share: float = MAX_TOP_CUSTOMER_SHARE
+) -> DataFrame:
+    """One row when the `top_n` busiest customers bring more than `max_share` of all tickets.
+
+    Counts per customer are one aggregate; the busiest are a distributed top-k of
+    `top_n` rows, never a global sort. NULL customers are not a customer here.
+    """
+    per_customer = tickets.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    top = per_customer.orderBy(F.col("n").desc(), F.col("customer_id").asc()).limit(top_n)
+    top_total = top.agg(F.sum("n").alias("top_customer_tickets")).withColumn("_one", F.lit(1))
+    all_total = tickets.agg(F.count(F.lit(1)).alias("all_tickets")).withColumn("_one", F.lit(1))
+    shares = top_total.join(all_total, "_one").select(
+        F.coalesce("top_customer_tickets", F.lit(0)).cast("bigint").alias("top_customer_tickets"),
+        "all_tickets",
+        F.try_divide(F.col("top_customer_tickets").cast("double"), F.col("all_tickets").cast("double")).alias("share"),
+    )
+    return C.expression_is_true(shares, F.col("share") <= max_share)
+
+
+def check_ticket_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when the four busiest customers bring more than half of all silver tickets."""
+    return ticket_concentration(_tickets(spark, folder))
+
+
+CHECK_TICKET_CONCENTRATION_SQL = SILVER_CTES_SQL + """,
+per AS (SELECT customer_id, count(*) AS n FROM stg_after_sales WHERE customer_id IS NOT NULL GROUP BY 1),
+top AS (SELECT n FROM per ORDER BY n DESC, customer_id ASC LIMIT 4),
+s AS (SELECT CAST(coalesce((SELECT sum(n) FROM top), 0) AS BIGINT) AS top_customer_tickets,
+  (SELECT count(*) FROM stg_after_sales) AS all_tickets)
+SELECT top_customer_tickets, all_tickets, top_customer_tickets / all_tickets AS share FROM s
+WHERE top_customer_tickets / all_tickets > 0.5
+"""

@@ -188,3 +188,14 @@ def test_ordered_lag_matches_python_with_a_hot_group(spark):
             for r in ordered_lag(df, "v", ["t", "idx"], [], num_partitions=16, max_group_rows=100).collect()}
     ordered = sorted(rows, key=lambda r: (r[2], r[0]))
     assert flat == {r[0]: (ordered[k - 1][3] if k else None) for k, r in enumerate(ordered)}
+
+
+def test_ticket_concentration(spark):
+    from lumbung.plans.check_jobs import ticket_concentration
+
+    rows = [(1,)] * 6 + [(2,), (3,), (4,), (5,), (None,), (None,)]
+    tickets = spark.createDataFrame(rows, "customer_id bigint")
+    out = ticket_concentration(tickets, top_n=1, max_share=0.4).collect()
+    assert [(r.top_customer_tickets, r.all_tickets) for r in out] == [(6, 12)]
+    assert ticket_concentration(tickets, top_n=1, max_share=0.5).count() == 0
+    assert ticket_concentration(tickets, top_n=4, max_share=0.5).count() == 1
