@@ -43,8 +43,10 @@ SERVICE_PRIORITY_DEFAULT = "HIGH"
 
 
 def price_class(col: str | Column) -> Column:
+    """LOW, MEDIUM or HIGH by sale price."""
     return assign_band(col, PRICE_CLASSES, PRICE_CLASS_DEFAULT)
 
 
 def service_priority(col: str | Column) -> Column:
+    """LOW, MED or HIGH by yearly ticket count."""
     return assign_band(col, SERVICE_PRIORITIES, SERVICE_PRIORITY_DEFAULT)

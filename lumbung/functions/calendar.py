@@ -33,10 +33,12 @@ def week_start(d) -> Column:
 
 
 def week_end(d) -> Column:
+    """The Saturday on or after the date."""
     return F.date_add(week_start(d), 6)
 
 
 def week_of_year(d) -> Column:
+    """Seven-day blocks from 1 January: ceil(day of year / 7)."""
     return F.ceil(F.dayofyear(_c(d)) / 7).cast("int")
 
 
@@ -46,22 +48,27 @@ def iso_week_start(d) -> Column:
 
 
 def iso_week_end(d) -> Column:
+    """The Sunday on or after the date."""
     return F.date_add(iso_week_start(d), 6)
 
 
 def iso_week_of_year(d) -> Column:
+    """ISO 8601 week number."""
     return F.weekofyear(_c(d))
 
 
 def quarter_start(d) -> Column:
+    """First day of the date's quarter."""
     return F.trunc(_c(d), "quarter")
 
 
 def quarter_end(d) -> Column:
+    """Last day of the date's quarter."""
     return F.last_day(F.add_months(quarter_start(d), 2))
 
 
 def year_end(d) -> Column:
+    """31 December of the date's year."""
     return F.make_date(F.year(_c(d)), F.lit(12), F.lit(31))
 
 

@@ -100,10 +100,12 @@ def expression_between(
 # ---------------------------------------------------------------------------
 
 def expect_column_values_to_be_null(df, column, where=None) -> DataFrame:
+    """Rows where the column is not NULL."""
     return _filter(df, where).where(_col(column).isNotNull())
 
 
 def expect_column_values_to_not_be_null(df, column, where=None) -> DataFrame:
+    """Rows where the column is NULL."""
     return _filter(df, where).where(_col(column).isNull())
 
 
@@ -120,6 +122,7 @@ def expect_column_values_to_be_between(
     strictly=False,
     where=None,
 ):
+    """Rows whose value is outside the bounds; NULL passes."""
     return _filter(df, where).where(_bounds_violation(_col(column), min_value, max_value, strictly))
 
 
@@ -205,6 +208,7 @@ def expect_column_value_lengths_to_be_between(
 
 
 def expect_column_value_lengths_to_equal(df, column, value: int, where=None) -> DataFrame:
+    """Rows whose length in characters differs from `value`; NULL passes."""
     return _filter(df, where).where(F.coalesce(F.char_length(_col(column)) != value, F.lit(False)))
 
 
@@ -218,6 +222,7 @@ def expect_column_values_to_match_regex(df, column, regex: str, where=None, flag
 
 
 def expect_column_values_to_not_match_regex(df, column, regex: str, where=None, flags: str = ""):
+    """Rows where the pattern matches somewhere in the value; NULL passes."""
     return _filter(df, where).where(_col(column).rlike(_flags(regex, flags)))
 
 
@@ -253,10 +258,12 @@ def expect_column_values_to_not_match_regex_list(
 
 
 def expect_column_values_to_match_like_pattern(df, column, like_pattern: str, where=None):
+    """Rows whose whole value is not LIKE the pattern; NULL passes."""
     return _filter(df, where).where(~_col(column).like(like_pattern))
 
 
 def expect_column_values_to_not_match_like_pattern(df, column, like_pattern: str, where=None):
+    """Rows whose whole value is LIKE the pattern; NULL passes."""
     return _filter(df, where).where(_col(column).like(like_pattern))
 
 
@@ -267,6 +274,7 @@ def expect_column_values_to_match_like_pattern_list(
     match_on="any",
     where=None,
 ):
+    """any: rows LIKE none of the patterns; all: rows missing at least one."""
     c = _col(column)
     ok = _list_match(c, [c.like(p) for p in like_pattern_list], match_on)
     return _filter(df, where).where(~ok)
@@ -279,6 +287,7 @@ def expect_column_values_to_not_match_like_pattern_list(
     match_on="any",
     where=None,
 ):
+    """any: rows LIKE every pattern; all: rows LIKE at least one."""
     c = _col(column)
     ok = _list_match(c, [~c.like(p) for p in like_pattern_list], match_on)
     return _filter(df, where).where(~ok)
@@ -305,6 +314,7 @@ def expect_column_min_to_be_between(
     where=None,
     name="min_value",
 ):
+    """Groups whose minimum is outside the bounds."""
     return _aggregate_between(df, F.min(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
@@ -318,6 +328,7 @@ def expect_column_max_to_be_between(
     where=None,
     name="max_value",
 ):
+    """Groups whose maximum is outside the bounds."""
     return _aggregate_between(df, F.max(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
@@ -331,6 +342,7 @@ def expect_column_sum_to_be_between(
     where=None,
     name="sum_value",
 ):
+    """Groups whose sum is outside the bounds."""
     return _aggregate_between(df, F.sum(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
@@ -344,6 +356,7 @@ def expect_column_mean_to_be_between(
     where=None,
     name="mean_value",
 ):
+    """Groups whose mean (as a double) is outside the bounds."""
     return _aggregate_between(df, F.avg(_col(column)).cast("double"), name, min_value, max_value, strictly, by, where)
 
 
@@ -404,6 +417,7 @@ def expect_column_unique_value_count_to_be_between(
     where=None,
     name="unique_values",
 ):
+    """Groups whose count of distinct non-NULL values is outside the bounds."""
     return _aggregate_between(df, F.count_distinct(_col(column)), name, min_value, max_value, strictly, by, where)
 
 
@@ -436,6 +450,7 @@ def _distinct_count_compare(df, column, value, op, by, where, name):
 
 
 def expect_column_distinct_count_to_equal(df, column, value, by=None, where=None, name="distinct_values"):
+    """Groups whose distinct count differs from `value`."""
     return _distinct_count_compare(df, column, value, lambda a, b: a != b, by, where, name)
 
 
@@ -447,6 +462,7 @@ def expect_column_distinct_count_to_be_greater_than(
     where=None,
     name="distinct_values",
 ):
+    """Groups whose distinct count is at most `value`."""
     return _distinct_count_compare(df, column, value, lambda a, b: a <= b, by, where, name)
 
 
@@ -458,10 +474,12 @@ def expect_column_distinct_count_to_be_less_than(
     where=None,
     name="distinct_values",
 ):
+    """Groups whose distinct count is at least `value`."""
     return _distinct_count_compare(df, column, value, lambda a, b: a >= b, by, where, name)
 
 
 def expect_table_row_count_to_equal(df, value, by=None, where=None, name="n_rows"):
+    """Groups (or the table) whose row count differs from `value`."""
     df = _filter(df, where)
     grouped = df.groupBy(*by) if by else df.groupBy()
     return grouped.agg(F.count(F.lit(1)).alias(name)).where(F.col(name) != value)
@@ -476,6 +494,7 @@ def expect_table_row_count_to_be_between(
     where=None,
     name="n_rows",
 ):
+    """Groups (or the table) whose row count is outside the bounds."""
     return _aggregate_between(df, F.count(F.lit(1)), name, min_value, max_value, strictly, by, where)
 
 
@@ -548,6 +567,7 @@ def expect_column_most_common_value_to_be_in_set(
 # ---------------------------------------------------------------------------
 
 def expect_column_pair_values_A_to_be_greater_than_B(df, column_A, column_B, or_equal=False, where=None):
+    """Rows where A is not above B (or not at least B with `or_equal`); NULL passes."""
     a, b = _col(column_A), _col(column_B)
     return expression_is_true(df, a >= b if or_equal else a > b, where=where)
 
@@ -682,6 +702,7 @@ def expect_table_aggregation_to_equal_other_table(
     tolerance=0.0,
     tolerance_percent=None,
 ):
+    """`equal_expression` against another table."""
     return equal_expression(
         df, expression, compare_model, compare_expression, by, compare_by, where, compare_where,
         tolerance, tolerance_percent,
@@ -713,6 +734,7 @@ def expect_table_row_count_to_equal_other_table_times_factor(
     where=None,
     compare_where=None,
 ):
+    """Row counts against another table, with the factor required."""
     return expect_table_row_count_to_equal_other_table(df, compare_model, by, compare_by, factor, where, compare_where)
 
 

@@ -34,26 +34,32 @@ class Rule:
 
 
 def column_to_exist(column: str, column_index: int | None = None) -> Rule:
+    """The column exists (at the 1-based `column_index`, when given)."""
     return Rule("column_to_exist", (column,), value=column_index)
 
 
 def columns_contain_set(columns: Sequence[str]) -> Rule:
+    """Every listed column exists."""
     return Rule("contain_set", tuple(columns))
 
 
 def columns_not_contain_set(columns: Sequence[str]) -> Rule:
+    """No listed column exists."""
     return Rule("not_contain_set", tuple(columns))
 
 
 def columns_match_set(columns: Sequence[str]) -> Rule:
+    """The column names equal the listed set."""
     return Rule("match_set", tuple(columns))
 
 
 def columns_match_ordered_list(columns: Sequence[str]) -> Rule:
+    """The column names equal the list, position by position."""
     return Rule("match_ordered_list", tuple(columns))
 
 
 def column_count_equal(value: int) -> Rule:
+    """The table has exactly `value` columns."""
     return Rule("column_count_equal", value=value)
 
 
@@ -63,14 +69,17 @@ def column_count_between(min_value: int | None = None, max_value: int | None = N
 
 
 def column_count_equal_other_table(other: DataFrame) -> Rule:
+    """The table has as many columns as `other`."""
     return Rule("column_count_equal_other_table", other=other)
 
 
 def in_type_list(column: str, types: Sequence[str]) -> Rule:
+    """The column, if present, has one of the listed SQL types."""
     return Rule("in_type_list", (column,), value=tuple(t.upper() for t in types))
 
 
 def of_type(column: str, type_name: str) -> Rule:
+    """The column, if present, has the given SQL type."""
     return Rule("of_type", (column,), value=(type_name.upper(),))
 
 

@@ -88,15 +88,18 @@ def build_gold(silver_tables: Mapping[str, DataFrame], loaded_at: _dt.datetime)
 
 
 def write_silver(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Writes the silver tables concurrently under their stored names and returns them read back."""
     written = store.write_many({("silver", SILVER_TABLES[name]): df for name, df in tables.items()})
     return {name: written[("silver", SILVER_TABLES[name])] for name in tables}
 
 
 def read_silver(store: TableStore) -> dict[str, DataFrame]:
+    """The latest stored silver tables by model name."""
     return {name: store.read("silver", stored) for name, stored in SILVER_TABLES.items()}
 
 
 def write_gold(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Writes the marts concurrently and returns them read back."""
     written = store.write_many({("gold", name): df for name, df in tables.items()})
     return {name: written[("gold", name)] for name in tables}
 

@@ -43,26 +43,32 @@ class Check:
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
+    """One not-NULL check per column."""
     return [Check(table, c, "not_null") for c in columns]
 
 
 def unique(table: str, column: str) -> Check:
+    """Distinct non-NULL values must occur once."""
     return Check(table, column, "unique")
 
 
 def accepted_values(table: str, column: str, values: Sequence) -> Check:
+    """Distinct non-NULL values must be in the list."""
     return Check(table, column, "accepted_values", values=tuple(values))
 
 
 def between(table: str, column: str, min_value=None, max_value=None, severity: str = "error") -> Check:
+    """Non-NULL values must lie within the inclusive bounds."""
     return Check(table, column, "between", min_value=min_value, max_value=max_value, severity=severity)
 
 
 def length_between(table: str, column: str, min_value=None, max_value=None) -> Check:
+    """Non-NULL lengths in characters must lie within the inclusive bounds."""
     return Check(table, column, "length", min_value=min_value, max_value=max_value)
 
 
 def regex(table: str, column: str, pattern: str) -> Check:
+    """Non-NULL values must match the pattern."""
     return Check(table, column, "regex", pattern=pattern)
 
 
@@ -215,14 +221,17 @@ GOLD_CHECKS: list[Check] = [
 
 
 def bronze_quality(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The 14 checks of the landed raw tables."""
     return quality_report(spark, tables, BRONZE_CHECKS)
 
 
 def silver_quality(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The 29 checks of the silver tables."""
     return quality_report(spark, tables, SILVER_CHECKS)
 
 
 def gold_quality(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The 17 checks of the marts."""
     return quality_report(spark, tables, GOLD_CHECKS)
 
 

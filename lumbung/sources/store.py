@@ -36,6 +36,7 @@ class TableStore:
 
     # -- paths -----------------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
+        """Folder of a table, holding one sub-folder per version."""
         return f"{self.root}/{layer}/{name}"
 
     def _fs(self, path: str):
@@ -80,19 +81,23 @@ class TableStore:
 
     # -- reads and writes --------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
+        """True when the table has a complete version."""
         return bool(self._versions(layer, name))
 
     def version(self, layer: str, name: str) -> int | None:
+        """Number of the newest complete version, or None."""
         versions = self._versions(layer, name)
         return versions[-1] if versions else None
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The newest complete version of the table."""
         latest = self.version(layer, name)
         if latest is None:
             raise FileNotFoundError(f"no stored version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(f"{self.table_path(layer, name)}/v={latest:06d}")
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
+        """The newest complete version, or None when there is none."""
         return self.read(layer, name) if self.exists(layer, name) else None
 
     def write_many(
