@@ -121,3 +121,23 @@ def test_equal_time_row_dropped_by_watermark_kept_by_late_safe(spark):
     assert sorted(r.vin for r in strict.collect()) == ["OLD0001AAA"]
     late_safe = upsert_ranked(stored, silver.stg_sales(new, SECOND_LOADED_AT), ["vin"], late_safe_order())
     assert sorted(r.vin for r in late_safe.collect()) == ["NEW0001AAA", "NEW0002AAA", "OLD0001AAA"]
+
+
+def test_ranked_upsert_is_independent_of_batching_and_order(spark):
+    import random
+
+    from lumbung.operators.dedupe import latest_per_key
+
+    rng = random.Random(21)
+    rows = [(rng.randint(1, 40), rng.choice([None, *range(10)]), f"v{i}") for i in range(400)]
+    order = [F.col("ts").desc_nulls_last(), F.col("v").desc_nulls_last()]
+    want = _rows(latest_per_key(spark.createDataFrame(rows, "k int, ts int, v string"), ["k"], order), drop=())
+    for _ in range(3):
+        shuffled = rows[:]
+        rng.shuffle(shuffled)
+        cuts = sorted(rng.sample(range(1, len(shuffled)), 3))
+        batches = [shuffled[a:b] for a, b in zip([0, *cuts], [*cuts, len(shuffled)])]
+        stored = None
+        for batch in batches:
+            stored = upsert_ranked(stored, spark.createDataFrame(batch, "k int, ts int, v string"), ["k"], order)
+        assert _rows(stored, drop=()) == want
