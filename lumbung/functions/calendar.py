@@ -138,3 +138,12 @@ def epoch_seconds_utc(col) -> Column:
 def round_to_day(col) -> Column:
     """The day nearest the time: add 12 hours, then truncate."""
     return F.to_date(_c(col) + F.expr("INTERVAL 12 HOURS"))
+
+
+_EPOCH_UNITS = {"seconds": "SECOND", "milliseconds": "MILLISECOND", "microseconds": "MICROSECOND"}
+
+
+def from_epoch(col, unit: str = "seconds") -> Column:
+    """Zone-less UTC wall time of an epoch number in seconds, milliseconds or microseconds."""
+    step = _EPOCH_UNITS[unit]
+    return F.timestamp_add(step, _c(col).cast("bigint"), ntz("1970-01-01 00:00:00"))

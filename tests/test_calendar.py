@@ -93,3 +93,16 @@ def test_relative_period_and_age(spark):
     assert last_month[0].period_start == dt.date(2026, 6, 1)
     ages = add_record_age(df, "d", "month", dt.date(2026, 7, 1)).orderBy("d").collect()
     assert [r.months_since for r in ages] == [2, 1, 1, 0]
+
+
+def test_localize_event_times_from_epochs_and_wall_times(spark):
+    from lumbung.operators.calendar import localize_event_times
+
+    df = spark.createDataFrame([(1623076520, 1623076520123, dt.datetime(2021, 6, 7, 14, 35, 20))],
+                               "s bigint, ms bigint, t timestamp_ntz")
+    r = localize_event_times(df, "s", target_tz="America/Los_Angeles", epoch_unit="seconds").first()
+    assert (r.s_local, r.s_epoch, r.s_day) == (dt.datetime(2021, 6, 7, 7, 35, 20), 1623076520, dt.date(2021, 6, 7))
+    r = localize_event_times(df, "ms", target_tz="Asia/Jakarta", epoch_unit="milliseconds").first()
+    assert (r.ms_local, r.ms_epoch, r.ms_day) == (dt.datetime(2021, 6, 7, 21, 35, 20, 123000), 1623076520, dt.date(2021, 6, 8))
+    r = localize_event_times(df, "t", source_tz="Asia/Jakarta", target_tz="UTC").first()
+    assert (r.t_local, r.t_epoch) == (dt.datetime(2021, 6, 7, 7, 35, 20), 1623051320)
