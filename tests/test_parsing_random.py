@@ -98,3 +98,33 @@ def test_timestamps_match_reference(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_timestamp(F.col("v"))).collect()]
     assert got == [python_timestamp(v) for v in values]
+
+
+def python_company(name):
+    if name is None:
+        return 0
+    text = name.strip(" ")
+    head, rest = text[:2], text[2:]
+    if head.upper() not in ("PT", "CV", "UD"):
+        return 0
+    return 0 if rest and (rest[0].isalpha() or rest[0].isdigit() or rest[0] == "_") else 1
+
+
+def python_sentence(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    return t[:1].upper() + t[1:].lower()
+
+
+def test_company_flag_and_sentence_case_match_reference(spark):
+    from lumbung.functions import company_flag, sentence_case
+
+    rng = random.Random(17)
+    pieces = ["PT", "pt", "Pt", "CV", "cv.", "UD", "ud ", "Ptolema", "Udin", "CVX", "PT_", "PT1", "PTé", " ", "  ",
+              ".", ",", "-", "é", "Ü", "maju", "JAYA", "Ñ", "ö"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 4))) for _ in range(2000)] + [None, ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(company_flag(F.col("v")), sentence_case(F.col("v"))).collect()
+    assert [r[0] for r in got] == [python_company(v) for v in values]
+    assert [r[1] for r in got] == [python_sentence(v) for v in values]
