@@ -32,3 +32,26 @@ def test_missing_table_reads_as_none(spark, store):
     assert store.read_or_none("bronze", "nothing") is None
     assert not store.exists("bronze", "nothing")
     assert isinstance(store, TableStore)
+
+
+def test_cluster_session_without_shared_folder_is_refused():
+    import pytest
+
+    from lumbung.config import shared_folder
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        sparkContext = Context()
+        conf = Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(Session())
