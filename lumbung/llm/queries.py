@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm import chat, decontamination, packing, quality, secret_scan, simhash, token_cache
+from lumbung.llm import chat, decontamination, language_model, packing, quality, repeats, secret_scan, simhash, token_cache
 from lumbung.llm.storage import scratch_path, stored
 
 FOLDS = 5
@@ -47,6 +47,13 @@ def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of the documents without passages of 50 bytes that an earlier one holds."""
+    return repeats.drop_repeats(_documents(spark, sf_dir), length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def find_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold at least four fifths of the shingles of a benchmark item."""
     return decontamination.find_items(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -77,3 +84,13 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     text that counts for the loss, and the length of the formatted text.
     """
     return chat.read_back(chat.format_chats(conversations, chat.TURNS))
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from nine folds in ten."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    held_out = fold("doc_id", 10) == 0
+    scores = language_model.score_texts(_documents(spark, sf_dir), ~held_out, tokenizer, ids=50257)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
