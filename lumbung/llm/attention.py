@@ -90,8 +90,8 @@ def log_probabilities(model: dict, words: Vocabulary, inputs: np.ndarray, target
         (hidden + model["after2"][pair], "out3", words.third[pair], three),
     ):
         logits = state @ model[out] + bias
-        top = logits.max(axis=1)
-        total += logits[np.arange(len(digit)), digit] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+        # Logits are log shares plus a small sum, so their exponentials stay in range.
+        total += logits[np.arange(len(digit)), digit] - np.log(np.exp(logits).sum(axis=1))
     return total
 
 
@@ -133,7 +133,7 @@ def gradients(model: dict, words: Vocabulary, inputs: np.ndarray, targets: np.nd
 class Trainer:
     """Adam steps on batches of equally long windows."""
 
-    def __init__(self, model: dict, rate: float = 4e-3):
+    def __init__(self, model: dict, rate: float = 1.2e-2):
         self.model = {name: value.copy() for name, value in model.items()}
         self.mean = {name: np.zeros_like(value) for name, value in model.items()}
         self.square = {name: np.zeros_like(value) for name, value in model.items()}

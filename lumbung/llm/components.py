@@ -59,5 +59,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         row = links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
         if state == row or row[0] == 0:
-            return links.select("node", F.col("low").alias("component"))
+            return links.union(links.select("low", "low").distinct()).toDF("node", "component")
         state = row

@@ -22,7 +22,7 @@ from lumbung.llm.storage import stored
 from lumbung.llm.text_arrays import WordBlock, blocks, column_bytes
 
 COMMON_WORDS = 1 << 17
-WINDOW_SPACING = 8
+WINDOW_SPACING = 16
 BATCH = 64
 
 
@@ -68,7 +68,7 @@ def _shaped(vector: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.nda
 
 
 def train_model(docs: DataFrame, tokenizer: str, ids: int, rounds: int = 2) -> tuple[dict[str, np.ndarray], Vocabulary]:
-    """Trains on all rows of `docs` (`text`): frequencies from every token, attention from every eighth window.
+    """Trains on all rows of `docs` (`text`): frequencies from every token, attention from every sixteenth window.
 
     `ids` is the size of the vocabulary; its last id marks where a text ends.
     """
@@ -95,7 +95,7 @@ def train_model(docs: DataFrame, tokenizer: str, ids: int, rounds: int = 2) -> t
 
         def learn(batches, shared=shared, number=number):
             first, known = shared.value
-            trainer, draw = Trainer(first, 4e-3 / (1 + number)), np.random.default_rng([number, TaskContext.get().partitionId()])
+            trainer, draw = Trainer(first, 1.2e-2 / (1 + 2 * number)), np.random.default_rng([number, TaskContext.get().partitionId()])
             for batch in batches:
                 for raw in batch.column("windows").to_pylist():
                     windows = np.frombuffer(raw, np.uint32).reshape(-1, CONTEXT + 1).astype(np.int64)

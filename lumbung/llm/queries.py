@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm import chat, decontamination, language_model, packing, quality, repeats, secret_scan, simhash, token_cache
+from lumbung.llm import chat, decontamination, language_model, neighbours, packing, quality, repeats, secret_scan, simhash, token_cache
 from lumbung.llm.storage import scratch_path, stored
 
 FOLDS = 5
@@ -94,3 +94,8 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def find_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings within each label."""
+    return neighbours.near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), threshold=0.98)

@@ -59,7 +59,7 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}
     wanted = components({n for e in edges for n in e}, edges)
-    assert {n: found.get(n, n) for n in wanted} == wanted
+    assert found == {n: low for n, low in wanted.items() if n != 7 or low != 7}
 
 
 def test_items_are_found_by_exact_containment(spark, odd_docs, odd_texts, no_docs):
