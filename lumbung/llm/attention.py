@@ -14,6 +14,9 @@ import numpy as np
 
 WIDTH, HIDDEN, CONTEXT, OWN = 16, 24, 32, 2048
 
+# Windows scored together: few enough for their arrays to stay in the processor's cache.
+AT_ONCE = 192
+
 
 @dataclass
 class Vocabulary:
@@ -64,8 +67,11 @@ def start(base: int, seed: int = 3) -> dict[str, np.ndarray]:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    """Softmax over the last axis, in place; inputs beyond 60 count as 60."""
+    np.minimum(x, 60, out=x)
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
+    return x
 
 
 _FUTURE = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
@@ -74,7 +80,9 @@ _FUTURE = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
 def _hidden(model: dict, rows: np.ndarray) -> tuple:
     x = model["embed"][rows] + model["place"][: rows.shape[1]]
     q, k, v = x @ model["query"], x @ model["key"], x @ model["value"]
-    weight = _softmax(q @ k.transpose(0, 2, 1) * WIDTH**-0.5 + _FUTURE[: rows.shape[1], : rows.shape[1]])
+    weight = (q * x.dtype.type(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
+    weight += _FUTURE[: rows.shape[1], : rows.shape[1]]
+    weight = _softmax(weight)
     both = np.concatenate([x, weight @ v], axis=2)
     return x, q, k, v, weight, both, np.tanh(both @ model["inner"])
 
@@ -89,9 +97,12 @@ def log_probabilities(model: dict, words: Vocabulary, inputs: np.ndarray, target
         (hidden, "out1", words.first, one), (hidden + model["after1"][one], "out2", words.second[one], two),
         (hidden + model["after2"][pair], "out3", words.third[pair], three),
     ):
-        logits = state @ model[out] + bias
+        logits = state @ model[out]
+        logits += bias
+        total += logits[np.arange(len(digit)), digit]
         # Logits are log shares plus a small sum, so their exponentials stay in range.
-        total += logits[np.arange(len(digit)), digit] - np.log(np.exp(logits).sum(axis=1))
+        np.exp(logits, out=logits)
+        total -= np.log(logits @ np.ones(logits.shape[1], logits.dtype))
     return total
 
 
@@ -162,8 +173,8 @@ def text_scores(model: dict, words: Vocabulary, texts: list[np.ndarray], end: in
     text = np.repeat(np.arange(len(texts)), windows)
     number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
     out = np.zeros(len(texts))
-    for a in range(0, len(text), 512):
-        part, step = text[a : a + 512], number[a : a + 512]
+    for a in range(0, len(text), AT_ONCE):
+        part, step = text[a : a + AT_ONCE], number[a : a + AT_ONCE]
         inside = step[:, None] * fresh + np.arange(CONTEXT)
         at = begins[part][:, None] + inside
         wanted = (inside < sizes[part][:, None]) & ((step[:, None] == 0) | (np.arange(CONTEXT) >= CONTEXT - fresh))
