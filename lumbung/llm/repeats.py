@@ -57,11 +57,10 @@ class AnchoredText:
         if len(data) < length:
             return
         name = SpanHashes(data)
-        at = np.arange(len(data) - FIRST_LENGTH + 1)
-        ranks = name(at, at + FIRST_LENGTH)
+        ranks = name.runs(FIRST_LENGTH)
         place_bits = np.uint64(int(len(data)).bit_length())
         # The smallest rank of each window, the first of equal ones; low bits hold its place.
-        least = (ranks >> place_bits << place_bits) | at.astype(np.uint64)
+        least = (ranks >> place_bits << place_bits) | np.arange(len(ranks), dtype=np.uint64)
         width, span = length - FIRST_LENGTH + 1, 1
         while span * 2 <= width:
             least = np.minimum(least[:-span], least[span:])
@@ -111,8 +110,7 @@ def repeated_windows(data: np.ndarray, count: np.ndarray, owner: np.ndarray, len
     begin = np.cumsum(sizes) - sizes
     of = np.repeat(np.arange(len(count)), count)
     place = _spread(begin, count)
-    at = np.arange(len(data) - FIRST_LENGTH + 1)
-    rank, known = SpanHashes(data)(at, at + FIRST_LENGTH), FIRST_LENGTH
+    rank, known = SpanHashes(data).runs(FIRST_LENGTH), FIRST_LENGTH
     while True:
         order = np.argsort(rank[place], kind="stable")
         ranks = rank[place][order]
@@ -172,17 +170,26 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             for block, text, ids, *_ in opened(batch):
                 # Each rank once for a document, twice at most for a block.
-                pairs = np.unique(np.stack([text.rank, ids[text.document].view(np.uint64)], axis=1), axis=0)[:, 0] if len(text.rank) else text.rank
-                again = np.concatenate([[False, False], pairs[2:] == pairs[:-2]])[: len(pairs)]
+                order = np.lexsort((ids[text.document], text.rank))
+                pairs, owners_ = text.rank[order], ids[text.document][order]
+                new = np.ones(len(pairs), bool)
+                new[1:] = (pairs[1:] != pairs[:-1]) | (owners_[1:] != owners_[:-1])
+                pairs = pairs[new]
+                again = np.zeros(len(pairs), bool)
+                again[2:] = pairs[2:] == pairs[:-2]
                 pairs = pairs[~again]
                 for owner, part in deal(pairs):
                     yield pa.RecordBatch.from_pydict({"owner": [owner], "block": [block], "ranks": [pairs[part].tobytes()]})
 
     def shared_ranks(key, table):
         lists = [np.frombuffer(x, np.uint64) for x in table.column("ranks").to_pylist()]
-        ranks = np.sort(np.concatenate(lists))
-        shared = np.unique(ranks[1:][ranks[1:] == ranks[:-1]])
-        found = [np.unique(x[np.isin(x, shared)]).tobytes() for x in lists]
+        ranks = np.concatenate(lists)
+        order = np.argsort(ranks, kind="stable")
+        equal = np.flatnonzero(np.diff(ranks[order]) == 0)
+        shared = np.zeros(len(ranks), bool)
+        shared[order[equal]] = shared[order[equal + 1]] = True
+        ends = np.cumsum([len(x) for x in lists])
+        found = [ranks[a:b][shared[a:b]].tobytes() for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
         return pa.table({"block": table.column("block"), "found": pa.array(found, pa.binary())})
 
     ranks = texts.mapInArrow(anchor_ranks, "owner long, block long, ranks binary")

@@ -55,6 +55,12 @@ class SpanHashes:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverses[start])
 
+    def runs(self, length: int) -> np.ndarray:
+        """Hashes of all spans of `length` bytes, by start."""
+        out = self._sums[length:] - self._sums[:-length]
+        out *= self._inverses[: len(out)]
+        return mix(out)
+
 
 def column_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of a text column; null reads as the empty text."""
