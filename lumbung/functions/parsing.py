@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # `yyyy-MM-dd HH:mm:ss` with an optional fraction of one to six digits.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Strict ISO date text.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 FALLBACK_DOB = _dt.date(1900, 1, 1)
 
@@ -53,11 +53,11 @@ def standardize_dob(col: str | Column, fallback: _dt.date | None = FALLBACK_DOB)
     c = _c(col)
     s = F.substring
     parsed = (
-        F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _iso(s(c, 1, 4), s(c, 6, 2), s(c, 9, 2)))
-        .when(c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"), _iso(s(c, 1, 4), s(c, 6, 2), s(c, 9, 2)))
-        .when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _iso(s(c, 7, 4), s(c, 4, 2), s(c, 1, 2)))
+        F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), _iso(s(c, 1, 4), s(c, 6, 2), s(c, 9, 2)))
+        .when(c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), _iso(s(c, 1, 4), s(c, 6, 2), s(c, 9, 2)))
+        .when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), _iso(s(c, 7, 4), s(c, 4, 2), s(c, 1, 2)))
         .when(
-            c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
+            c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"),
             F.when(
                 s(c, 4, 2).cast("int") > 12, _iso(s(c, 7, 4), s(c, 1, 2), s(c, 4, 2))
             ).otherwise(_iso(s(c, 7, 4), s(c, 4, 2), s(c, 1, 2))),
@@ -77,4 +77,4 @@ def parse_amount(col: str | Column) -> Column:
     prefixes and junk give NULL.
     """
     digits = F.translate(F.trim(_c(col)), ".,", "")
-    return F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# NULL child keys are spread over this many salted keys that match no parent.
+# NULL child keys are spread over this many salts; parents only have salt 0.
 NULL_KEY_SALTS = 1024
-_SALT_MARK = "\u0000"
 
 
 def flag_orphans(
@@ -23,25 +22,27 @@ def flag_orphans(
 
     The parent side is reduced to its distinct non-NULL keys first, so the left
     join can neither drop nor multiply child rows. A NULL child key is an orphan;
-    such rows get a salted stand-in key (a hash of the row, marked so it matches
-    no parent) so that many NULLs do not all land in one join partition. Spark
+    such rows get a salt of their own (from a hash of the row), a second join column
+    that is 0 for all parents, so that many NULLs do not land in one join partition. Spark
     broadcasts the parent side only when its measured size is below the broadcast
     threshold; otherwise both sides shuffle on the key and adaptive execution
     splits skewed partitions.
     """
     pcol = parent_keys.columns[0]
     parents = (
-        parent_keys.where(F.col(pcol).isNotNull() & ~F.col(pcol).startswith(_SALT_MARK))
+        parent_keys.where(F.col(pcol).isNotNull())
         .distinct()
-        .select(F.col(pcol).alias("_parent_key"), F.lit(1).alias("_found"))
+        .select(F.col(pcol).alias("_parent_key"), F.lit(0).cast("long").alias("_parent_salt"), F.lit(1).alias("_found"))
     )
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SALTS))
-    stand_in = F.concat(F.lit(_SALT_MARK), salt.cast("string"))
-    joined = child.withColumn("_child_key", F.coalesce(child_key, stand_in)).join(
-        parents, F.col("_child_key") == F.col("_parent_key"), "left"
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SALTS)) + 1
+    keyed = child.withColumn("_child_key", F.coalesce(child_key, F.lit(""))).withColumn(
+        "_child_salt", F.when(child_key.isNull(), salt).otherwise(F.lit(0))
+    )
+    joined = keyed.join(
+        parents, (F.col("_child_key") == F.col("_parent_key")) & (F.col("_child_salt") == F.col("_parent_salt")), "left"
     )
     return joined.withColumn(flag, F.when(F.col("_found").isNull(), 1).otherwise(0)).drop(
-        "_child_key", "_parent_key", "_found"
+        "_child_key", "_child_salt", "_parent_key", "_parent_salt", "_found"
     )
 
 

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from lumbung.config import shared_folder
 
 
-# Groups up to this many rows are lagged in one task with a plain window.
-MAX_GROUP_ROWS_PER_TASK = 2_000_000
-
-
 def ordered_lag(
     df: DataFrame,
     value: str | Column,
@@ -21,7 +17,6 @@ def ordered_lag(
     by: Sequence[str] = (),
     out: str = "previous_value",
     num_partitions: int | None = None,
-    max_group_rows: int | None = MAX_GROUP_ROWS_PER_TASK,
 ) -> DataFrame:
     """Adds `out`: the `value` of the previous row in `order` (ascending, NULLs first) within each `by` group.
 
@@ -33,21 +28,11 @@ def ordered_lag(
     from one summary row per piece. Rows with equal sort keys stay in one piece.
     The range-partitioned rows are checkpointed once (one extra write of the
     input), so the pieces are the same in every branch that reads them.
-
-    The size of the largest group is measured first (one aggregate with a
-    map-side partial step). When no group exceeds `max_group_rows`, a plain
-    window partitioned by the group is used instead; pass None to always split.
     """
     spark = df.sparkSession
     by = list(by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     val = F.col(value) if isinstance(value, str) else value
-    if max_group_rows is not None:
-        sizes = df.groupBy(*by).count() if by else df.groupBy().count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        if largest <= max_group_rows:
-            w = Window.partitionBy(*by).orderBy(*[c.asc_nulls_first() for c in order_cols])
-            return df.withColumn(out, F.lag(val).over(w))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumns({f"_o{i}": c for i, c in enumerate(order_cols)}).withColumn("_v", val)
     sort_keys = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order_cols))]

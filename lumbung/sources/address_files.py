@@ -53,9 +53,9 @@ def null_token(col: str | Column) -> Column:
 
 
 def file_date(file_name: str | Column) -> Column:
-    """The day in a drop file's name (`..._YYYYMMDD.csv`)."""
+    """The day in a drop file's name (`..._YYYYMMDD.csv`), or NULL when it names none."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.to_date(F.regexp_extract(c, r"(\d{8})\.csv$", 1), "yyyyMMdd")
+    return F.try_to_timestamp(F.regexp_extract(c, r"(\d{8})\.csv$", 1), F.lit("yyyyMMdd")).cast("date")
 
 
 def daily_file_path(folder: str, branch: str, day) -> str:

@@ -171,7 +171,7 @@ def test_ordered_lag_matches_python_with_a_hot_group(spark):
     rows += [(5000, None, 1, 1), (5001, None, 2, 5)]
     df = spark.createDataFrame(rows, "idx int, grp string, t int, v int")
     got = {r.idx: r.previous_value
-           for r in ordered_lag(df, "v", ["t", "idx"], ["grp"], num_partitions=16, max_group_rows=None).collect()}
+           for r in ordered_lag(df, "v", ["t", "idx"], ["grp"], num_partitions=16).collect()}
     small = {r.idx: r.previous_value for r in ordered_lag(df, "v", ["t", "idx"], ["grp"]).collect()}
     assert small == got
     want = {}
@@ -185,7 +185,7 @@ def test_ordered_lag_matches_python_with_a_hot_group(spark):
             prev = r[3]
     assert got == want
     flat = {r.idx: r.previous_value
-            for r in ordered_lag(df, "v", ["t", "idx"], [], num_partitions=16, max_group_rows=100).collect()}
+            for r in ordered_lag(df, "v", ["t", "idx"], [], num_partitions=16).collect()}
     ordered = sorted(rows, key=lambda r: (r[2], r[0]))
     assert flat == {r[0]: (ordered[k - 1][3] if k else None) for k, r in enumerate(ordered)}
 

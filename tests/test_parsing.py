@@ -66,3 +66,34 @@ def test_company_flag(spark):
 def test_sentence_case(spark):
     got = _one(spark, ["DKI JAKARTA", " kota lirang", "Jakarta Pusat", "", None, "ÉLAN raya"], sentence_case)
     assert got == ["Dki jakarta", "Kota lirang", "Jakarta pusat", "", None, "Élan raya"]
+
+
+def test_text_with_a_trailing_line_break_is_rejected(spark):
+    from pyspark.sql import functions as F
+
+    from lumbung.functions.parsing import FALLBACK_DOB, parse_amount, parse_date, parse_timestamp, standardize_dob
+
+    row = spark.range(1).select(
+        parse_date(F.lit("2026-06-01\n")), parse_timestamp(F.lit("2026-06-01 10:00:00\n")), parse_amount(F.lit("100\n")), standardize_dob(F.lit("1990-01-02\n"))
+    ).first()
+    assert tuple(row) == (None, None, None, FALLBACK_DOB)
+
+
+def test_parent_keys_of_any_first_character_match(spark):
+    from pyspark.sql import functions as F
+
+    from lumbung.operators.joins import flag_orphans
+
+    child = spark.createDataFrame([("\0" + "7",), (None,), ("",), ("x",)], "vin string")
+    parents = spark.createDataFrame([("\0" + "7",), ("",), (None,)], "vin string")
+    flags = {r["vin"]: r["orphan"] for r in flag_orphans(child, F.col("vin"), parents, "orphan").collect()}
+    assert flags == {"\0" + "7": 0, None: 1, "": 0, "x": 1}
+
+
+def test_file_names_without_a_day_have_none(spark):
+    from pyspark.sql import functions as F
+
+    from lumbung.sources.address_files import file_date
+
+    row = spark.range(1).select(file_date(F.lit("b/customer_addresses_latest.csv")), file_date(F.lit("b/customer_addresses_20260601.csv"))).first()
+    assert row[0] is None and str(row[1]) == "2026-06-01"
