@@ -95,6 +95,14 @@ class AnchoredText:
         return chosen[order][new], smallest, number
 
 
+def upper_half(rank: np.ndarray) -> np.ndarray:
+    """Half of each rank: enough to tell apart the ranks of one owner.
+
+    Two that agree by chance only cost a comparison of their texts.
+    """
+    return (rank >> np.uint64(32)).astype(np.uint32)
+
+
 def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """All positions of runs that begin at `start` and hold `count`."""
     return np.repeat(start - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
@@ -179,10 +187,10 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 again[2:] = pairs[2:] == pairs[:-2]
                 pairs = pairs[~again]
                 for owner, part in deal(pairs):
-                    yield pa.RecordBatch.from_pydict({"owner": [owner], "block": [block], "ranks": [pairs[part].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"owner": [owner], "block": [block], "ranks": [upper_half(pairs[part]).tobytes()]})
 
     def shared_ranks(key, table):
-        lists = [np.frombuffer(x, np.uint64) for x in table.column("ranks").to_pylist()]
+        lists = [np.frombuffer(x, np.uint32) for x in table.column("ranks").to_pylist()]
         ranks = np.concatenate(lists)
         order = np.argsort(ranks, kind="stable")
         equal = np.flatnonzero(np.diff(ranks[order]) == 0)
@@ -190,17 +198,21 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         shared[order[equal]] = shared[order[equal + 1]] = True
         ends = np.cumsum([len(x) for x in lists])
         found = [ranks[a:b][shared[a:b]].tobytes() for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
-        return pa.table({"block": table.column("block"), "found": pa.array(found, pa.binary())})
+        return pa.table({"owner": table.column("owner"), "block": table.column("block"), "ranks": pa.array(found, pa.binary())})
 
     ranks = texts.mapInArrow(anchor_ranks, "owner long, block long, ranks binary")
-    shared = ranks.groupBy("owner").applyInArrow(shared_ranks, "block long, found binary")
-    shared = shared.where(F.length("found") > 0).groupBy("block").agg(F.collect_list("found").alias("found"))
-    # Blocks with the ranks that other documents share.
-    texts = stored(texts.join(shared, "block", "left"), "shared-blocks")
+    shared = ranks.groupBy("owner").applyInArrow(shared_ranks, "owner long, block long, ranks binary")
+    shared = shared.where(F.length("ranks") > 0).groupBy("block").agg(F.collect_list(F.struct("owner", "ranks")).alias("found"))
+    # Blocks with the ranks that other documents share. Both uses below read one shuffle of the texts.
+    texts = texts.join(stored(shared, "shared-ranks"), "block", "left")
 
     def chosen_groups(text: AnchoredText, row: dict) -> np.ndarray:
-        found = row["found"] or []
-        return np.flatnonzero(np.isin(text.rank, np.frombuffer(b"".join(found), np.uint64)))
+        def named(owner, half):
+            return (owner << np.uint64(32)) | half
+
+        found = [named(np.uint64(x["owner"]), np.frombuffer(x["ranks"], np.uint32)) for x in row["found"] or []]
+        mine = named(text.rank % np.uint64(owners), upper_half(text.rank))
+        return np.flatnonzero(np.isin(mine, np.concatenate(found))) if found else np.zeros(0, np.int64)
 
     def send(batches):
         for batch in batches:
@@ -210,7 +222,7 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                     group = shown[part]
                     data = text.data[_spread(text.start[group], text.count[group] + length - 1)]
                     yield pa.RecordBatch.from_pydict({
-                        "owner": [owner], "block": [block], "numbers": [_packed(part)], "counts": [_packed(text.count[group])],
+                        "owner": [owner], "block": [block], "counts": [_packed(text.count[group])],
                         "smallest": [_packed(smallest[part])], "data": [_packed(data)],
                     })
 
@@ -223,12 +235,12 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         )
         each = np.split(masks, np.cumsum([len(x) for x in counts])[:-1])
         return pa.table({
-            "block": table.column("block"), "numbers": table.column("numbers"), "masks": pa.array([_packed(x) for x in each], pa.binary())
+            "owner": table.column("owner"), "block": table.column("block"), "masks": pa.array([_packed(x) for x in each], pa.binary())
         })
 
-    sent = texts.mapInArrow(send, "owner long, block long, numbers binary, counts binary, smallest binary, data binary")
-    masks = sent.groupBy("owner").applyInArrow(compare, "block long, numbers binary, masks binary")
-    masks = masks.groupBy("block").agg(F.collect_list(F.struct("numbers", "masks")).alias("answers"))
+    sent = texts.mapInArrow(send, "owner long, block long, counts binary, smallest binary, data binary")
+    masks = sent.groupBy("owner").applyInArrow(compare, "owner long, block long, masks binary")
+    masks = masks.groupBy("block").agg(F.collect_list(F.struct("owner", "masks")).alias("answers"))
 
     def remove(batches):
         for batch in batches:
@@ -236,8 +248,9 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 chosen = chosen_groups(text, row)
                 shown, smallest, number = text.surroundings(chosen, ids)
                 mask = np.zeros(len(shown), np.uint64)
-                for answer in row["answers"] or []:
-                    mask[_unpacked(answer["numbers"], "i8")] = _unpacked(answer["masks"], "u8")
+                answers = {answer["owner"]: answer["masks"] for answer in row["answers"] or []}
+                for owner, part in deal(text.rank[shown]):
+                    mask[part] = _unpacked(answers[owner], "u8")
                 count = text.count[chosen]
                 start, of = _spread(text.start[chosen], count), np.repeat(np.arange(len(chosen)), count)
                 shift = (start - text.start[chosen][of]).astype(np.uint64)
