@@ -29,6 +29,8 @@ from lumbung.llm.storage import stored
 from lumbung.llm.text_arrays import SpanHashes, blocks, column_bytes, mix
 
 FIRST_LENGTH = 16
+# A task compares the texts of its ranks in this many slices, to bound its memory.
+SLICES = 32
 LAST = np.iinfo(np.int64).max
 REMOVALS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -157,7 +159,7 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compress, "ids array<long>, sizes array<long>, data binary")
     texts = stored(texts.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    owners = max(8, texts.count() // 8)
+    owners = max(8, texts.count() // 16)
 
     def opened(batch: pa.RecordBatch) -> Iterator[tuple[int, AnchoredText, np.ndarray, list, np.ndarray, dict]]:
         for row in batch.to_pylist():
@@ -166,10 +168,13 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             ids = np.array([LAST if i is None else i for i in row["ids"]], np.int64)
             yield row["block"], AnchoredText(data, sizes, length), ids, row["ids"], sizes, row
 
+    def slice_of(rank: np.ndarray) -> np.ndarray:
+        return (rank // np.uint64(owners) % np.uint64(SLICES)).astype(np.int64)
+
     def deal(rank: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Numbers of the ranks that each owner gets, in a fixed order."""
+        """Numbers of the ranks that each owner gets, slice by slice."""
         owner = (rank % np.uint64(owners)).astype(np.int64)
-        order = np.argsort(owner, kind="stable")
+        order = np.argsort(owner * SLICES + slice_of(rank), kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
             if len(part):
                 yield int(owner[part[0]]), part
@@ -222,23 +227,37 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                     group = shown[part]
                     data = text.data[_spread(text.start[group], text.count[group] + length - 1)]
                     yield pa.RecordBatch.from_pydict({
-                        "owner": [owner], "block": [block], "counts": [_packed(text.count[group])],
+                        "owner": [owner], "block": [block], "slices": [np.bincount(slice_of(text.rank[group]), minlength=SLICES).tolist()],
+                        "counts": [_packed(text.count[group])],
                         "smallest": [_packed(smallest[part])], "data": [_packed(data)],
                     })
 
     def compare(key, table):
         rows = table.to_pylist()
         counts = [_unpacked(row["counts"], "i8") for row in rows]
-        masks = repeated_windows(
-            np.concatenate([_unpacked(row["data"], "u1") for row in rows]), np.concatenate(counts),
-            np.concatenate([_unpacked(row["smallest"], "i8") for row in rows]), length,
-        )
-        each = np.split(masks, np.cumsum([len(x) for x in counts])[:-1])
+        smallest = [_unpacked(row["smallest"], "i8") for row in rows]
+        data = [_unpacked(row["data"], "u1") for row in rows]
+        # Where each slice of a row ends, in surroundings and in bytes.
+        ends = [np.cumsum([0, *row["slices"]]) for row in rows]
+        bytes_ = [np.concatenate([[0], np.cumsum(count + length - 1)])[end] for count, end in zip(counts, ends)]
+        each = [np.zeros(len(count), np.uint64) for count in counts]
+        for i in range(SLICES):
+            spans = [slice(end[i], end[i + 1]) for end in ends]
+            masks = repeated_windows(
+                np.concatenate([x[end[i] : end[i + 1]] for x, end in zip(data, bytes_)]),
+                np.concatenate([x[span] for x, span in zip(counts, spans)]),
+                np.concatenate([x[span] for x, span in zip(smallest, spans)]), length,
+            )
+            begin = 0
+            for mask, span in zip(each, spans):
+                size = span.stop - span.start
+                mask[span] = masks[begin : begin + size]
+                begin += size
         return pa.table({
             "owner": table.column("owner"), "block": table.column("block"), "masks": pa.array([_packed(x) for x in each], pa.binary())
         })
 
-    sent = texts.mapInArrow(send, "owner long, block long, counts binary, smallest binary, data binary")
+    sent = texts.mapInArrow(send, "owner long, block long, slices array<long>, counts binary, smallest binary, data binary")
     masks = sent.groupBy("owner").applyInArrow(compare, "owner long, block long, masks binary")
     masks = masks.groupBy("block").agg(F.collect_list(F.struct("owner", "masks")).alias("answers"))
 
