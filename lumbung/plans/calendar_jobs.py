@@ -8,6 +8,7 @@ equi-joins on the date.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ DEALER_TIME_ZONE = "Asia/Jakarta"
 FISCAL_YEAR_END_MONTH = 1
 FISCAL_WEEK_START_DAY = 1
 FISCAL_SHIFT_YEAR = 1
+# A fiscal year is known once the closing months on both sides of it are: 430 days reach them.
+FISCAL_MARGIN = _dt.timedelta(days=430)
+# Days outside this range stand for a missing date and don't stretch the calendars.
+PLAUSIBLE_DAYS = (_dt.date(1900, 1, 1), _dt.date(2999, 12, 31))
 
 SERVICE_ANOMALY_AS_OF = _dt.date(2026, 8, 1)
 LAST_MONTH_AS_OF = _dt.date(2026, 7, 15)
@@ -50,11 +55,12 @@ def business_span(spark: SparkSession, folder: str) -> tuple[_dt.date, _dt.date]
     """First and last day (exclusive end) of the typed invoice and service dates in the raw tables.
 
     A narrow scan of two columns and one aggregate; no deduplication is needed
-    to find the span.
+    to find the span. Placeholders such as 9999-12-31 don't count.
     """
     sales = read_raw(spark, folder, "sales_raw").select(parse_date("invoice_date").alias("d"))
     tickets = read_raw(spark, folder, "after_sales_raw").select(parse_date("service_date").alias("d"))
-    lo, hi = sales.unionByName(tickets).agg(F.min("d"), F.max("d")).first()
+    days = sales.unionByName(tickets).where(F.col("d").between(*PLAUSIBLE_DAYS))
+    lo, hi = days.agg(F.min("d"), F.max("d")).first()
     return lo, hi + _dt.timedelta(days=1)
 
 
@@ -64,36 +70,38 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return calendars.date_dimension(spark, start, end)
 
 
-def fiscal_year_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """52/53-week fiscal years over the business span."""
+def _fiscal_calendar(spark: SparkSession, folder: str, build: Callable[..., DataFrame]) -> DataFrame:
+    """A fiscal calendar built with a margin around the business span, then cut to the span."""
     start, end = business_span(spark, folder)
-    return calendars.fiscal_year_dates(
-        calendars.date_spine(spark, start, end),
-        FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR, range_start=start,
+    first = start - FISCAL_MARGIN
+    days = build(
+        calendars.date_spine(spark, first, end + FISCAL_MARGIN),
+        FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR, range_start=first,
     )
+    return days.where((F.col("date_day") >= F.lit(start)) & (F.col("date_day") < F.lit(end)))
+
+
+def fiscal_year_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """52/53-week fiscal years over the business span."""
+    return _fiscal_calendar(spark, folder, calendars.fiscal_year_dates)
 
 
 def fiscal_periods(spark: SparkSession, folder: str) -> DataFrame:
     """4-5-4 fiscal periods and 13-week quarters over the business span."""
-    start, end = business_span(spark, folder)
-    return calendars.fiscal_periods(
-        calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR,
-        range_start=start,
-    )
+    return _fiscal_calendar(spark, folder, calendars.fiscal_periods)
 
 
 def sales_by_fiscal_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and revenue per fiscal year, 4-5-4 period, price class and model."""
+    """Units and revenue per fiscal year, 4-5-4 period, price class and model.
+
+    Counts every priced and dated sale; one dated with a placeholder has no fiscal year.
+    """
     sales = _sales(spark, folder).where(F.col("price").isNotNull() & F.col("invoice_date").isNotNull())
-    start, end = business_span(spark, folder)
-    periods = calendars.fiscal_periods(
-        calendars.date_spine(spark, start, end), FISCAL_YEAR_END_MONTH, FISCAL_WEEK_START_DAY, FISCAL_SHIFT_YEAR,
-        range_start=start,
-    ).select(
+    periods = fiscal_periods(spark, folder).select(
         F.col("date_day").alias("invoice_date"), "fiscal_year_number", "fiscal_period_number", "fiscal_quarter_number"
     )
     return (
-        sales.join(periods, "invoice_date")
+        sales.join(periods, "invoice_date", "left")
         .groupBy(
             "fiscal_year_number", "fiscal_quarter_number", "fiscal_period_number",
             price_class("price").alias("class"), "model",
@@ -260,7 +268,8 @@ def _iso_week_start_sql(d: str) -> str:
 DATE_DIMENSION_SQL = SILVER_CTES_SQL + f""",
 span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
   SELECT {date_sql('invoice_date')} AS d FROM sales_raw
-  UNION ALL SELECT {date_sql('service_date')} FROM after_sales_raw)),
+  UNION ALL SELECT {date_sql('service_date')} FROM after_sales_raw)
+  WHERE d BETWEEN DATE '1900-01-01' AND DATE '2999-12-31'),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span),
 b AS (SELECT date_day, CAST(date_day - INTERVAL 1 YEAR AS DATE) AS py, CAST(date_day - 364 AS DATE) AS pyoy FROM days)
 SELECT date_day, CAST(date_day - 1 AS DATE) AS prior_date_day, CAST(date_day + 1 AS DATE) AS next_date_day,
@@ -292,10 +301,11 @@ FROM b
 FISCAL_YEAR_DATES_SQL = SILVER_CTES_SQL + f""",
 span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
   SELECT {date_sql('invoice_date')} AS d FROM sales_raw
-  UNION ALL SELECT {date_sql('service_date')} FROM after_sales_raw)),
+  UNION ALL SELECT {date_sql('service_date')} FROM after_sales_raw)
+  WHERE d BETWEEN DATE '1900-01-01' AND DATE '2999-12-31'),
 dd AS (SELECT date_day, year(date_day) AS y, month(date_day) AS m, dayofweek(date_day) + 1 AS dow,
   last_day(date_day) AS me
-  FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span)),
+  FROM (SELECT CAST(unnest(generate_series(lo - 430, hi + 430, INTERVAL 1 DAY)) AS DATE) AS date_day FROM span)),
 year_month_end AS (SELECT DISTINCT y - 1 AS fy, me FROM dd WHERE m = 1),
 weeks AS (SELECT y, m, date_day AS ws, CAST(date_day + 6 AS DATE) AS we FROM dd WHERE dow = 1),
 year_week_ends AS (SELECT DISTINCT y - 1 AS fy, we FROM weeks WHERE m = 1),
@@ -320,17 +330,19 @@ numbered AS (SELECT *, quarter_number * 3 + period_of_quarter AS fiscal_period_n
 SELECT date_day, fiscal_year_number, week_start_date, week_end_date, fiscal_week_of_year,
   dense_rank() OVER (PARTITION BY fiscal_period_number ORDER BY fiscal_week_of_year) AS fiscal_week_of_period,
   fiscal_period_number, quarter_number + 1 AS fiscal_quarter_number, period_of_quarter AS fiscal_period_of_quarter
-FROM numbered
+FROM numbered QUALIFY date_day BETWEEN (SELECT lo FROM span) AND (SELECT hi FROM span)
 """
 
-FISCAL_YEAR_DATES_SQL = FISCAL_YEAR_DATES_SQL + "SELECT * FROM fiscal"
+FISCAL_YEAR_DATES_SQL = FISCAL_YEAR_DATES_SQL + """
+SELECT * FROM fiscal WHERE date_day BETWEEN (SELECT lo FROM span) AND (SELECT hi FROM span)
+"""
 
 SALES_BY_FISCAL_PERIOD_SQL = f"""
 WITH fp AS ({FISCAL_PERIODS_SQL}), s AS ({STG_SALES_SQL})
 SELECT fp.fiscal_year_number, fp.fiscal_quarter_number, fp.fiscal_period_number,
   CASE WHEN s.price < 250000000 THEN 'LOW' WHEN s.price <= 400000000 THEN 'MEDIUM' ELSE 'HIGH' END AS class,
   s.model, count(*) AS unit_terjual, CAST(sum(s.price) AS BIGINT) AS total
-FROM s JOIN fp ON s.invoice_date = fp.date_day
+FROM s LEFT JOIN fp ON s.invoice_date = fp.date_day
 WHERE s.price IS NOT NULL AND s.invoice_date IS NOT NULL
 GROUP BY ALL
 """

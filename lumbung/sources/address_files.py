@@ -10,7 +10,6 @@ Files are read in one scan whatever their number; each keeps its own line number
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lumbung.sources.schemas import ADDRESS_FILE
-from lumbung.sources.tables import conform
 
 # Text that the address files use for a missing value.
 NULL_TOKENS = ("", "NULL", "null")
@@ -28,7 +26,8 @@ FILE_PREFIX = "customer_addresses"
 FILE_GLOB = f"*/{FILE_PREFIX}_*.csv"
 
 CSV_OPTIONS = {
-    "header": "true",
+    # Headers are read as rows: each file's own header names its columns.
+    "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -39,11 +38,10 @@ CSV_OPTIONS = {
 }
 
 
-def snake_case(name: str) -> str:
+def snake_case(name: Column) -> Column:
     """`Customer ID` and `customerId` become `customer_id`."""
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
-    s = re.sub(r"[^0-9A-Za-z]+", "_", s)
-    return s.strip("_").lower()
+    words = F.regexp_replace(F.trim(name), "([a-z0-9])([A-Z])", "$1_$2")
+    return F.lower(F.regexp_replace(F.regexp_replace(words, "[^0-9A-Za-z]+", "_"), "^_|_$", ""))
 
 
 def null_token(col: str | Column) -> Column:
@@ -80,36 +78,38 @@ def read_address_files(
     `line_no` counts data lines from 1 within each file. Header names are taken in
     snake case; text fields map the null tokens to NULL and keep all other text,
     spaces and quotes included; ids that are empty or not whole numbers are NULL.
-    `created_at` stays text. A named path that does not exist fails the read.
+    `created_at` stays text. A named path that does not exist fails the read, and so
+    does a file that lacks a declared column. Columns may stand in any order.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.options(**CSV_OPTIONS).csv(paths)
-    raw = raw.toDF(*[snake_case(c) for c in raw.columns])
     return typed_lines(raw.withColumn("_path", F.col("_metadata.file_path")), name_depth, schema)
 
 
 def typed_lines(raw: DataFrame, name_depth: int = 2, schema: StructType = ADDRESS_FILE) -> DataFrame:
-    """Types CSV rows read as text, with their file path in `_path`, into numbered lines.
+    """Types CSV rows read as text, headers included, with their file path in `_path`, into numbered lines.
 
     Rows of one file must arrive in file order (as a whole-file read gives them).
     """
-    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    conform(raw.drop("_path"), as_text, source="csv file")
-    text = {f.name for f in schema.fields if f.dataType.simpleString() == "string"}
-    typed = raw.select(
-        *[
-            (null_token(f.name) if f.name in text else null_token(f.name).try_cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ],
+    cells = F.array(*[F.col(c) for c in raw.columns if c != "_path"])
+    by_file = Window.partitionBy("_path").orderBy("_pos")
+    rows = raw.select(cells.alias("_cells"), "_path", F.monotonically_increasing_id().alias("_pos"))
+    lines = rows.select(
         "_path",
-        F.monotonically_increasing_id().alias("_pos"),
-    )
+        "_cells",
+        F.transform(F.first("_cells").over(by_file), snake_case).alias("_header"),
+        (F.row_number().over(by_file) - 1).cast("int").alias("line_no"),
+    ).where(F.col("line_no") > 0)
+
+    def field(f: StructField) -> Column:
+        place = F.array_position("_header", F.lit(f.name))
+        missing = F.raise_error(F.concat(F.lit(f"no column {f.name} in the header of "), F.col("_path"))).cast("string")
+        text = null_token(F.when(place == 0, missing).otherwise(F.get("_cells", (place - 1).cast("int"))))
+        return (text if f.dataType == StringType() else text.try_cast(f.dataType)).alias(f.name)
+
     segments = "/".join([r"[^/]+"] * name_depth)
-    by_file = Window.partitionBy("_path").orderBy("_pos")
-    return typed.select(
-        F.regexp_extract("_path", rf"({segments})$", 1).alias("file_name"),
-        F.row_number().over(by_file).cast("int").alias("line_no"),
-        *[f.name for f in schema.fields],
+    return lines.select(
+        F.regexp_extract("_path", rf"({segments})$", 1).alias("file_name"), "line_no", *[field(f) for f in schema.fields]
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from lumbung.functions.calendar import add_calendar_attributes, epoch_seconds_utc, localize, round_to_day
 from lumbung.operators.calendar import date_dimension, date_spine, fiscal_periods, fiscal_year_dates
+from lumbung.plans import calendar_jobs
+from lumbung.sources.schemas import AFTER_SALES_RAW, SALES_RAW
 
 
 def test_golden_days(spark):
@@ -106,3 +108,18 @@ def test_localize_event_times_from_epochs_and_wall_times(spark):
     assert (r.ms_local, r.ms_epoch, r.ms_day) == (dt.datetime(2021, 6, 7, 21, 35, 20, 123000), 1623076520, dt.date(2021, 6, 8))
     r = localize_event_times(df, "t", source_tz="Asia/Jakarta", target_tz="UTC").first()
     assert (r.t_local, r.t_epoch) == (dt.datetime(2021, 6, 7, 7, 35, 20), 1623051320)
+
+
+def test_fiscal_jobs_keep_every_day_and_sale(spark, tmp_path):
+    """The sales are made up for the test; one carries a placeholder date."""
+    days = ["2026-01-15", "2026-02-10", "2026-07-20", "9999-12-31"]
+    sales = [(f"AAA000{i}AAA", 1, "KARSA", day, "300.000.000", "2026-01-01 10:00:00.000") for i, day in enumerate(days)]
+    spark.createDataFrame(sales, SALES_RAW).write.parquet(f"{tmp_path}/sales_raw.parquet")
+    spark.createDataFrame([], AFTER_SALES_RAW).write.parquet(f"{tmp_path}/after_sales_raw.parquet")
+    calendar = {r.date_day: r.fiscal_year_number for r in calendar_jobs.fiscal_year_dates(spark, str(tmp_path)).collect()}
+    assert len(calendar) == 187
+    assert (calendar[dt.date(2026, 1, 15)], calendar[dt.date(2026, 7, 20)]) == (2025, 2026)
+    assert calendar_jobs.date_dimension(spark, str(tmp_path)).count() == 187
+    rows = calendar_jobs.sales_by_fiscal_period(spark, str(tmp_path)).collect()
+    assert sum(r.unit_terjual for r in rows) == 4
+    assert sum(r.unit_terjual for r in rows if r.fiscal_year_number is None) == 1

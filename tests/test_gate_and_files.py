@@ -11,7 +11,7 @@ from lumbung.config import DEFAULT_LOADED_AT
 from lumbung.plans.address_landing import BRONZE_ADDRESSES, ingest_address_files, ingest_drop_folder
 from lumbung.plans.bronze import address_table_view, customer_addresses_raw
 from lumbung.plans.gating import GateFailed, gated_load
-from lumbung.sources.address_files import read_daily_address_file
+from lumbung.sources.address_files import read_address_files, read_daily_address_file
 from lumbung.sources.schemas import ADDRESS_DROPS, AFTER_SALES_RAW, CUSTOMERS_RAW, SALES_RAW
 from lumbung.streaming.address_stream import start_address_stream
 
@@ -224,3 +224,20 @@ def test_report_totals(spark, store):
     rows = {r.layer: r for r in report_totals(result.report, ["layer"]).collect()}
     assert (rows["bronze"].checks, rows["silver"].checks, rows["gold"].checks) == (14, 29, 17)
     assert sum(r.failed for r in rows.values()) == 0
+
+
+def test_each_file_names_its_own_columns(spark, tmp_path):
+    """The address lines are made up for the test."""
+    def drop(branch, header, ids):
+        (tmp_path / branch).mkdir()
+        (tmp_path / branch / "customer_addresses_20250101.csv").write_text(
+            f"{header},address,city,province,created_at\n{ids},Jl. 1,Kota Lirang,Jawa Lor,2025-01-01 18:00:00.000\n"
+        )
+
+    drop("a", "id,customer_id", "1,2")
+    drop("b", "Customer ID,Id", "4,3")
+    rows = read_address_files(spark, f"{tmp_path}/*/*.csv").orderBy("id").collect()
+    assert [(r.id, r.customer_id, r.line_no, r.city) for r in rows] == [(1, 2, 1, "Kota Lirang"), (3, 4, 1, "Kota Lirang")]
+    drop("c", "id,owner", "5,6")
+    with pytest.raises(Exception, match="no column customer_id"):
+        read_address_files(spark, f"{tmp_path}/*/*.csv").collect()
