@@ -4,7 +4,11 @@ Silver sales are upserted late-safe (the newest row per VIN wins whatever order
 rows arrive in), silver tickets load behind their created_at watermark, silver
 addresses are recomputed only for customers the day's files touched, and the
 marts rebuild only the months and customer-years that the new rows touched.
-Customers are rebuilt from the day's extract.
+Customers of the day's extract replace those with the same id.
+
+A failed gate leaves later layers as they were. The store therefore keeps what the silver
+addresses and the marts were last built from, and the next run makes up for all that
+changed since then.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions.literals import ntz
@@ -31,6 +35,18 @@ def late_safe_order() -> list:
     return desc_nulls_last(*silver.SALES_ORDER) + [F.col("_loaded_at").asc()]
 
 
+def last_build(store: TableStore, name: str) -> Row | None:
+    """Source `version` and `loaded_at` of the last build recorded under `name`."""
+    record = store.read_or_none("progress", name)
+    return None if record is None else record.first()
+
+
+def record_build(store: TableStore, name: str, version: int, loaded_at: _dt.datetime) -> None:
+    """Notes which version of its source `name` was built from."""
+    build = store.spark.range(1).select(F.lit(version).alias("version"), ntz(loaded_at).alias("loaded_at"))
+    store.write(build, "progress", name)
+
+
 def refresh_addresses(
     old: DataFrame | None, bronze: DataFrame, touched_customers: DataFrame | None, loaded_at: _dt.datetime
 ) -> DataFrame:
@@ -52,7 +68,7 @@ def incremental_silver(
     loaded_at: _dt.datetime,
     touched_customers: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Writes the next silver versions and returns them, with the previous sales kept for gold.
+    """Writes the next silver versions and returns them.
 
     `touched_customers` (a `customer_id` column) limits the address refresh to the
     customers whose bronze addresses may have changed.
@@ -66,7 +82,10 @@ def incremental_silver(
     fresh = rows_after_watermark(bronze["after_sales_raw"], parse_timestamp("created_at"), mark)
     tickets = replace_matching(old_tickets, silver.stg_after_sales(fresh, bronze["sales_raw"], loaded_at), ["service_ticket"])
     built = {
-        "stg_customers": silver.stg_customers(bronze["customers_raw"], loaded_at),
+        "stg_customers": replace_matching(
+            store.read_or_none("silver", SILVER_TABLES["stg_customers"]),
+            silver.stg_customers(bronze["customers_raw"], loaded_at), ["id"],
+        ),
         "stg_sales": sales,
         "stg_after_sales": tickets,
         "stg_customer_addresses": refresh_addresses(
@@ -74,7 +93,7 @@ def incremental_silver(
         ),
     }
     written = {name: store.write(df, "silver", SILVER_TABLES[name]) for name, df in built.items()}
-    written["_previous_sales"] = old_sales
+    record_build(store, "silver_addresses", store.version("bronze", BRONZE_ADDRESSES), loaded_at)
     return written
 
 
@@ -82,28 +101,27 @@ def incremental_gold(store: TableStore, sv: Mapping[str, DataFrame], loaded_at:
     """Refreshes the touched months and customer-years of the stored marts (or builds them)."""
     from lumbung.plans.warehouse_jobs import refresh_sales_mart, refresh_service_mart
 
-    stamp = ntz(loaded_at)
-    sales_mart = store.read_or_none("gold", "dm_sales_by_model")
-    service_mart = store.read_or_none("gold", "dm_customer_service")
-    old_sales = sv.get("_previous_sales")
-    if sales_mart is None or old_sales is None:
-        new_sales_mart = gold.dm_sales_by_model(sv["stg_sales"], loaded_at)
+    last = last_build(store, "marts")
+    sales, tickets = sv["stg_sales"], sv["stg_after_sales"]
+    customers, addresses = sv["stg_customers"], sv["stg_customer_addresses"]
+    if last is None:
+        sales_mart = gold.dm_sales_by_model(sales, loaded_at)
+        service_mart = gold.dm_customer_service(tickets, sales, customers, addresses, loaded_at)
     else:
-        new_sales_mart = refresh_sales_mart(store, old_sales, sv["stg_sales"], sales_mart, loaded_at)
-    tickets = sv["stg_after_sales"]
-    if service_mart is None:
-        new_service_mart = gold.dm_customer_service(
-            tickets, sv["stg_sales"], sv["stg_customers"], sv["stg_customer_addresses"], loaded_at
+        old_sales = store.read("silver", SILVER_TABLES["stg_sales"], last.version)
+        sales_mart = refresh_sales_mart(
+            store, old_sales, sales, store.read("gold", "dm_sales_by_model"), loaded_at, since=last.loaded_at
         )
-    else:
-        new_service_mart = refresh_service_mart(
-            store, tickets, tickets.where(F.col("_loaded_at") == stamp), sv["stg_sales"],
-            sv["stg_customers"], sv["stg_customer_addresses"], service_mart, loaded_at,
+        service_mart = refresh_service_mart(
+            store, tickets, tickets.where(F.col("_loaded_at") > ntz(last.loaded_at)), sales,
+            customers, addresses, store.read("gold", "dm_customer_service"), loaded_at,
         )
-    return {
-        "dm_sales_by_model": store.write(new_sales_mart, "gold", "dm_sales_by_model"),
-        "dm_customer_service": store.write(new_service_mart, "gold", "dm_customer_service"),
+    marts = {
+        "dm_sales_by_model": store.write(sales_mart, "gold", "dm_sales_by_model"),
+        "dm_customer_service": store.write(service_mart, "gold", "dm_customer_service"),
     }
+    record_build(store, "marts", store.version("silver", SILVER_TABLES["stg_sales"]), loaded_at)
+    return marts
 
 
 def daily_run(
@@ -120,6 +138,8 @@ def daily_run(
     `raw` holds the day's extracts of customers_raw, sales_raw and after_sales_raw.
     """
     previous = store.read_or_none("bronze", BRONZE_ADDRESSES)
+    built = last_build(store, "silver_addresses")
+    up_to_date = built is not None and built.version == store.version("bronze", BRONZE_ADDRESSES)
     day_files = f"{drop_folder.rstrip('/')}/*/{FILE_PREFIX}_{day:%Y%m%d}.csv"
     ingest_day(spark, store, drop_folder, day)
     bronze = {**raw, BRONZE_ADDRESSES: store.read("bronze", BRONZE_ADDRESSES)}
@@ -135,6 +155,6 @@ def daily_run(
         bronze,
         loaded_at,
         raise_on_failure=raise_on_failure,
-        build_silver_layer=lambda st, b: incremental_silver(st, b, loaded_at, touched),
+        build_silver_layer=lambda st, b: incremental_silver(st, b, loaded_at, touched if up_to_date else None),
         build_gold_layer=lambda st, sv: incremental_gold(st, sv, loaded_at),
     )

@@ -289,14 +289,16 @@ def refresh_sales_mart(
     new_sales: DataFrame,
     mart: DataFrame,
     loaded_at: _dt.datetime,
+    since: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Rebuilds, from all of `new_sales`, the months touched by rows stamped `loaded_at`.
+    """Rebuilds, from all of `new_sales`, the months touched by rows stamped `loaded_at` (or later than `since`).
 
     Touched months are those of the winning new rows and those the replaced rows
     occupied in `old_sales` (read from its stored version before the swap). Groups
     left empty disappear because a touched month is replaced as a whole.
     """
-    winners = new_sales.where(F.col("_loaded_at") == ntz(loaded_at))
+    stamp = F.col("_loaded_at")
+    winners = new_sales.where(stamp == ntz(loaded_at) if since is None else stamp > ntz(since))
     month = F.date_format("invoice_date", "yyyy-MM").alias("periode")
     replaced = old_sales.join(winners.select("vin"), "vin", "left_semi")
     touched = store.write(

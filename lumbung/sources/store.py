@@ -89,9 +89,9 @@ class TableStore:
         versions = self._versions(layer, name)
         return versions[-1] if versions else None
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The newest complete version of the table."""
-        latest = self.version(layer, name)
+    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
+        """The given version of the table, or the newest complete one."""
+        latest = version or self.version(layer, name)
         if latest is None:
             raise FileNotFoundError(f"no stored version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(f"{self.table_path(layer, name)}/v={latest:06d}")

@@ -87,6 +87,41 @@ def test_two_daily_runs_equal_a_full_build(spark, store):
     assert ("2025-03", T2) in stamps and ("2025-01", T2) in stamps
 
 
+@pytest.mark.parametrize("blocked", ["bronze", "silver"])
+def test_the_run_after_a_blocked_day_catches_up(spark, store, tmp_path, blocked):
+    """Day 2 brings rows and a fault that a gate stops; day 3 brings the correction and little else."""
+    for day in (1, 2, 3):
+        _drop(str(tmp_path), f"branch_000/customer_addresses_2025010{day}.csv",
+              [f"{day},{day},Jl. {day},Kota Lirang,Jawa Lor,2025-01-0{day} 18:00:00.000\n"])
+
+    def run(day, sales, tickets, customers=CUSTOMERS):
+        raw = {
+            "customers_raw": spark.createDataFrame(customers, CUSTOMERS_RAW),
+            "sales_raw": spark.createDataFrame(sales, SALES_RAW),
+            "after_sales_raw": spark.createDataFrame(tickets, AFTER_SALES_RAW),
+        }
+        return daily_run(spark, store, raw, str(tmp_path), dt.date(2025, 1, day), dt.datetime(2026, 8, day), raise_on_failure=False)
+
+    assert run(1, SALES_DAY1, TICKETS_DAY1).layers_run == ["bronze", "silver", "gold"]
+    # Raw text without a VIN stops at bronze; a price that is no number only shows in silver.
+    fault = (None if blocked == "bronze" else "AAA0009AAA", 1, "KARSA", "2025-04-01", "x", "2025-04-01 10:00:00.000")
+    assert run(2, [*SALES_DAY2, fault], TICKETS_DAY2).layers_run == ["bronze", "silver"][: 1 + (blocked == "silver")]
+    corrected = ("AAA0009AAA", 1, "KARSA", "2025-04-01", "310.000.000", "2025-04-02 10:00:00.000")
+    # The last extract of customers holds one of them only; the others stay.
+    assert run(3, [*SALES_DAY2, corrected], TICKETS_DAY2, CUSTOMERS[:1]).layers_run == ["bronze", "silver", "gold"]
+
+    full = build_silver({
+        "customers_raw": spark.createDataFrame(CUSTOMERS, CUSTOMERS_RAW),
+        "sales_raw": spark.createDataFrame([*SALES_DAY2, corrected], SALES_RAW),
+        "after_sales_raw": spark.createDataFrame(TICKETS_DAY2, AFTER_SALES_RAW),
+        "customer_addresses_raw": store.read("bronze", BRONZE_ADDRESSES),
+    }, T2)
+    assert _rows(store.read("silver", "customer_addresses")) == _rows(full["stg_customer_addresses"])
+    assert _rows(store.read("gold", "dm_sales_by_model")) == _rows(gold.dm_sales_by_model(full["stg_sales"], T2))
+    assert _rows(store.read("gold", "dm_customer_service")) == _rows(gold.dm_customer_service(
+        full["stg_after_sales"], full["stg_sales"], full["stg_customers"], full["stg_customer_addresses"], T2))
+
+
 def test_conform_fails_on_missing_declared_column(spark):
     df = spark.createDataFrame([("v", 1)], "vin string, customer_id bigint")
     with pytest.raises(MissingColumnError):
