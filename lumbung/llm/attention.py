@@ -77,27 +77,38 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 _FUTURE = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
 
 
-def _hidden(model: dict, rows: np.ndarray) -> tuple:
-    x = model["embed"][rows] + model["place"][: rows.shape[1]]
-    q, k, v = x @ model["query"], x @ model["key"], x @ model["value"]
+def _attend(model: dict, rows: np.ndarray) -> tuple:
+    """Inputs, their queries, keys and values, attention weights, and what each place sees."""
+    size = rows.shape
+    x = model["embed"].take(rows, axis=0)
+    x += model["place"][: size[1]]
+    # One product over all places is much faster than one for each window.
+    joint = x.reshape(-1, WIDTH) @ np.concatenate([model["query"], model["key"], model["value"]], axis=1)
+    q, k, v = (joint[:, a : a + WIDTH].reshape(*size, WIDTH) for a in range(0, 3 * WIDTH, WIDTH))
     weight = (q * x.dtype.type(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
-    weight += _FUTURE[: rows.shape[1], : rows.shape[1]]
+    weight += _FUTURE[: size[1], : size[1]]
     weight = _softmax(weight)
-    both = np.concatenate([x, weight @ v], axis=2)
-    return x, q, k, v, weight, both, np.tanh(both @ model["inner"])
+    return x, q, k, v, weight, np.concatenate([x, weight @ v], axis=2)
 
 
-def log_probabilities(model: dict, words: Vocabulary, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def digit_biases(model: dict, words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What earlier digits add to the logits of each digit, for every value that they can take."""
+    return words.first, words.second + model["after1"] @ model["out2"], words.third + model["after2"] @ model["out3"]
+
+
+def log_probabilities(
+    model: dict, words: Vocabulary, biases: tuple, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
     """Natural log probability of the wanted targets given all inputs up to them (batch, time)."""
-    hidden = _hidden(model, words.row[inputs])[-1][wanted]
-    one, two, three = words.digits[targets[wanted]].T
-    pair = one * len(words.first) + two
+    seen = _attend(model, words.row[inputs])[-1].reshape(-1, 2 * WIDTH).take(np.flatnonzero(wanted), axis=0)
+    hidden = np.maximum(seen @ model["inner"], 0)
+    one, two, three = np.ascontiguousarray(words.digits.take(targets[wanted], axis=0).T)
     total = np.zeros(len(one))
-    for state, out, bias, digit in (
-        (hidden, "out1", words.first, one), (hidden + model["after1"][one], "out2", words.second[one], two),
-        (hidden + model["after2"][pair], "out3", words.third[pair], three),
+    for out, bias, digit in (
+        ("out1", biases[0], one), ("out2", biases[1].take(one, axis=0), two),
+        ("out3", biases[2].take(one * len(words.first) + two, axis=0), three),
     ):
-        logits = state @ model[out]
+        logits = hidden @ model[out]
         logits += bias
         total += logits[np.arange(len(digit)), digit]
         # Logits are log shares plus a small sum, so their exponentials stay in range.
@@ -106,11 +117,22 @@ def log_probabilities(model: dict, words: Vocabulary, inputs: np.ndarray, target
     return total
 
 
+def _row_sums(at: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    """Sum of the values that share a row number, for each of `rows` rows."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    out = np.zeros((rows, values.shape[1]), values.dtype)
+    out[at[first]] = np.add.reduceat(values.take(order, axis=0), first, axis=0)
+    return out
+
+
 def gradients(model: dict, words: Vocabulary, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean log loss over all targets."""
     rows = words.row[inputs]
-    x, q, k, v, weight, both, hidden = _hidden(model, rows)
-    flat, size = hidden.reshape(-1, HIDDEN), inputs.size
+    x, q, k, v, weight, both = _attend(model, rows)
+    size = inputs.size
+    flat = np.maximum(both.reshape(size, -1) @ model["inner"], 0)
     one, two, three = words.digits[targets.reshape(-1)].T
     pair = one * len(words.first) + two
     grad = {name: np.zeros_like(value) for name, value in model.items()}
@@ -126,17 +148,17 @@ def gradients(model: dict, words: Vocabulary, inputs: np.ndarray, targets: np.nd
         step = error @ model[out].T
         back += step
         if after:
-            np.add.at(grad[after], at, step)
-    back = back.reshape(hidden.shape) * (1 - hidden**2)
-    grad["inner"] = both.reshape(size, -1).T @ back.reshape(size, -1)
-    back = back @ model["inner"].T
+            grad[after] = _row_sums(at, step, len(grad[after]))
+    back *= flat > 0
+    grad["inner"] = both.reshape(size, -1).T @ back
+    back = (back @ model["inner"].T).reshape(both.shape)
     dx, mixed = back[..., :WIDTH].copy(), back[..., WIDTH:]
     dv, dw = weight.transpose(0, 2, 1) @ mixed, mixed @ v.transpose(0, 2, 1)
     ds = weight * (dw - (dw * weight).sum(axis=2, keepdims=True)) * WIDTH**-0.5
     for name, part in (("query", ds @ k), ("key", ds.transpose(0, 2, 1) @ q), ("value", dv)):
         grad[name] = x.reshape(size, -1).T @ part.reshape(size, -1)
         dx += part @ model[name].T
-    np.add.at(grad["embed"], rows, dx)
+    grad["embed"] = _row_sums(rows.reshape(-1), dx.reshape(size, -1), len(grad["embed"]))
     grad["place"][: inputs.shape[1]] = dx.sum(axis=0)
     return grad
 
@@ -173,6 +195,7 @@ def text_scores(model: dict, words: Vocabulary, texts: list[np.ndarray], end: in
     text = np.repeat(np.arange(len(texts)), windows)
     number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
     out = np.zeros(len(texts))
+    biases = digit_biases(model, words)
     for a in range(0, len(text), AT_ONCE):
         part, step = text[a : a + AT_ONCE], number[a : a + AT_ONCE]
         inside = step[:, None] * fresh + np.arange(CONTEXT)
@@ -180,6 +203,6 @@ def text_scores(model: dict, words: Vocabulary, texts: list[np.ndarray], end: in
         wanted = (inside < sizes[part][:, None]) & ((step[:, None] == 0) | (np.arange(CONTEXT) >= CONTEXT - fresh))
         at = np.minimum(at, len(stream) - 2)
         targets = np.where(inside + 1 == sizes[part][:, None], end, stream[at + 1])
-        scores = log_probabilities(model, words, stream[at], targets, wanted)
+        scores = log_probabilities(model, words, biases, stream[at], targets, wanted)
         np.add.at(out, np.repeat(part, wanted.sum(axis=1)), scores)
     return out / np.log(10)

@@ -26,7 +26,7 @@ def test_gradients_match_differences():
         losses, value = [], model[name][at]
         for step in (1e-4, -1e-4):
             model[name][at] = value + step
-            losses.append(-attention.log_probabilities(model, words, inputs, targets, every).mean())
+            losses.append(-attention.log_probabilities(model, words, attention.digit_biases(model, words), inputs, targets, every).mean())
         model[name][at] = value
         assert math.isclose((losses[0] - losses[1]) / 2e-4, grad[at], rel_tol=1e-4)
 
