@@ -851,10 +851,11 @@ def expect_row_values_to_have_data_for_every_n_datepart(
     reduced to distinct values before the anti join. `exclusion_condition`, over
     the missing buckets' column `bucket`, says which gaps to keep reporting.
     """
-    from lumbung.operators.calendar import date_spine
+    from lumbung.operators.calendar import as_time, date_spine
 
     df = _filter(df, where)
-    d = F.to_date(_col(date_col))
+    kind = "timestamp_ntz" if date_part == "hour" else "date"
+    d = _col(date_col).cast(kind)
     if test_start_date is None or test_end_date is None:
         lo, hi = df.agg(F.min(d), F.max(d)).first()
         test_start_date = test_start_date or lo
@@ -862,28 +863,24 @@ def expect_row_values_to_have_data_for_every_n_datepart(
     spine = date_spine(spark, test_start_date, test_end_date, date_part, step=interval).withColumnRenamed(
         "date_" + date_part, "bucket"
     )
-    start_lit = F.lit(test_start_date).cast("date")
-    units = F.expr(f"timestampdiff({date_part}, DATE'{test_start_date}', {_date_sql_expr(date_col)})")
+    start, end = as_time(test_start_date), as_time(test_end_date)
+    if date_part == "hour":
+        # Counted from the parts of the wall time, so the session's time zone has no say.
+        seconds = F.date_diff(d, F.lit(start.date())) * 86400 + F.hour(d) * 3600 + F.minute(d) * 60 + F.second(d)
+        units = (seconds - (start - as_time(start.date())).seconds) / 3600
+    else:
+        units = F.timestamp_diff(date_part, ntz(start), d)
+    number = (F.floor(units / interval) * interval).cast("int")
     present = (
-        df.where((d >= start_lit) & (d < F.lit(test_end_date).cast("date")))
-        .select(F.floor(units / interval).alias("_k"))
+        df.where((d >= ntz(start).cast(kind)) & (d < ntz(end).cast(kind)))
+        .select(number.alias("_k"))
         .distinct()
-        .select(
-            F.expr(f"timestampadd({date_part}, CAST(_k * {interval} AS INT), DATE'{test_start_date}')")
-            .cast("date")
-            .alias("bucket")
-        )
+        .select(F.timestamp_add(date_part, F.col("_k"), ntz(start)).cast(kind).alias("bucket"))
     )
     missing = spine.join(present, "bucket", "left_anti")
     return missing if exclusion_condition is None else _filter(missing, exclusion_condition)
 
 
-def _date_sql_expr(col) -> str:
-    if isinstance(col, str):
-        return f"to_date(`{col}`)"
-    raise TypeError("date_col must be a column name")
-
-
 def expect_row_values_to_have_recent_data(df, column, datepart: str, interval: int, as_of, where=None):
     """One row `newest, threshold` when the newest non-future value is older than as_of minus the interval.
 

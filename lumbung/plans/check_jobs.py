@@ -36,6 +36,9 @@ FRESHNESS_AS_OF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 # Days the ticket feed should cover without a gap: [start, end).
 SERVICE_SPAN = (_dt.date(2021, 1, 1), _dt.date(2026, 8, 1))
 
+# Customers whose vehicles are serviced under fleet contracts.
+FLEET_CUSTOMERS = (1, 2, 3, 4)
+
 # Known (city, province) pairs of the address feed, sentence-cased.
 CITY_PROVINCE_PAIRS = (
     ("Kota lirang", "Jawa lor"),
@@ -800,6 +803,42 @@ WHERE CAST(d AS DATE) NOT IN (SELECT service_date FROM stg_after_sales WHERE ser
 """
 
 
+def check_ticket_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening hours (08:00 to 17:00, every day) in which no workshop ticket was written."""
+    written = read_raw(spark, folder, "after_sales_raw").select(parse_timestamp("created_at").alias("written_at"))
+    out = C.expect_row_values_to_have_data_for_every_n_datepart(
+        spark, written, "written_at", "hour", 1, test_start_date=SERVICE_SPAN[0], test_end_date=SERVICE_SPAN[1],
+        exclusion_condition=F.hour("bucket").between(8, 16),
+    )
+    return out.select(F.col("bucket").alias("missing_hour"))
+
+
+CHECK_TICKET_HOUR_GAPS_SQL = f"""
+SELECT h AS missing_hour
+FROM generate_series(TIMESTAMP '2021-01-01 00:00:00', TIMESTAMP '2026-07-31 23:00:00', INTERVAL 1 HOUR) g(h)
+WHERE hour(h) BETWEEN 8 AND 16 AND h NOT IN (
+  SELECT date_trunc('hour', t) FROM (SELECT {ts_sql('created_at')} AS t FROM after_sales_raw) WHERE t IS NOT NULL)
+"""
+
+
+def check_fleet_ticket_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Service months in which the fleet accounts bring less than 5% or more than 15% of the tickets."""
+    tickets = _tickets(spark, folder).where(F.col("service_date").isNotNull())
+    months = tickets.groupBy(F.date_format("service_date", "yyyy-MM").alias("service_month")).agg(
+        F.count("*").alias("tickets"), F.count_if(F.col("customer_id").isin(*FLEET_CUSTOMERS)).alias("fleet_tickets")
+    )
+    shares = months.withColumn("share", F.col("fleet_tickets") / F.col("tickets"))
+    return C.expect_column_values_to_be_between(shares, "share", 0.05, 0.15)
+
+
+CHECK_FLEET_TICKET_SHARE_SQL = SILVER_CTES_SQL + """
+SELECT strftime(service_date, '%Y-%m') AS service_month, count(*) AS tickets,
+  count(*) FILTER (customer_id IN (1, 2, 3, 4)) AS fleet_tickets,
+  CAST(count(*) FILTER (customer_id IN (1, 2, 3, 4)) AS DOUBLE) / count(*) AS share
+FROM stg_after_sales WHERE service_date IS NOT NULL GROUP BY 1 HAVING share < 0.05 OR share > 0.15
+"""
+
+
 def check_address_feed_recent(spark: SparkSession, folder: str) -> DataFrame:
     """One row when the newest address record is older than one day before as_of."""
     drops = read_raw(spark, folder, "address_drops").select(parse_timestamp("created_at").alias("created_at"))

@@ -91,9 +91,17 @@ def _row_failure(check: Check) -> Column:
         return _outside(F.char_length(c), check.min_value, check.max_value)
     if check.name == "regex":
         return c.isNotNull() & ~c.rlike(check.pattern)
+    if check.name == "accepted_values":
+        return c.isNotNull() & ~c.isin(*check.values)
     raise ValueError(f"not a row-level check: {check.name}")
 
 
+def broken_checks(checks: Sequence[Check]) -> Column:
+    """The row-level checks that a row breaks, as sorted `column check` texts."""
+    named = [F.when(_row_failure(c), F.lit(f"{c.column} {c.name}")) for c in checks]
+    return F.array_sort(F.array_compact(F.array(*named)))
+
+
 def _status(check: Check, failures: str) -> Column:
     """`fail` when a check of error severity meets `error_if`, `warn` when it meets `warn_if`, else `pass`."""
     def meets(condition: str) -> Column:

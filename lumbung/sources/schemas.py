@@ -9,6 +9,10 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+def _extract(table: StructType) -> StructType:
+    return StructType([StructField("extract_day", StringType(), True), *table.fields])
+
+
 CUSTOMERS_RAW = _schema(
     ("id", LongType()),
     ("name", StringType()),
@@ -60,4 +64,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "sales_raw": SALES_RAW,
     "after_sales_raw": AFTER_SALES_RAW,
     "address_drops": ADDRESS_DROPS,
+    # Daily extracts: the columns of a raw table behind the day they were extracted.
+    "customers_daily": _extract(CUSTOMERS_RAW),
+    "sales_daily": _extract(SALES_RAW),
+    "tickets_daily": _extract(AFTER_SALES_RAW),
+    "addresses_daily": _extract(ADDRESS_FILE),
 }

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from lumbung.plans import calendar_jobs, check_jobs, warehouse_jobs
+from lumbung.plans import calendar_jobs, check_jobs, retention, warehouse_jobs
 
 CASES = {
     "extract_raw_tables": (warehouse_jobs.extract_raw_tables, warehouse_jobs.EXTRACT_RAW_TABLES_SQL),
@@ -24,6 +24,7 @@ CASES = {
     "gated_warehouse_load": (warehouse_jobs.gated_warehouse_load, warehouse_jobs.GATED_WAREHOUSE_LOAD_SQL),
 }
 CASES["customer_value_summary"] = (warehouse_jobs.customer_value_summary, warehouse_jobs.CUSTOMER_VALUE_SUMMARY_SQL)
+CASES["service_retention_cohorts"] = (retention.service_retention_cohorts, retention.SERVICE_RETENTION_COHORTS_SQL)
 CASES["service_interval_by_model"] = (
     warehouse_jobs.service_interval_by_model, warehouse_jobs.SERVICE_INTERVAL_BY_MODEL_SQL)
 CASES["monthly_service_summary"] = (warehouse_jobs.monthly_service_summary, warehouse_jobs.MONTHLY_SERVICE_SUMMARY_SQL)
