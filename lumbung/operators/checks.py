@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions.literals import ntz
+from lumbung.operators.quantiles import exact_quantile
 from lumbung.operators.sequence import ordered_lag
 
 
@@ -385,8 +386,8 @@ def expect_column_median_to_be_between(
     name="median_value",
 ):
     """Exact median, interpolating between the two middle values."""
-    return _aggregate_between(
-        df, F.percentile(_col(column).cast("double"), 0.5), name, min_value, max_value, strictly, by, where
+    return expect_column_quantile_values_to_be_between(
+        df, column, 0.5, min_value, max_value, strictly, by, where, name
     )
 
 
@@ -402,9 +403,8 @@ def expect_column_quantile_values_to_be_between(
     name="quantile_value",
 ):
     """Exact continuous quantile (linear interpolation between neighbours)."""
-    return _aggregate_between(
-        df, F.percentile(_col(column).cast("double"), quantile), name, min_value, max_value, strictly, by, where
-    )
+    found = exact_quantile(_filter(df, where), column, quantile, by or [], name)
+    return found.where(_bounds_violation(F.col(name), min_value, max_value, strictly))
 
 
 def expect_column_unique_value_count_to_be_between(
