@@ -619,7 +619,8 @@ def check_ticket_model_matches_sale(spark: SparkSession, folder: str) -> DataFra
     """Tickets whose model differs from the model of the sold car with the same VIN."""
     sales = _sales(spark, folder).select("vin", F.col("model").alias("sale_model"))
     tickets = _tickets(spark, folder).select("service_ticket", "vin", F.col("model").alias("ticket_model"))
-    joined = tickets.join(sales, "vin", "left")
+    # A ticket without a sale passes, so tickets without a VIN need not be shuffled.
+    joined = tickets.join(sales, "vin")
     out = C.expect_column_pair_values_to_be_equal(joined, "ticket_model", "sale_model")
     return out.select("service_ticket", "vin", "ticket_model", "sale_model")
 
@@ -885,7 +886,8 @@ def check_service_before_sale(spark: SparkSession, folder: str) -> DataFrame:
     """
     sales = _sales(spark, folder).select("vin", "invoice_date")
     tickets = _tickets(spark, folder).select("service_ticket", "vin", "service_date")
-    joined = tickets.join(sales, "vin", "left")
+    # A ticket without a sale passes, so tickets without a VIN need not be shuffled.
+    joined = tickets.join(sales, "vin")
     out = C.expect_column_pair_values_A_to_be_greater_than_B(joined, "service_date", "invoice_date", or_equal=True)
     return out.select("service_ticket", "vin", "service_date", "invoice_date")
 
