@@ -1,6 +1,6 @@
 """Scores documents with a language model and a word-frequency base, both learnt from the corpus.
 
-Every training document gives its token counts and its share of training windows. Tasks
+Every training document gives its token counts and all its training windows. Tasks
 train the attention model on their own windows from common parameters, which are then
 averaged, for a few rounds. Word counts stay in a table: the commonest words, a bounded
 number, are broadcast, and all others are joined.
@@ -22,7 +22,6 @@ from lumbung.llm.storage import stored
 from lumbung.llm.text_arrays import WordBlock, blocks, column_bytes
 
 COMMON_WORDS = 1 << 17
-WINDOW_SPACING = 16
 BATCH = 64
 
 
@@ -68,7 +67,7 @@ def _shaped(vector: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.nda
 
 
 def train_model(docs: DataFrame, tokenizer: str, ids: int, rounds: int = 2) -> tuple[dict[str, np.ndarray], Vocabulary]:
-    """Trains on all rows of `docs` (`text`): frequencies from every token, attention from every sixteenth window.
+    """Trains on all rows of `docs` (`text`): frequencies and attention from every token.
 
     `ids` is the size of the vocabulary; its last id marks where a text ends.
     """
@@ -81,9 +80,9 @@ def train_model(docs: DataFrame, tokenizer: str, ids: int, rounds: int = 2) -> t
                 encoded = encoder(tokenizer).ids(texts[a:b])
                 stream = np.concatenate([part for row in encoded for part in (row, [end])]).astype(np.int64)
                 counts = np.bincount(stream, minlength=ids).astype(np.float64)
-                stream = np.concatenate([[end], stream])
-                at = np.arange(0, len(stream) - CONTEXT - 1, CONTEXT * WINDOW_SPACING)
-                windows = stream[at[:, None] + np.arange(CONTEXT + 1)].astype(np.uint32)
+                # Each token is the target of a window; the last one goes on with the first text.
+                at = np.arange(0, len(stream), CONTEXT)[:, None] + np.arange(-1, CONTEXT)
+                windows = stream.astype(np.uint32).take(at, mode="wrap")
                 yield pa.RecordBatch.from_pydict({"vector": [counts.tobytes()], "weight": [1.0], "windows": [windows.tobytes()]})
 
     prepared = stored(docs.select("text").mapInArrow(prepare, "vector binary, weight double, windows binary"), "windows")

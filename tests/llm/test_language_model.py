@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lumbung.llm import attention
-from lumbung.llm.language_model import score_texts
+from lumbung.llm.encoder import encoder
+from lumbung.llm.language_model import score_texts, train_model
 
 
 def tokenizer():
@@ -41,6 +42,14 @@ def test_untrained_model_is_a_distribution_and_windows_cover_each_token_once():
     assert np.allclose(attention.text_scores(model, words, [t.astype(np.int64) for t in texts], 26), wanted, atol=1e-3)
 
 
+def test_attention_learns_from_every_token(spark, sentence):
+    texts = [sentence(seed, 400) for seed in range(3)] + ["zebra quartz"]
+    model, words = train_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), tokenizer(), 50257)
+    seen = np.unique(np.concatenate(encoder(tokenizer()).ids([t.encode() for t in texts])))
+    changed = (model["embed"] != attention.start(len(words.first))["embed"]).any(axis=1)
+    assert changed[words.row[seen]].all()
+
+
 def test_base_scores_and_counts(spark, odd_docs, odd_texts, no_docs, monkeypatch):
     monkeypatch.setattr("lumbung.llm.language_model.COMMON_WORDS", 20)  # the rest is joined
     lower = [[w for w in "".join(c.lower() if c < "\x80" else c for c in t or "").split()] + [None] for t in odd_texts]
