@@ -2,8 +2,9 @@
 
 Every vector keeps a list of its nearest ones. Lists begin with vectors that fall on the
 same side of random planes. In each round the members of a neighbourhood meet, and each
-keeps the best it has seen. Rounds go on until few lists change and an audit against brute
-force, over a bounded number of vectors, shows the wanted recall.
+keeps the best it has seen. For an audit, some vectors get a probe: a built vector that barely
+links with them. Rounds go on until few lists change and the wanted share of probes has found
+a link. If that fails, all vectors of a label are compared, in blocks.
 
 A list that holds nothing but links is saturated: there may be more. Vectors with such
 lists start new ones, for vectors outside their component, until none adds a link. Then
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.llm.components import connected_components
+from lumbung.llm.simhash import join_links
 from lumbung.llm.storage import stored
 
 EDGES = "node long, other long, cosine double"
-PLANES, TABLES = 5, 10
+PLANES, MOST_PLANES, TABLES = 5, 24, 10
 MEETING = 64
 GROUP = 512
 COMPARED = 1024
@@ -70,16 +72,23 @@ def _shorten(edges: DataFrame, size: int) -> DataFrame:
 
 
 def _first_lists(vectors: DataFrame, size: int) -> DataFrame:
-    """Lists from groups on the same side of random planes; crowded groups are split at random."""
+    """Lists from groups on the same side of random planes; crowded groups are split at random.
+
+    Each doubling of a label adds a plane, so that its groups keep their size.
+    """
     width = len(vectors.select("embedding").first()[0])
-    planes = np.random.default_rng(11).normal(size=(TABLES * PLANES, width))
+    needed = F.ceil(F.log2(F.count("*") / GROUP)).cast("int")
+    labels = stored(vectors.groupBy("label").agg(F.least(F.greatest(needed, F.lit(PLANES)), F.lit(MOST_PLANES)).alias("planes")), "planes")
+    most = labels.agg(F.max("planes")).first()[0]
+    planes = np.random.default_rng(11).normal(size=(TABLES * most, width))
 
     @F.pandas_udf("array<long>")
     def sides(rows: pd.Series) -> pd.Series:
-        above = (np.stack(rows.to_list()) @ planes.T > 0).reshape(len(rows), TABLES, PLANES)
-        return pd.Series(list(above @ (1 << np.arange(PLANES))))
+        above = (np.stack(rows.to_list()) @ planes.T > 0).reshape(len(rows), TABLES, most)
+        return pd.Series(list(above @ (1 << np.arange(most))))
 
     placed = vectors.select("id", "component", "label", "embedding", F.posexplode(sides("embedding")).alias("table", "side"))
+    placed = placed.join(labels, "label").withColumn("side", F.expr("side & (shiftleft(1L, planes) - 1)")).drop("planes")
     crowd = placed.groupBy("label", "table", "side").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     placed = placed.join(crowd, ["label", "table", "side"]).withColumn("part", F.pmod(F.xxhash64("id", "table"), F.col("parts")))
     return _shorten(_groups(placed, ["label", "table", "side", "part"], size), size)
@@ -94,36 +103,52 @@ def _meet_neighbours(lists: DataFrame, vectors: DataFrame, size: int, number: in
     return stored(_shorten(lists.union(_groups(met, ["node", "part"], size)), size), "lists")
 
 
-def _recall(vectors: DataFrame, lists: DataFrame, threshold: float) -> float:
-    """Share of the audited vectors' nearest links that their lists hold; 1 without any."""
-    queries = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
-    ids, labels, units = queries["id"].to_numpy(), queries["label"].to_numpy(), _units(queries["embedding"])
+def _probes(vectors: DataFrame, threshold: float) -> DataFrame:
+    """`id, component, label, embedding` of built vectors, each just within `threshold` of one of `vectors`."""
+    near = threshold + (1 - threshold) / 100
 
-    def nearest(batches):
+    def build(batches):
         for rows in batches:
             if len(rows):
-                cosine = units @ _units(rows["embedding"]).T
-                cosine[(labels[:, None] != rows["label"].to_numpy()) | (ids[:, None] == rows["id"].to_numpy())] = -2
-                best = cosine.argmax(axis=1)
-                yield pd.DataFrame({"node": ids, "other": rows["id"].to_numpy()[best], "cosine": cosine.max(axis=1)})
-
-    best = vectors.mapInPandas(nearest, EDGES).groupBy("node").agg(F.max("cosine").alias("best")).where(F.col("best") >= threshold)
-    found = lists.groupBy("node").agg(F.max("cosine").alias("cosine"))
-    row = best.join(found, "node", "left").agg(F.count("*"), F.count(F.when(F.col("cosine") >= F.col("best") - 1e-9, 1))).first()
-    return row[1] / row[0] if row[0] else 1.0
+                units = _units(rows["embedding"])
+                aside = np.stack([np.random.default_rng(abs(i)).normal(size=units.shape[1]) for i in rows["id"].tolist()])
+                aside -= (aside * units).sum(axis=1, keepdims=True) * units
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+                yield rows.assign(embedding=list(near * units + (1 - near**2) ** 0.5 * aside))
 
+    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "component", "label", "embedding")
+    built = chosen.mapInPandas(build, chosen.schema).withColumn("id", F.xxhash64("id", F.lit("probe")))
+    return built.withColumn("component", F.col("id"))
 
-def _links_within(members: DataFrame, threshold: float) -> DataFrame:
-    """`id, links`: how many vectors each member's own component links it with, counting copies.
 
-    Members are dealt into blocks of equal size and every two blocks meet once.
-    """
+def _paired_blocks(members: DataFrame) -> DataFrame:
+    """Deals the members of each component into blocks of equal size; every two blocks meet once, as `low, high`."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / COMPARED).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    return dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "copies", "embedding"
     )
 
+
+def _compared_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links `node, other` that connect all linked vectors, from comparing every two of a label."""
+
+    def link(table: pd.DataFrame) -> pd.DataFrame:
+        ids, units = table["id"].to_numpy(), _units(table["embedding"])
+        left = (table["block"] == table["low"]).to_numpy()
+        a, b = np.flatnonzero(left), np.flatnonzero(~left | (table["low"] == table["high"]).to_numpy())
+        x, y = np.nonzero(units[a] @ units[b].T >= threshold)
+        first = join_links(np.arange(len(ids)), a[x], b[y])
+        moved = first != np.arange(len(ids))
+        return pd.DataFrame({"node": ids[moved], "other": ids[first[moved]]})
+
+    dealt = _paired_blocks(vectors.withColumn("component", F.xxhash64("label")))
+    return dealt.groupBy("component", "low", "high").applyInPandas(link, "node long, other long")
+
+
+def _links_within(members: DataFrame, threshold: float) -> DataFrame:
+    """`id, links`: how many vectors each member's own component links it with, counting copies."""
+
     def compare(table: pd.DataFrame) -> pd.DataFrame:
         left = table["block"] == table["low"]
         a, b = table[left], table[~left] if table["low"].iloc[0] != table["high"].iloc[0] else table
@@ -135,7 +160,7 @@ def _links_within(members: DataFrame, threshold: float) -> DataFrame:
             out.append(pd.DataFrame({"id": b["id"], "links": a["copies"].to_numpy() @ linked}))
         return pd.concat(out)
 
-    return dealt.groupBy("component", "low", "high").applyInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    return _paired_blocks(members).groupBy("component", "low", "high").applyInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, size: int = 10, recall: float = 0.99, rounds: int = 6) -> DataFrame:
@@ -146,6 +171,7 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, size: int =
     nothing, nor do lengths other than the commonest. `n_links` counts directly linked
     rows, `component_id` is the smallest id that links reach, and `kept` marks the row that
     has it. Equal vectors are compared once; repeated rows count as vectors of their own.
+    If `rounds` rounds don't reach `recall`, every two vectors of a label are compared.
     """
     rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.col("label").alias("label"))
     sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
@@ -161,15 +187,23 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, size: int =
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")
     )
     vectors = stored(classes.withColumn("id", F.xxhash64("content")).withColumn("component", F.col("id")), "distinct-vectors")
-    lists = stored(_first_lists(vectors, size), "lists")
+    probes = stored(_probes(vectors, threshold), "probes")
+    built = [row["id"] for row in probes.select("id").collect()]
+    searched = stored(vectors.select(probes.columns).union(probes), "searched-vectors")
+    lists = stored(_first_lists(searched, size), "lists")
     for number in range(rounds):
-        better = _meet_neighbours(lists, vectors, size, number)
+        better = _meet_neighbours(lists, searched, size, number)
         changed = better.join(lists, ["node", "other"], "left_anti").count()
         lists = better
-        if changed <= 0.02 * lists.count() and _recall(vectors, lists, threshold) >= recall:
+        linked = lists.where(F.col("node").isin(built) & (F.col("cosine") >= threshold)).select("node").distinct()
+        if changed <= 0.02 * lists.count() and linked.count() >= recall * len(built):
+            links = lists.where(F.col("cosine") >= threshold)
+            full = links.groupBy("node").agg(F.count("*").alias("held")).where(F.col("held") >= size).select(F.col("node").alias("id"))
+            links = links.where(~F.col("node").isin(built) & ~F.col("other").isin(built))
             break
-    links = lists.where(F.col("cosine") >= threshold)
-    full = links.groupBy("node").agg(F.count("*").alias("held")).where(F.col("held") >= size).select(F.col("node").alias("id"))
+    else:
+        links = stored(_compared_links(vectors, threshold), "links")
+        full = vectors.select("id").limit(0)
     vectors = vectors.drop("component")
     while True:
         found = stored(connected_components(links.select("node", "other")), "components")

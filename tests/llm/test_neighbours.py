@@ -33,3 +33,15 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert found == expected(rows)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
     assert near_duplicate_vectors(table.where("vec_id = 401")).collect()[0]["n_links"] == 0
+
+
+def test_lone_pairs_are_found_when_the_search_falls_short(spark, monkeypatch):
+    monkeypatch.setattr("lumbung.llm.neighbours.GROUP", 4)  # first groups miss many pairs
+    monkeypatch.setattr("lumbung.llm.neighbours.COMPARED", 128)
+    draw = np.random.default_rng(5)
+    first = draw.normal(size=(300, 16))
+    both = np.concatenate([first, first + draw.normal(size=first.shape) * 0.03])
+    rows = [(i, row.tolist(), 1) for i, row in enumerate(both)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(table, rounds=0).collect()}
+    assert found == {i: i % 300 for i in range(600)}
