@@ -18,7 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+# An equals sign ends a candidate: it assigns, or pads the end of a key.
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
 CONTEXT = 48
 
 # Words that name a credential.
@@ -27,9 +28,12 @@ CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?k
 # Common words of identifiers, paths and prose that random keys hardly ever hold.
 DICTIONARY = r"(?i)(about|access|after|article|business|case|code|color|common|content|count|data|date|default|document|english|example|family|file|first|format|group|history|home|image|index|info|item|jpeg|land|level|library|light|line|link|list|local|main|market|mode|name|news|number|order|page|part|people|photo|place|point|post|product|public|report|result|school|section|service|short|sample|source|state|story|system|table|test|text|that|their|there|thing|time|title|tion|type|update|user|value|version|video|water|with|word|work|world|year)"
 
-# Published credential formats: cloud access key ids, code-hosting tokens, chat tokens,
-# live payment keys, and hexadecimal keys of 32, 40 or 64 digits.
-KNOWN_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}))$"
+# Published formats that only credentials have: cloud access key ids, code-hosting tokens,
+# chat tokens and live payment keys.
+DISTINCTIVE_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+
+# Hexadecimal keys of 32, 40 or 64 digits, which may be checksums as well.
+HEXADECIMAL = r"^(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 
 MASK = "[SECRET]"
 
@@ -53,19 +57,20 @@ def candidates_column(text: Column) -> Column:
     """Array of `token, features` for the candidates of a text, in order; empty for null."""
     text = F.coalesce(text, F.lit(""))
     tokens, between = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE)
+    # A long name before an assignment is a candidate too, and still belongs to the text before the next one.
     placed = F.transform(tokens, lambda token, i: F.struct(
-        token.alias("token"), F.right(F.get(between, i), F.lit(CONTEXT)).alias("before"), F.left(F.get(between, i + 1), F.lit(CONTEXT)).alias("after")
+        token.alias("token"), F.right(F.concat(F.coalesce(F.get(tokens, i - 1), F.lit("")), F.get(between, i)), F.lit(CONTEXT)).alias("before"), F.left(F.get(between, i + 1), F.lit(CONTEXT)).alias("after")
     ))
     return F.transform(placed, lambda x: F.struct(x["token"].alias("token"), describe(x["token"], x["before"], x["after"]).alias("features")))
 
 
 def labelled_by_format(docs: DataFrame) -> DataFrame:
-    """Candidates of `docs` as `features, label`: 1 for a known format next to a credential word.
+    """Candidates of `docs` as `features, label`: 1 for a distinctive format, or a hexadecimal key after a credential word.
 
     Sixty-four built examples of either kind come first, so that any corpus can train.
     """
     found = docs.select(F.explode(candidates_column(F.col("text"))).alias("found")).select("found.*")
-    known = F.rlike("token", F.lit(KNOWN_FORMATS)) & (F.col("features")[6] > 0)
+    known = F.rlike("token", F.lit(DISTINCTIVE_FORMATS)) | (F.rlike("token", F.lit(HEXADECIMAL)) & (F.col("features")[6] > 0))
     examples = docs.sparkSession.range(64).select(
         F.explode(F.array(
             F.struct(F.sha1(F.col("id").cast("string")).alias("token"), F.lit('token = "').alias("before"), F.lit(1.0).alias("label")),
@@ -100,10 +105,13 @@ def _tree(lines: Iterator[str], features: Column) -> Column:
 def scan(docs: DataFrame, forest: Callable[[Column], Column], threshold: float = 0.5) -> DataFrame:
     """`docs` with `secrets`: an array of `token, score` whose score reaches `threshold`.
 
+    Distinctive formats score 1, other candidates what the forest gives them.
     Null and empty texts have none; a token that occurs twice is listed twice. Rows and
     other columns stay as they are.
     """
-    scored = F.transform(candidates_column(F.col("text")), lambda x: F.struct(x["token"].alias("token"), forest(x["features"]).alias("score")))
+    scored = F.transform(candidates_column(F.col("text")), lambda x: F.struct(
+        x["token"].alias("token"), F.when(F.rlike(x["token"], F.lit(DISTINCTIVE_FORMATS)), 1.0).otherwise(forest(x["features"])).alias("score")
+    ))
     return docs.withColumn("secrets", F.filter(scored, lambda x: x["score"] >= threshold))
 
 

@@ -45,3 +45,13 @@ def test_secrets_are_found_and_masked(spark, odd_docs, no_docs):
     assert all(not r["secrets"] for r in secret_scan.scan(odd_docs, forest).collect())
     assert secret_scan.scan(no_docs, forest).count() == 0
     assert secret_scan.labelled_by_format(no_docs).count() == 128
+
+
+def test_secrets_next_to_their_names_and_without_any(spark, no_docs):
+    # Keys made up for the test.
+    key = hashlib.sha1(b"made up").hexdigest()
+    code, cloud = "ghp_" + key[:36], "AKIA" + key[:16].upper()
+    texts = [(f"API_TOKEN={code}", code), (f"see example.org/?token={key}&page=2", key), (f"GITHUB_API_TOKEN_2={key}", key), (f"we found {cloud} there", cloud)]
+    forest = secret_scan.train_forest(secret_scan.labelled_by_format(no_docs))
+    for r in secret_scan.scan(spark.createDataFrame(texts, "text string, key string"), forest).collect():
+        assert [s["token"] for s in r["secrets"]] == [r["key"]]
