@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm import chat, decontamination, language_model, neighbours, packing, quality, repeats, secret_scan, simhash, token_cache
+from lumbung.config import run_store
+from lumbung.llm import (
+    chat, decontamination, language_model, line_dedup, manifest, neighbours, packing, quality, repeats, secret_scan,
+    simhash, token_cache, whitening,
+)
 from lumbung.llm.storage import scratch_path, stored
 
 FOLDS = 5
@@ -99,3 +103,30 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings within each label."""
     return neighbours.near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), threshold=0.98)
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding, one row for each."""
+    vectors = whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "embedding", components=16)
+    parts = F.posexplode(F.arrays_zip("whitening.whitened", "whitening.explained")).alias("at", "part")
+    return vectors.select("vec_id", "whitening", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "whitening.n",
+        F.expr("try_cast(whitening.deviation AS bigint)").alias("deviation"),
+        "part.whitened", "part.explained", "whitening.identity_error",
+    )
+
+
+def drop_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of the documents without lines that an earlier one holds."""
+    index = line_dedup.LineIndex(run_store(spark, "line-index"))
+    kept = line_dedup.drop_repeated_lines(_documents(spark, sf_dir), index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def audit_documents(documents: DataFrame, received_text: Column) -> DataFrame:
+    """Checks every document, with its text as received, against the Merkle tree of all."""
+    received = [received_text if name == "text" else F.col(name) for name in DOCUMENT_FIELDS]
+    return manifest.audit(documents, DOCUMENT_FIELDS, received)
