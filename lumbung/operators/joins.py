@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.operators.sequence import ordered_last
 
 # NULL child keys are spread over this many salts; parents only have salt 0.
 NULL_KEY_SALTS = 1024
@@ -62,3 +63,22 @@ def latest_value_per_key(
         .agg(best.alias("_best"))
         .select(key, F.col("_best._v").alias(alias or value))
     )
+
+
+def as_of_join(
+    facts: DataFrame, at: Column, history: DataFrame, since: Column, by: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Each row of `facts` with the `values` that held just before its time `at`.
+
+    These come from the `history` row of the same `by` columns with the latest `since` before
+    `at`, and are NULL if there is none. Facts are neither dropped nor multiplied. Both sides are sorted
+    together by time, and the values handed down from row to row, so a key that owns much of
+    either table is split over many tasks.
+    """
+    held = F.struct(*values)
+    rows = facts.select(*by, at.alias("_time"), F.lit(0).alias("_kind"), F.struct("*").alias("_fact"))
+    # At equal times facts come first: what starts at that moment doesn't hold before it.
+    starts = history.select(*by, since.alias("_time"), F.lit(1).alias("_kind"), held.alias("_held"))
+    both = rows.unionByName(starts, allowMissingColumns=True)
+    filled = ordered_last(both, "_held", ["_time", "_kind"], by, out="_holds")
+    return filled.where("_kind = 0").select("_fact.*", *[F.col(f"_holds.{name}").alias(name) for name in values])

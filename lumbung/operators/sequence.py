@@ -29,8 +29,49 @@ def ordered_lag(
     The range-partitioned rows are checkpointed once (one extra write of the
     input), so the pieces are the same in every branch that reads them.
     """
-    spark = df.sparkSession
     by = list(by)
+    sort_keys, ranged = _pieces(df, value, order, by, num_partitions)
+    within = Window.partitionBy("_piece", *by).orderBy(*sort_keys)
+    pieces = ranged.withColumn("_lag", F.lag("_v").over(within)).withColumn("_rn", F.row_number().over(within))
+    ends = pieces.groupBy("_piece", *by).agg(F.max_by("_v", "_rn").alias("_last"))
+    joined = _carried(pieces, ends, F.lag("_last").over(Window.partitionBy(*by).orderBy("_piece")), by)
+    previous = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
+    return joined.withColumn(out, previous).drop(*_helpers(order), "_lag", "_rn", "_carry")
+
+
+def ordered_last(
+    df: DataFrame,
+    value: str | Column,
+    order: Sequence[str | Column],
+    by: Sequence[str] = (),
+    out: str = "last_value",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Adds `out`: the latest `value` that isn't NULL at or before each row in `order`, within each `by` group.
+
+    Groups of any size stay parallel, in the way of `ordered_lag`. Of rows with equal
+    sort keys, any may come first.
+    """
+    by = list(by)
+    sort_keys, ranged = _pieces(df, value, order, by, num_partitions)
+    within = Window.partitionBy("_piece", *by).orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = ranged.withColumn("_seen", F.last("_v", ignorenulls=True).over(within))
+    times = F.struct(*[F.col(name) for name in _helpers(order) if name.startswith("_o")])
+    ends = ranged.groupBy("_piece", *by).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), times)).alias("_last"))
+    earlier = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    joined = _carried(pieces, ends, F.last("_last", ignorenulls=True).over(earlier), by)
+    return joined.withColumn(out, F.coalesce("_seen", "_carry")).drop(*_helpers(order), "_seen", "_carry")
+
+
+def _helpers(order: Sequence) -> list[str]:
+    return [f"_o{i}" for i in range(len(order))] + ["_v", "_piece"]
+
+
+def _pieces(
+    df: DataFrame, value: str | Column, order: Sequence[str | Column], by: list[str], num_partitions: int | None
+) -> tuple[list[Column], DataFrame]:
+    """The sort keys, and the rows range-partitioned on (by, order) with their `_piece`, stored once."""
+    spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     val = F.col(value) if isinstance(value, str) else value
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,18 +83,16 @@ def ordered_lag(
     # Range bounds come from a sample, so every use of the pieces must read one
     # materialised copy; a reliable checkpoint also survives a lost executor.
     shared_folder(spark)
-    ranged = ranged.checkpoint(eager=True)
-    within = Window.partitionBy("_piece", *by).orderBy(*sort_keys)
-    pieces = ranged.withColumn("_lag", F.lag("_v").over(within)).withColumn("_rn", F.row_number().over(within))
-    ends = pieces.groupBy("_piece", *by).agg(F.max_by("_v", "_rn").alias("_last"))
-    carry = ends.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy("_piece"))
-    ).select(F.col("_piece").alias("_cp"), *[F.col(b).alias(f"_cb_{b}") for b in by], "_carry")
+    return sort_keys, ranged.checkpoint(eager=True)
+
+
+def _carried(pieces: DataFrame, ends: DataFrame, carried: Column, by: list[str]) -> DataFrame:
+    """Adds `_carry`: what a group's earlier pieces hand to each piece, from one summary row per piece."""
+    carry = ends.withColumn("_carry", carried).select(
+        F.col("_piece").alias("_cp"), *[F.col(b).alias(f"_cb_{b}") for b in by], "_carry"
+    )
     match = F.col("_piece") == F.col("_cp")
     for b in by:
         match = match & F.col(b).eqNullSafe(F.col(f"_cb_{b}"))
     # One summary row per (piece, group): the join can neither drop nor multiply rows.
-    joined = pieces.join(carry, match, "left").drop("_cp", *[f"_cb_{b}" for b in by])
-    previous = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-    helpers = [f"_o{i}" for i in range(len(order_cols))] + ["_v", "_piece", "_lag", "_rn", "_carry"]
-    return joined.withColumn(out, previous).drop(*helpers)
+    return pieces.join(carry, match, "left").drop("_cp", *[f"_cb_{b}" for b in by])
