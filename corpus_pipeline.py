@@ -1,7 +1,9 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return the
-columns of `documents`; the last returns the pieces of packed training sequences.
+columns of `documents`, and any further ones, unchanged; the last returns the pieces of packed
+training sequences. Every row counts as a document of its own, also if it has no id or
+shares one. NULL texts count as empty; a table without rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -15,33 +17,45 @@ from lumbung.llm import decontamination, packing, quality, secret_scan, simhash
 from lumbung.llm.storage import stored
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """`row` (a number for each row, written once so that it never changes), `text` and the whole `document`."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("document")), "rows")
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that the quality classifier rejects; it learns from the labels at hand."""
-    described = docs.withColumn("statistics", quality.statistics_column(F.col("text")))
+    described = docs.select(F.struct("*").alias("document"), quality.statistics_column(F.col("text")).alias("statistics"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = quality.train(described.select("doc_id", "statistics").join(labels, "doc_id"))
-    return quality.classify(described, model).where(F.col("predicted") == 1).select(docs.columns)
+    model = quality.train(described.select("document.doc_id", "statistics").join(labels, "doc_id"))
+    return quality.classify(described, model).where(F.col("predicted") == 1).select("document.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, bits=3)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies: the one with the smallest id, if any has one."""
+    rows = with_row_ids(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), words=3, bits=3)
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    first = groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    )
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that contain an item of the benchmark."""
+    rows = with_row_ids(docs)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_items(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.find_items(rows.select(F.col("row").alias("doc_id"), "text"), items)
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces credentials inside texts by a mask; every document stays."""
+    """Replaces credentials inside texts by a mask, and counts `n_chars` anew; every document stays."""
     forest = secret_scan.train_forest(stored(secret_scan.labelled_by_format(docs), "findings"))
-    masked = secret_scan.scan(docs, forest).withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    scanned = secret_scan.scan(docs.select("text", F.struct("*").alias("document")), forest)
+    masked = scanned.select("document", secret_scan.redact(F.col("text"), F.col("secrets")).alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*[changed.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
