@@ -20,6 +20,7 @@ from lumbung.llm.attention import CONTEXT, Trainer, Vocabulary, start, text_scor
 from lumbung.llm.encoder import encoder
 from lumbung.llm.storage import stored
 from lumbung.llm.text_arrays import WordBlock, blocks, column_bytes
+from lumbung.llm.workers import lean
 
 COMMON_WORDS = 1 << 17
 BATCH = 64
@@ -74,19 +75,25 @@ def train_model(docs: DataFrame, tokenizer: str, ids: int, rounds: int = 2) -> t
     end = ids - 1
 
     def prepare(batches):
+        # One row of counts per task, and many small ones of windows, so that no reader holds much at once.
+        counts = np.zeros(ids)
         for batch in batches:
             texts = [canonical(text) for text in column_bytes(batch.column("text"))]
-            for a, b in blocks(texts, 16 << 20):
+            for a, b in blocks(texts, 2 << 20):
                 encoded = encoder(tokenizer).ids(texts[a:b])
                 stream = np.concatenate([part for row in encoded for part in (row, [end])]).astype(np.int64)
-                counts = np.bincount(stream, minlength=ids).astype(np.float64)
+                counts += np.bincount(stream, minlength=ids)
                 # Each token is the target of a window; the last one goes on with the first text.
                 at = np.arange(0, len(stream), CONTEXT)[:, None] + np.arange(-1, CONTEXT)
                 windows = stream.astype(np.uint32).take(at, mode="wrap")
-                yield pa.RecordBatch.from_pydict({"vector": [counts.tobytes()], "weight": [1.0], "windows": [windows.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"vector": pa.nulls(1, pa.binary()), "weight": [0.0], "windows": [windows.tobytes()]})
+        if counts.any():
+            yield pa.RecordBatch.from_pydict({"vector": [counts.tobytes()], "weight": [1.0], "windows": pa.nulls(1, pa.binary())})
 
-    prepared = stored(docs.select("text").mapInArrow(prepare, "vector binary, weight double, windows binary"), "windows")
-    mean, weight = _averaged(prepared.select("vector", "weight"))
+    prepared = stored(
+        docs.select("text").mapInArrow(lean(prepare), "vector binary, weight double, windows binary"), "windows"
+    )
+    mean, weight = _averaged(prepared.where("vector IS NOT NULL").select("vector", "weight"))
     words = Vocabulary.of(mean * weight if weight else np.ones(ids))
     model = start(len(words.first))
     for number in range(rounds if weight else 0):
@@ -96,15 +103,18 @@ def train_model(docs: DataFrame, tokenizer: str, ids: int, rounds: int = 2) -> t
             first, known = shared.value
             trainer, draw = Trainer(first, 1.2e-2 / (1 + 2 * number)), np.random.default_rng([number, TaskContext.get().partitionId()])
             for batch in batches:
-                for raw in batch.column("windows").to_pylist():
-                    windows = np.frombuffer(raw, np.uint32).reshape(-1, CONTEXT + 1).astype(np.int64)
-                    windows = windows[draw.permutation(len(windows))]
+                for raw in batch.column("windows"):
+                    windows = np.frombuffer(raw.as_buffer(), np.uint32).reshape(-1, CONTEXT + 1)
+                    order = draw.permutation(len(windows))
                     for a in range(0, len(windows), BATCH):
-                        trainer.step(known, windows[a : a + BATCH, :-1], windows[a : a + BATCH, 1:])
+                        part = windows[order[a : a + BATCH]].astype(np.int64)
+                        trainer.step(known, part[:, :-1], part[:, 1:])
             if trainer.steps:
                 yield pa.RecordBatch.from_pydict({"vector": [_flat(trainer.model).tobytes()], "weight": [float(trainer.steps)]})
 
-        mean, steps = _averaged(prepared.select("windows").mapInArrow(learn, "vector binary, weight double"))
+        mean, steps = _averaged(
+            prepared.where("windows IS NOT NULL").select("windows").mapInArrow(lean(learn), "vector binary, weight double")
+        )
         model = _shaped(mean, model) if steps else model
     return model, words
 
@@ -124,7 +134,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             words, n = np.unique(block.hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(lean(count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, learning: Column, tokenizer: str, ids: int) -> DataFrame:
@@ -171,7 +181,7 @@ def score_texts(docs: DataFrame, learning: Column, tokenizer: str, ids: int) ->
             row += size
 
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_common long, base double, score double, rare array<long>"
+        lean(score), "row long, doc_id long, n_tokens long, n_common long, base double, score double, rare array<long>"
     ), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     rare = rare.join(words, "word", "left").groupBy("row").agg(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lumbung.llm.encoder import encoder
 from lumbung.llm.storage import stored
 from lumbung.llm.text_arrays import blocks, column_bytes
+from lumbung.llm.workers import lean
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -92,10 +93,10 @@ def pack(
 
     Takes `doc_id, text, source` and ignores other columns. A document is its token ids
     and then `end_id`; null texts are empty, so every row yields at least that id. Rows
-    of one source form a queue; a null source counts as the empty name, and sources
-    beyond the `queues` - 1 with most rows share one queue. `targets` gives a share of
-    each window by source (missing or not positive: as if absent from `targets`, its
-    part of all tokens); without it windows follow the corpus.
+    of one source form a queue; a null source counts as the empty name, and a source
+    with a target has a queue of its own, and so have the largest others, up to `queues` - 1 in
+    all; the rest share one. `targets` gives a share of each window by source (missing or
+    not positive: as if absent from `targets`, its part of all tokens); without it windows follow the corpus.
 
     Returns one row per piece: `doc_id`, `start` within the document, `length`, `ids`
     (little-endian unsigned 32-bit), `doc_tokens`, `sequence_id`, and `offset` in the
@@ -103,15 +104,19 @@ def pack(
     """
     spark = docs.sparkSession
     source = F.coalesce("source", F.lit(""))
-    largest = docs.groupBy(source.alias("name")).count().orderBy(F.desc("count"), "name").limit(queues - 1)
-    names = sorted(row["name"] for row in largest.collect())
+    wanted = sorted(name for name, share in (targets or {}).items() if share > 0)
+    if len(wanted) > queues - 1:
+        raise ValueError(f"{len(wanted)} sources have targets, but there are only {queues - 1} queues for them")
+    others = docs.where(~source.isin(wanted)) if wanted else docs
+    largest = others.groupBy(source.alias("name")).count().orderBy(F.desc("count"), "name").limit(queues - 1 - len(wanted))
+    names = sorted(wanted + [row["name"] for row in largest.collect()])
     queue = F.coalesce(F.array_position(F.array(*map(F.lit, names)), source), F.lit(0)) if names else F.lit(0)
 
     def encode(batches):
         block, served = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             texts, queues_ = column_bytes(batch.column("text")), batch.column("queue").to_pylist()
-            for a, b in blocks(texts, 8 << 20):
+            for a, b in blocks(texts, 4 << 20):
                 ids = [np.append(row, np.uint32(end_id)) for row in encoder(tokenizer).ids(texts[a:b])]
                 before = []
                 for name, row in zip(queues_[a:b], ids):
@@ -128,7 +133,7 @@ def pack(
 
     tokens = stored(
         docs.select(F.col("doc_id").cast("long"), queue.cast("long").alias("queue"), "text").mapInArrow(
-            encode, "doc_id long, queue long, block long, before long, doc_tokens long, ids binary"
+            lean(encode), "doc_id long, queue long, block long, before long, doc_tokens long, ids binary"
         ),
         "tokens",
     )
@@ -166,4 +171,4 @@ def pack(
 
     return tokens.join(starts, ["queue", "block"]).select(
         "doc_id", "queue", "before", "first", "doc_tokens", "ids"
-    ).mapInArrow(place, PIECES)
+    ).mapInArrow(lean(place), PIECES)

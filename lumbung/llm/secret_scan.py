@@ -116,6 +116,9 @@ def scan(docs: DataFrame, forest: Callable[[Column], Column], threshold: float =
 
 
 def redact(text: Column, secrets: Column) -> Column:
-    """The text with every found token replaced by a mask."""
-    tokens = F.array_distinct(F.transform(secrets, lambda x: x["token"]))
-    return F.aggregate(tokens, text, lambda kept, token: F.replace(kept, token, F.lit(MASK)))
+    """The text with every found token replaced by a mask.
+
+    Longer tokens go first: one that begins or ends with another is masked as a whole.
+    """
+    tokens = F.array_distinct(F.transform(secrets, lambda x: F.struct(F.length(x["token"]), x["token"].alias("token"))))
+    return F.aggregate(F.sort_array(tokens, asc=False), text, lambda kept, found: F.replace(kept, found["token"], F.lit(MASK)))

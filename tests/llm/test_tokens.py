@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lumbung.llm.encoder import TokenEncoder
@@ -84,3 +85,13 @@ def test_checksum_of_ids_matches_zlib(spark):
 
     row = spark.createDataFrame([(bytearray(b"\x01\0\0\0"),)], "ids binary").select(F.crc32("ids")).first()
     assert row[0] == zlib.crc32(b"\x01\0\0\0")
+
+
+def test_a_source_with_a_target_always_has_its_own_queue(spark):
+    rows = [(i, "a b c d e f g h " * 20, f"s{i % 300}") for i in range(900)] + [(900 + i, "x y z " * 400, "rare") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack(docs, path("byte_bpe_50k.json"), window=512, targets={"rare": 0.5}, queues=8)
+    first = pieces.where("sequence_id < 4").groupBy((F.col("doc_id") >= 900).alias("rare")).agg(F.sum("length").alias("n"))
+    assert {row.rare: row.n for row in first.collect()}[True] >= 500
+    with pytest.raises(ValueError, match="have targets"):
+        pack(docs, path("byte_bpe_50k.json"), targets={f"s{i}": 1.0 for i in range(9)}, queues=8)
