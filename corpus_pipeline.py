@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.llm import decontamination, packing, quality, secret_scan, simhash
 from lumbung.llm.storage import stored
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """`row` (a number for each row, written once so that it never changes), `text` and the whole `document`."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("document")), "rows")
+def text_key() -> Column:
+    """Names a text where ids may be missing or repeated; rows with equal texts share every decision."""
+    return F.xxhash64("text")
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,21 +32,25 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id, if any has one."""
-    rows = with_row_ids(docs)
-    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), words=3, bits=3)
-    ids = rows.select("row", F.col("document.doc_id").alias("id"))
-    first = groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    groups = simhash.near_duplicates(docs.select(text_key().alias("doc_id"), "text"), words=3, bits=3)
+    first = docs.groupBy(text_key().alias("copy")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"))
+    chosen = groups.select(F.col("doc_id").alias("copy"), "component_id").distinct().join(first, "copy")
+    chosen = chosen.groupBy("component_id").agg(F.min(F.struct("first", "copy")).alias("best")).select(
+        "best.copy", F.col("best.first.doc_id").alias("id")
     )
-    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
+    rows = docs.select(text_key().alias("own"), F.col("doc_id").alias("own_id"), F.struct("*").alias("document"))
+    kept = rows.join(chosen, (F.col("own") == F.col("copy")) & F.col("own_id").eqNullSafe(F.col("id")))
+    # Rows that agree in id and text are copies too.
+    repeats = Window.partitionBy("own", "own_id").orderBy("own")
+    return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that contain an item of the benchmark."""
-    rows = with_row_ids(docs)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_items(rows.select(F.col("row").alias("doc_id"), "text"), items)
-    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
+    found = decontamination.find_items(docs.select(text_key().alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked"))
+    rows = docs.select(text_key().alias("own"), F.struct("*").alias("document"))
+    return rows.join(found.distinct(), F.col("own") == F.col("leaked"), "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
