@@ -351,14 +351,19 @@ def refresh_service_mart(
     mart: DataFrame,
     loaded_at: _dt.datetime,
     refresh_profiles: bool = True,
+    replaced: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuilds every (customer_id, year) that `batch` brings a dated ticket to, from all `tickets`.
 
+    `replaced` holds the former rows of corrected tickets, whose customer-years are rebuilt too.
     With `refresh_profiles`, rows whose customer's latest car, name or address
     changed are rebuilt too. A NULL customer_id is a key of its own here, so
     matching is NULL-safe.
     """
-    touched = batch.where(F.col("service_date").isNotNull()).select(
+    moved = batch.select("customer_id", "service_date")
+    if replaced is not None:
+        moved = moved.unionByName(replaced.select("customer_id", "service_date"))
+    touched = moved.where(F.col("service_date").isNotNull()).select(
         "customer_id", F.year("service_date").cast("int").alias("periode")
     )
     if refresh_profiles:

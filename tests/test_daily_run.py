@@ -122,6 +122,43 @@ def test_the_run_after_a_blocked_day_catches_up(spark, store, tmp_path, blocked)
         full["stg_after_sales"], full["stg_sales"], full["stg_customers"], full["stg_customer_addresses"], T2))
 
 
+def test_extracts_of_new_rows_only_survive_a_blocked_day(spark, store, tmp_path):
+    """Day 2 is blocked at bronze, and day 3 repeats none of its rows but the faulty one; a ticket moves to another year."""
+    for day in (1, 2, 3):
+        _drop(str(tmp_path), f"branch_000/customer_addresses_2025010{day}.csv",
+              [f"{day},{day},Jl. {day},Kota Lirang,Jawa Lor,2025-01-0{day} 18:00:00.000\n"])
+
+    def run(day, customers, sales, tickets):
+        raw = {
+            "customers_raw": spark.createDataFrame(customers, CUSTOMERS_RAW),
+            "sales_raw": spark.createDataFrame(sales, SALES_RAW),
+            "after_sales_raw": spark.createDataFrame(tickets, AFTER_SALES_RAW),
+        }
+        return daily_run(spark, store, raw, str(tmp_path), dt.date(2025, 1, day), dt.datetime(2026, 8, day), raise_on_failure=False)
+
+    new_sales = SALES_DAY2[len(SALES_DAY1):]
+    new_tickets = TICKETS_DAY2[len(TICKETS_DAY1):]
+    moved = ("T100-a0000", "AAA0001AAA", 2, "KARSA", "2026-02-01", "PM", "2026-02-01 10:00:00.000")
+    faulty = (None, 1, "KARSA", "2025-04-01", "310.000.000", "2025-04-01 10:00:00.000")
+    put_right = ("AAA0009AAA", *faulty[1:])
+    assert run(1, CUSTOMERS, SALES_DAY1, TICKETS_DAY1).layers_run == ["bronze", "silver", "gold"]
+    assert run(2, CUSTOMERS[:2], [*new_sales, faulty], new_tickets).layers_run == ["bronze"]
+    assert run(3, CUSTOMERS[:1], [put_right], [moved]).layers_run == ["bronze", "silver", "gold"]
+
+    tickets = [row for row in TICKETS_DAY2 if row[0] != moved[0]] + [moved]
+    full = build_silver({
+        "customers_raw": spark.createDataFrame(CUSTOMERS, CUSTOMERS_RAW),
+        "sales_raw": spark.createDataFrame([*SALES_DAY2, put_right], SALES_RAW),
+        "after_sales_raw": spark.createDataFrame(tickets, AFTER_SALES_RAW),
+        "customer_addresses_raw": store.read("bronze", BRONZE_ADDRESSES),
+    }, T2)
+    for name, stored in (("stg_sales", "sales"), ("stg_after_sales", "after_sales"), ("stg_customers", "customers")):
+        assert _rows(store.read("silver", stored)) == _rows(full[name])
+    assert _rows(store.read("gold", "dm_sales_by_model")) == _rows(gold.dm_sales_by_model(full["stg_sales"], T2))
+    assert _rows(store.read("gold", "dm_customer_service")) == _rows(gold.dm_customer_service(
+        full["stg_after_sales"], full["stg_sales"], full["stg_customers"], full["stg_customer_addresses"], T2))
+
+
 def test_conform_fails_on_missing_declared_column(spark):
     df = spark.createDataFrame([("v", 1)], "vin string, customer_id bigint")
     with pytest.raises(MissingColumnError):
