@@ -41,6 +41,9 @@ LAST_MONTH_AS_OF = _dt.date(2026, 7, 15)
 RECORD_AGE_AS_OF = _dt.date(2026, 7, 1)
 
 
+EMPTY_SPAN = (_dt.date(2021, 1, 1), _dt.date(2021, 1, 1))
+
+
 def _sales(spark, folder) -> DataFrame:
     return silver.stg_sales(read_raw(spark, folder, "sales_raw"), DEFAULT_LOADED_AT)
 
@@ -55,18 +58,22 @@ def business_span(spark: SparkSession, folder: str) -> tuple[_dt.date, _dt.date]
     """First and last day (exclusive end) of the typed invoice and service dates in the raw tables.
 
     A narrow scan of two columns and one aggregate; no deduplication is needed
-    to find the span. Placeholders such as 9999-12-31 don't count.
+    to find the span. Placeholders such as 9999-12-31 don't count. Without any date the span is empty.
     """
     sales = read_raw(spark, folder, "sales_raw").select(parse_date("invoice_date").alias("d"))
     tickets = read_raw(spark, folder, "after_sales_raw").select(parse_date("service_date").alias("d"))
     days = sales.unionByName(tickets).where(F.col("d").between(*PLAUSIBLE_DAYS))
     lo, hi = days.agg(F.min("d"), F.max("d")).first()
+    if lo is None:
+        return EMPTY_SPAN
     return lo, hi + _dt.timedelta(days=1)
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The day-level date dimension over the business span."""
     start, end = business_span(spark, folder)
+    if (start, end) == EMPTY_SPAN:
+        return calendars.date_dimension(spark, start, end + _dt.timedelta(days=1)).limit(0)
     return calendars.date_dimension(spark, start, end)
 
 

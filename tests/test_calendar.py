@@ -123,3 +123,10 @@ def test_fiscal_jobs_keep_every_day_and_sale(spark, tmp_path):
     rows = calendar_jobs.sales_by_fiscal_period(spark, str(tmp_path)).collect()
     assert sum(r.unit_terjual for r in rows) == 4
     assert sum(r.unit_terjual for r in rows if r.fiscal_year_number is None) == 1
+
+
+def test_tables_without_dates_give_empty_calendars(spark, tmp_path):
+    for name, schema in (("sales_raw", SALES_RAW), ("after_sales_raw", AFTER_SALES_RAW)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (calendar_jobs.date_dimension, calendar_jobs.fiscal_year_dates, calendar_jobs.fiscal_periods):
+        assert job(spark, str(tmp_path)).collect() == []
