@@ -59,15 +59,9 @@ def stg_sales(sales_raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
     return latest.select(*typed.columns, _stamp(loaded_at))
 
 
-def stg_after_sales(
-    after_sales_raw: DataFrame, sales_raw: DataFrame, loaded_at: _dt.datetime
-) -> DataFrame:
-    """One row per raw ticket; VIN and model upper-cased, dates typed, orphans flagged.
-
-    A ticket is an orphan when its upper-cased VIN equals the upper-cased VIN of no
-    raw sales row (untrimmed); a NULL VIN is an orphan.
-    """
-    tickets = after_sales_raw.select(
+def typed_tickets(after_sales_raw: DataFrame) -> DataFrame:
+    """Raw tickets with VIN and model upper-cased and dates typed."""
+    return after_sales_raw.select(
         "service_ticket",
         F.upper("vin").alias("vin"),
         "customer_id",
@@ -76,6 +70,17 @@ def stg_after_sales(
         "service_type",
         parse_timestamp("created_at").alias("created_at"),
     )
+
+
+def stg_after_sales(
+    after_sales_raw: DataFrame, sales_raw: DataFrame, loaded_at: _dt.datetime
+) -> DataFrame:
+    """One row per raw ticket; VIN and model upper-cased, dates typed, orphans flagged.
+
+    A ticket is an orphan when its upper-cased VIN equals the upper-cased VIN of no
+    raw sales row (untrimmed); a NULL VIN is an orphan.
+    """
+    tickets = typed_tickets(after_sales_raw)
     sold = sales_raw.select(F.upper("vin").alias("vin"))
     flagged = flag_orphans(tickets, F.col("vin"), sold, "is_orphan_vin")
     return flagged.select(
@@ -91,14 +96,9 @@ def stg_after_sales(
     )
 
 
-def stg_customer_addresses(addresses_raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
-    """Each customer's newest landed address, trimmed, with places in sentence case.
-
-    NULL customer_id rows form one group. Newest is the greatest parsed created_at,
-    then the greatest id (NULL last); the remaining columns only make the choice
-    repeatable.
-    """
-    typed = addresses_raw.select(
+def typed_addresses(addresses_raw: DataFrame) -> DataFrame:
+    """Landed addresses, trimmed, with places in sentence case and typed times."""
+    return addresses_raw.select(
         "id",
         "customer_id",
         F.trim("address").alias("address"),
@@ -106,6 +106,16 @@ def stg_customer_addresses(addresses_raw: DataFrame, loaded_at: _dt.datetime) ->
         sentence_case("province").alias("province"),
         parse_timestamp("created_at").alias("created_at"),
     )
+
+
+def stg_customer_addresses(addresses_raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+    """Each customer's newest landed address, trimmed, with places in sentence case.
+
+    NULL customer_id rows form one group. Newest is the greatest parsed created_at,
+    then the greatest id (NULL last); the remaining columns only make the choice
+    repeatable.
+    """
+    typed = typed_addresses(addresses_raw)
     latest = latest_per_key(
         typed,
         ["customer_id"],

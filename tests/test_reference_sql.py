@@ -5,7 +5,9 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from lumbung.plans import address_history, calendar_jobs, check_jobs, retention, warehouse_jobs
+from lumbung.plans import (
+    address_history, calendar_jobs, check_jobs, issue_log, orphan_vins, restatements, retention, warehouse_jobs,
+)
 
 CASES = {
     "extract_raw_tables": (warehouse_jobs.extract_raw_tables, warehouse_jobs.EXTRACT_RAW_TABLES_SQL),
@@ -30,6 +32,9 @@ CASES["service_interval_by_model"] = (
 CASES["monthly_service_summary"] = (warehouse_jobs.monthly_service_summary, warehouse_jobs.MONTHLY_SERVICE_SUMMARY_SQL)
 CASES["services_with_address_of_day"] = (
     address_history.services_with_address_of_day, address_history.SERVICES_WITH_ADDRESS_OF_DAY_SQL)
+CASES["restate_monthly_sales"] = (restatements.restate_monthly_sales, restatements.RESTATE_MONTHLY_SALES_SQL)
+CASES["resolve_orphan_tickets"] = (orphan_vins.resolve_orphan_tickets, orphan_vins.RESOLVE_ORPHAN_TICKETS_SQL)
+CASES["track_quality_issues"] = (issue_log.track_quality_issues, issue_log.TRACK_QUALITY_ISSUES_SQL)
 for _job in ("build_stg_customers", "build_stg_sales", "build_stg_after_sales", "build_stg_customer_addresses",
              "build_dm_sales_by_model", "build_dm_customer_service", "bronze_quality_report",
              "silver_quality_report", "gold_quality_report", "late_safe_sales_load", "refresh_sales_mart_periods", "refresh_customer_service_mart",
