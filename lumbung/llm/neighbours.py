@@ -163,29 +163,8 @@ def _links_within(members: DataFrame, threshold: float) -> DataFrame:
     return _paired_blocks(members).groupBy("component", "low", "high").applyInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, size: int = 10, recall: float = 0.99, rounds: int = 6) -> DataFrame:
-    """`vec_id, n_links, component_id, kept` for each row of `rows` (`vec_id, embedding, label`).
-
-    Vectors link at a cosine of `threshold` or more when their labels are equal and not
-    null. Those that are null, empty, zero, or hold null or non-finite components link with
-    nothing, nor do lengths other than the commonest. `n_links` counts directly linked
-    rows, `component_id` is the smallest id that links reach, and `kept` marks the row that
-    has it. Equal vectors are compared once; repeated rows count as vectors of their own.
-    If `rounds` rounds don't reach `recall`, every two vectors of a label are compared.
-    """
-    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.col("label").alias("label"))
-    sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    rows = rows.withColumn("sound", F.coalesce(sound & F.col("label").isNotNull(), F.lit(False)))
-    width = rows.where("sound").groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    apart = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")]
-    if width is None:
-        return rows.select("vec_id", *apart, F.lit(True).alias("kept"))
-    rows = rows.withColumn("sound", F.col("sound") & (F.size("embedding") == width["width"]))
-    content = F.sha2(F.concat_ws(",", "label", F.col("embedding").cast("array<string>")), 256)
-    rows = stored(rows.withColumn("content", F.when(F.col("sound"), content)), "vectors")
-    classes = rows.where("sound").groupBy("content").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")
-    )
+def _known_classes(classes: DataFrame, threshold: float, size: int, recall: float, rounds: int) -> DataFrame:
+    """`content, links, component_id` of distinct vectors of one length (`content, vec_id, copies, label, embedding`)."""
     vectors = stored(classes.withColumn("id", F.xxhash64("content")).withColumn("component", F.col("id")), "distinct-vectors")
     probes = stored(_probes(vectors, threshold), "probes")
     built = [row["id"] for row in probes.select("id").collect()]
@@ -216,9 +195,35 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, size: int =
     counts = _links_within(members, threshold)
     named = vectors.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     smallest = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    known = named.join(smallest, "component").join(counts, "id", "left").select(
+    return named.join(smallest, "component").join(counts, "id", "left").select(
         "content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "component_id"
     )
+
+
+def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, size: int = 10, recall: float = 0.99, rounds: int = 6) -> DataFrame:
+    """`vec_id, n_links, component_id, kept` for each row of `rows` (`vec_id, embedding, label`).
+
+    Vectors link at a cosine of `threshold` or more when their labels are equal and not
+    null. Those that are null, empty, zero, or hold null or non-finite components link with
+    nothing. Each length of vectors is searched for itself, since different ones never link.
+    `n_links` counts directly linked rows, `component_id` is the smallest id that links
+    reach, and `kept` marks the row that has it. Equal vectors are compared once; repeated rows count as vectors of their own.
+    If `rounds` rounds don't reach `recall`, every two vectors of a label are compared.
+    """
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.col("label").alias("label"))
+    sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    rows = rows.withColumn("sound", F.coalesce(sound & F.col("label").isNotNull(), F.lit(False)))
+    content = F.sha2(F.concat_ws(",", "label", F.col("embedding").cast("array<string>")), 256)
+    rows = stored(rows.withColumn("content", F.when(F.col("sound"), content)), "vectors")
+    classes = rows.where("sound").groupBy("content").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")
+    )
+    length = F.size("embedding")
+    lengths = [row[0] for row in rows.where("sound").select(length).distinct().collect()]
+    known = rows.select("content", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("component_id")).limit(0)
+    for width in sorted(lengths):
+        same = classes if len(lengths) == 1 else classes.where(length == width)
+        known = known.union(_known_classes(same, threshold, size, recall, rounds))
     return rows.join(known, "content", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

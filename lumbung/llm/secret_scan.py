@@ -1,8 +1,9 @@
-"""Credentials in documents: long tokens, sifted by a random forest.
+"""Credentials in documents: likely tokens, sifted by a random forest.
 
-A scan takes every long run of key-like characters with a digit as a candidate and
-describes it: its length, how often the kind of character changes, how much of it
-dictionary words cover, whether it is part of a path, and the words next to it. A random
+A scan takes as candidates every long run of key-like characters with a digit, and every
+value that is assigned to a credential's name, such as a short password, and
+describes them: length, how often the kind of character changes, how much of it dictionary
+words cover, whether it is part of a path, and the words next to it. A random
 forest, trained on labelled findings, removes false positives. Trained trees become SQL
 expressions, so that scanning is one pass over the rows, without a shuffle.
 """
@@ -19,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An equals sign ends a candidate: it assigns, or pads the end of a key.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
+KEY_LIKE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
+
+# A value after `password =`, `"api_key": "` and the like: up to the quote, or the end of the word.
+ASSIGNED = (
+    r"""(?<=[=:"']\s{0,2})(?<=(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential)[\w-]{0,8}["']?\s{0,2}[=:]\s{0,2}["']?)"""
+    r"""(?:(?<=["'])[^\s"']{6,}+|(?<!["'])[^\s"'<>,;&]{5,}[^\s"'<>,;&.:?)\]}])"""
+)
+CANDIDATE = f"{ASSIGNED}|{KEY_LIKE}"
 CONTEXT = 48
 
 # Words that name a credential.
@@ -35,6 +43,12 @@ DISTINCTIVE_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[
 # Hexadecimal keys of 32, 40 or 64 digits, which may be checksums as well.
 HEXADECIMAL = r"^(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 
+# Passwords that mix letters of both cases and digits.
+MIXED = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{8,}$"
+
+# What stands after a credential's name without being one.
+PLACEHOLDERS = ("required", "changeme", "undefined", "your_password", "optional", "getenv()", "example", "password")
+
 MASK = "[SECRET]"
 
 
@@ -65,16 +79,28 @@ def candidates_column(text: Column) -> Column:
 
 
 def labelled_by_format(docs: DataFrame) -> DataFrame:
-    """Candidates of `docs` as `features, label`: 1 for a distinctive format, or a hexadecimal key after a credential word.
+    """Candidates of `docs` as `features, label`: 1 for a distinctive format, a hexadecimal key after a
+    credential word, or a value of mixed characters assigned to one.
 
-    Sixty-four built examples of either kind come first, so that any corpus can train.
+    Sixty-four built examples of either kind come first, so that any corpus can train. Half
+    of them are short passwords and placeholders.
     """
     found = docs.select(F.explode(candidates_column(F.col("text"))).alias("found")).select("found.*")
-    known = F.rlike("token", F.lit(DISTINCTIVE_FORMATS)) | (F.rlike("token", F.lit(HEXADECIMAL)) & (F.col("features")[6] > 0))
+    named, assigned = F.col("features")[6] > 0, F.col("features")[7] > 0
+    known = (
+        F.rlike("token", F.lit(DISTINCTIVE_FORMATS)) | (F.rlike("token", F.lit(HEXADECIMAL)) & named)
+        | (F.rlike("token", F.lit(MIXED)) & named & assigned)
+    )
+    number, short = F.col("id").cast("string"), F.col("id") % 2 == 1
+    password = F.left(F.translate(F.base64(F.unhex(F.md5(number))), "+/=", "!#$"), (8 + F.col("id") % 9).cast("int"))
+    placeholder = F.element_at(F.array(*map(F.lit, PLACEHOLDERS)), (F.floor(F.col("id") / 2) % len(PLACEHOLDERS) + 1).cast("int"))
     examples = docs.sparkSession.range(64).select(
         F.explode(F.array(
-            F.struct(F.sha1(F.col("id").cast("string")).alias("token"), F.lit('token = "').alias("before"), F.lit(1.0).alias("label")),
-            F.struct(F.lpad(F.abs(F.xxhash64("id")).cast("string"), 16, "4").alias("token"), F.lit("number ").alias("before"), F.lit(0.0).alias("label")),
+            F.struct(F.when(short, password).otherwise(F.sha1(number)).alias("token"), F.lit('token = "').alias("before"), F.lit(1.0).alias("label")),
+            F.struct(
+                F.when(short, placeholder).otherwise(F.lpad(F.abs(F.xxhash64("id")).cast("string"), 16, "4")).alias("token"),
+                F.when(short, "password: ").otherwise("number ").alias("before"), F.lit(0.0).alias("label"),
+            ),
         )).alias("x")
     ).select(describe(F.col("x.token"), F.col("x.before"), F.lit(" ")).alias("features"), "x.label")
     return examples.union(found.select("features", known.cast("double").alias("label")))

@@ -45,3 +45,14 @@ def test_lone_pairs_are_found_when_the_search_falls_short(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(table, rounds=0).collect()}
     assert found == {i: i % 300 for i in range(600)}
+
+
+def test_vectors_of_every_length_link(spark):
+    draw = np.random.default_rng(6)
+    rows = []
+    for length, number in ((16, 40), (8, 20), (3, 2)):
+        for row in draw.normal(size=(number, length)):
+            rows += [(len(rows), row.tolist(), 1), (len(rows) + 1, (row * 2 + 0.001).tolist(), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (1, i // 2 * 2) for i in range(len(rows))}

@@ -55,3 +55,18 @@ def test_secrets_next_to_their_names_and_without_any(spark, no_docs):
     forest = secret_scan.train_forest(secret_scan.labelled_by_format(no_docs))
     for r in secret_scan.scan(spark.createDataFrame(texts, "text string, key string"), forest).collect():
         assert [s["token"] for s in r["secrets"]] == [r["key"]]
+
+
+def test_short_passwords_are_found_and_placeholders_left(spark, no_docs):
+    # Passwords made up for the test.
+    texts = [
+        ('password = "Xk9!pQ2z"', ["Xk9!pQ2z"]), ("db_password: 'mW4,tR8;vB'", ["mW4,tR8;vB"]), ("PWD=Hq7#Lz2pT9 then", ["Hq7#Lz2pT9"]),
+        ("connect with api_key=Zt5Rk8Wq2M&page=2", ["Zt5Rk8Wq2M"]), ('secret: "aB3$aB3$xYz19kLmN20pQrS"', ["aB3$aB3$xYz19kLmN20pQrS"]),
+        ("password: required", []), ("the password is given by post", []), ("password = changeme", []), ("A token: something small", []),
+        ("Secretary: Johnson", []), ('passwords "" or \'\'', []),
+    ]
+    forest = secret_scan.train_forest(secret_scan.labelled_by_format(no_docs))
+    rows = secret_scan.scan(spark.createDataFrame(texts, "text string, wanted array<string>"), forest)
+    for r in rows.withColumn("masked", secret_scan.redact(F.col("text"), F.col("secrets"))).collect():
+        assert [s["token"] for s in r["secrets"]] == r["wanted"], r["text"]
+        assert all(secret not in r["masked"] for secret in r["wanted"])
