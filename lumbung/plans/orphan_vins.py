@@ -35,12 +35,14 @@ def likely_cars(orphans: DataFrame, cars: DataFrame) -> DataFrame:
     candidate; without one, all cars one slip away are. Two texts one slip apart agree
     after leaving out at most one character of each, so the cars are found by an equality
     join on these shorter texts, then compared exactly. `sold_vin` is set if only one fits.
+    Both sides of that join are sorted and merged: Spark sizes them by the VINs alone, a
+    fraction of their shorter texts, and would broadcast tables that no driver can hold.
     """
     counted = orphans.groupBy("vin").agg(F.count("*").alias("tickets"))
     same = counted.join(cars.withColumnRenamed("vin", "car"), F.col("vin") == F.col("car"), "left")
     wanted = same.where(F.col("car").isNull()).select("vin", F.explode(_shortened(F.col("vin"))).alias("short"))
     offered = cars.select(F.col("vin").alias("near"), F.explode(_shortened(F.col("vin"))).alias("short"))
-    near = wanted.join(offered, "short").where(one_slip_apart(F.col("vin"), F.col("near"))).select("vin", "near").distinct()
+    near = wanted.join(offered.hint("merge"), "short").where(one_slip_apart(F.col("vin"), F.col("near"))).select("vin", "near").distinct()
     found = near.groupBy("vin").agg(F.count("*").alias("near_cars"), F.min("near").alias("near"))
     candidates = F.when(F.col("car").isNotNull(), F.lit(1).cast("long")).otherwise(F.coalesce("near_cars", F.lit(0)))
     return same.join(found, "vin", "left").select(

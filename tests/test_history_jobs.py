@@ -40,6 +40,12 @@ def test_orphans_find_the_car_one_slip_away(spark):
     }
 
 
+def test_shorter_texts_of_vins_are_never_broadcast(spark):
+    vins = spark.range(20).selectExpr("concat('ABC', 100 + id) AS vin")
+    plan = likely_cars(vins, vins)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [short" in plan and "HashJoin [short" not in plan
+
+
 def test_one_slip_matches_every_edit(spark):
     draw = random.Random(3)
     texts = ["".join(draw.choice("AB1") for _ in range(draw.randint(1, 5))) for _ in range(60)]
