@@ -40,18 +40,15 @@ def land_address_lines(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
         F.col("file_name").alias("_file_name"),
         F.col("line_no").alias("_line_no"),
     )
-    keyed = batch.where(F.col("id").isNotNull())
-    loose = batch.where(F.col("id").isNull()).dropDuplicates(LINEAGE_COLUMNS)
-    if stored is None:
-        return upsert_ranked(None, keyed, ["id"], address_order()).unionByName(loose)
-    stored_keyed = stored.where(F.col("id").isNotNull())
-    stored_loose = stored.where(F.col("id").isNull())
-    new_loose = loose.join(stored_loose.select(*LINEAGE_COLUMNS), LINEAGE_COLUMNS, "left_anti")
-    return (
-        upsert_ranked(stored_keyed, keyed, ["id"], address_order())
-        .unionByName(stored_loose)
-        .unionByName(new_loose)
-    )
+    # One ranking of all rows, so that the files are read only once.
+    rows = batch.withColumn("_new", F.lit(True))
+    if stored is not None:
+        rows = stored.withColumn("_new", F.lit(False)).unionByName(rows)
+    loose = F.col("id").isNull()
+    rows = rows.withColumns({f"_loose{c}": F.when(loose, F.col(c)) for c in LINEAGE_COLUMNS})
+    order = [F.when(loose, F.col("_new")).asc_nulls_first(), *address_order(), F.col("_new").asc()]
+    landed = upsert_ranked(None, rows, ["id", *[f"_loose{c}" for c in LINEAGE_COLUMNS]], order)
+    return landed.select(*ADDRESS_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def customer_addresses_raw(address_drops: DataFrame) -> DataFrame:

@@ -57,3 +57,10 @@ def test_one_shot_landing_equals_sequential_loads(spark):
     df = spark.createDataFrame(lines, ADDRESS_DROPS)
     got = sorted((tuple(r) for r in address_table_view(land_address_lines(None, df)).collect()), key=repr)
     assert got == sequential(lines)
+
+
+def test_landing_reads_each_line_once(spark):
+    lines = spark.createDataFrame([("b/f.csv", 1, 1, 1, "a", "c", "p", "2025-01-01 00:00:00")], ADDRESS_DROPS)
+    stored = land_address_lines(None, lines)
+    plan = land_address_lines(stored, lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 2
