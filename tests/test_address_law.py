@@ -3,8 +3,11 @@
 import datetime as dt
 import random
 
+from pyspark.sql.types import StructType
+
 from lumbung.plans.bronze import address_table_view, land_address_lines
-from lumbung.sources.schemas import ADDRESS_DROPS
+from lumbung.sources.address_files import typed_lines
+from lumbung.sources.schemas import ADDRESS_DROPS, ADDRESS_FILE
 
 
 def sequential(lines):
@@ -64,3 +67,10 @@ def test_landing_reads_each_line_once(spark):
     stored = land_address_lines(None, lines)
     plan = land_address_lines(stored, lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan ExistingRDD") == 2
+
+
+def test_column_names_are_read_in_the_header_only(spark):
+    raw = spark.createDataFrame([("Id", "customerId", "b/f.csv"), ("1", "2", "b/f.csv")], "_c0 string, _c1 string, _path string")
+    plan = typed_lines(raw, schema=StructType(ADDRESS_FILE.fields[:2]))._jdf.queryExecution().optimizedPlan().toString()
+    naming = [line for line in plan.splitlines() if "regexp_replace" in line]
+    assert naming and all("CASE WHEN (line_no" in line for line in naming)
