@@ -25,7 +25,7 @@ def ordered_lag(
     (by, order) instead, so a group larger than a partition is cut into pieces
     held by consecutive partitions. The lag is taken inside each piece; the first
     row of a piece takes the last value of the same group's previous piece, found
-    from one summary row per piece. Rows with equal sort keys stay in one piece.
+    from summary rows of each piece's first and last group. Rows with equal sort keys stay in one piece.
     The range-partitioned rows are checkpointed once (one extra write of the
     input), so the pieces are the same in every branch that reads them.
     """
@@ -33,7 +33,8 @@ def ordered_lag(
     sort_keys, ranged = _pieces(df, value, order, by, num_partitions)
     within = Window.partitionBy("_piece", *by).orderBy(*sort_keys)
     pieces = ranged.withColumn("_lag", F.lag("_v").over(within)).withColumn("_rn", F.row_number().over(within))
-    ends = pieces.groupBy("_piece", *by).agg(F.max_by("_v", "_rn").alias("_last"))
+    times = F.struct(*[F.col(name) for name in _helpers(order) if name.startswith("_o")])
+    ends = _cut_groups(ranged, by).groupBy("_piece", *by).agg(F.max_by("_v", times).alias("_last"))
     joined = _carried(pieces, ends, F.lag("_last").over(Window.partitionBy(*by).orderBy("_piece")), by)
     previous = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
     return joined.withColumn(out, previous).drop(*_helpers(order), "_lag", "_rn", "_carry")
@@ -57,7 +58,7 @@ def ordered_last(
     within = Window.partitionBy("_piece", *by).orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, 0)
     pieces = ranged.withColumn("_seen", F.last("_v", ignorenulls=True).over(within))
     times = F.struct(*[F.col(name) for name in _helpers(order) if name.startswith("_o")])
-    ends = ranged.groupBy("_piece", *by).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), times)).alias("_last"))
+    ends = _cut_groups(ranged, by).groupBy("_piece", *by).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), times)).alias("_last"))
     earlier = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     joined = _carried(pieces, ends, F.last("_last", ignorenulls=True).over(earlier), by)
     return joined.withColumn(out, F.coalesce("_seen", "_carry")).drop(*_helpers(order), "_seen", "_carry")
@@ -86,8 +87,16 @@ def _pieces(
     return sort_keys, ranged.checkpoint(eager=True)
 
 
+def _cut_groups(ranged: DataFrame, by: list[str]) -> DataFrame:
+    """The rows of each piece's first and last group: only these can go on in other pieces."""
+    group = F.struct(F.lit(0).alias("_all"), *by)
+    edges = ranged.groupBy("_piece").agg(F.min(group).alias("_first"), F.max(group).alias("_final"))
+    at_edge = group.eqNullSafe(F.col("_first")) | group.eqNullSafe(F.col("_final"))
+    return ranged.join(F.broadcast(edges), "_piece").where(at_edge).drop("_first", "_final")
+
+
 def _carried(pieces: DataFrame, ends: DataFrame, carried: Column, by: list[str]) -> DataFrame:
-    """Adds `_carry`: what a group's earlier pieces hand to each piece, from one summary row per piece."""
+    """Adds `_carry`: what a group's earlier pieces hand to each piece, from two summary rows per piece at most."""
     carry = ends.withColumn("_carry", carried).select(
         F.col("_piece").alias("_cp"), *[F.col(b).alias(f"_cb_{b}") for b in by], "_carry"
     )
@@ -95,4 +104,4 @@ def _carried(pieces: DataFrame, ends: DataFrame, carried: Column, by: list[str])
     for b in by:
         match = match & F.col(b).eqNullSafe(F.col(f"_cb_{b}"))
     # One summary row per (piece, group): the join can neither drop nor multiply rows.
-    return pieces.join(carry, match, "left").drop("_cp", *[f"_cb_{b}" for b in by])
+    return pieces.join(F.broadcast(carry), match, "left").drop("_cp", *[f"_cb_{b}" for b in by])

@@ -199,3 +199,11 @@ def test_ticket_concentration(spark):
     assert [(r.top_customer_tickets, r.all_tickets) for r in out] == [(6, 12)]
     assert ticket_concentration(tickets, top_n=1, max_share=0.5).count() == 0
     assert ticket_concentration(tickets, top_n=4, max_share=0.5).count() == 1
+
+
+def test_lags_of_many_groups_join_only_summaries(spark):
+    from lumbung.operators.sequence import ordered_lag
+
+    rows = spark.range(200).selectExpr("id % 100 AS grp", "id AS t")
+    plan = ordered_lag(rows, "t", ["t"], ["grp"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
