@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from lumbung.llm import attention
+from lumbung.llm import attention, language_model
 from lumbung.llm.encoder import encoder
 from lumbung.llm.language_model import score_texts, train_model
+from lumbung.llm.storage import stored
 
 
 def tokenizer():
@@ -50,6 +51,14 @@ def test_attention_learns_from_every_token(spark, sentence):
     assert changed[words.row[seen]].all()
 
 
+def test_windows_are_stored_in_small_rows(spark, sentence, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(language_model, "stored", lambda df, label: kept.setdefault(label, stored(df, label)))
+    train_model(spark.createDataFrame([(sentence(1, 4000),)], "text string"), tokenizer(), 50257, rounds=0)
+    sizes = [len(r[0]) for r in kept["windows"].select("windows").dropna().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 64 * (attention.CONTEXT + 1) * 4
+
+
 def test_base_scores_and_counts(spark, odd_docs, odd_texts, no_docs, monkeypatch):
     monkeypatch.setattr("lumbung.llm.language_model.COMMON_WORDS", 20)  # the rest is joined
     lower = [[w for w in "".join(c.lower() if c < "\x80" else c for c in t or "").split()] + [None] for t in odd_texts]
