@@ -6,7 +6,7 @@ import random
 from pyspark.sql.types import StructType
 
 from lumbung.plans.bronze import address_table_view, land_address_lines
-from lumbung.sources.address_files import typed_lines
+from lumbung.sources.address_files import CSV_OPTIONS, FILE_GLOB, LISTING_TASKS, few_listing_tasks, read_address_files, typed_lines
 from lumbung.sources.schemas import ADDRESS_DROPS, ADDRESS_FILE
 
 
@@ -74,3 +74,26 @@ def test_column_names_are_read_in_the_header_only(spark):
     plan = typed_lines(raw, schema=StructType(ADDRESS_FILE.fields[:2]))._jdf.queryExecution().optimizedPlan().toString()
     naming = [line for line in plan.splitlines() if "regexp_replace" in line]
     assert naming and all("CASE WHEN (line_no" in line for line in naming)
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    # Files made up for the test.
+    (tmp_path / "b").mkdir()
+    for n in range(2 * LISTING_TASKS):
+        (tmp_path / f"b/customer_addresses_{20250000 + n}.csv").write_text("id,customer_id,address,city,province,created_at\n1,1,a,c,p,x\n")
+    context = spark.sparkContext
+
+    def tasks(group, work):
+        context.setJobGroup(group, group)
+        work()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+        return max(context.statusTracker().getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    paths = f"{tmp_path}/{FILE_GLOB}"
+    assert tasks("plain", lambda: spark.read.options(**CSV_OPTIONS).csv(paths)) == 2 * LISTING_TASKS
+    assert tasks("few", lambda: read_address_files(spark, paths)) <= LISTING_TASKS
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) == LISTING_TASKS
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
