track_quality_issues: compare only rows of keys that ever broke a check

Symptom: The query shuffled more than five times what it read: every version of every sale, ticket and address line was deduplicated, sorted by time and stored, though few of them ever break a check.
Evidence: On 0.10 GB, 549 MB shuffle written and 865 MB read, 0.54 GB of disk, 928 JVM CPU seconds a GB; 4.0 million versions were range-partitioned for 78,122 issues.
Fix: Rows are first kept only if some row of their key breaks a check, by a hash join with these keys. This reads sales and tickets a second time, for the columns that are checked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1493 -> 914 s, shuffle 5.66 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.87 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 438 -> 151 MB; at 6 GB of input CPU 7564 -> 3071 s, shuffle 34.41 -> 14.80 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 11.24 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1606 -> 727 s, shuffle 5.46 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.85 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 438 -> 151 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedupe import desc_nulls_last, latest_per_key
@@ -17,16 +17,30 @@ from lumbung.sources.tables import read_raw
 SUBJECT = ["table_name", "row_key"]
 
 
+def _broken(rows: DataFrame, table: str, checks: Sequence[Check]) -> Column:
+    """The row-level checks of `table` that each cleaned row breaks."""
+    # Columns that cleaning itself computes aren't there, and can't break a check.
+    return broken_checks([c for c in checks if c.table == table and c.name != "unique" and c.column in rows.columns])
+
+
 def _versions(rows: DataFrame, table: str, key: str, checks: Sequence[Check]) -> DataFrame:
     """`table_name, row_key, at, broken` of cleaned rows with an entry time."""
-    # Columns that cleaning itself computes aren't there, and can't break a check.
-    wanted = [c for c in checks if c.table == table and c.name != "unique" and c.column in rows.columns]
     return rows.select(
         F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.col("created_at").alias("at"),
-        broken_checks(wanted).alias("broken"),
+        _broken(rows, table, checks).alias("broken"),
     )
 
 
+def ever_broken(rows: DataFrame, table: str, key: str, checks: Sequence[Check]) -> DataFrame:
+    """All rows of the keys of which at least one row breaks a check; a NULL key is a key of its own.
+
+    Other keys have no issue to follow, so their rows need not be compared and sorted.
+    """
+    keys = rows.where(F.size(_broken(rows, table, checks)) > 0).select(F.col(key).alias("_broken_key")).distinct()
+    # Hashing these few keys spares the sort of all rows, which a key with very many rows would do in one task.
+    return rows.join(keys.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("_broken_key")), "left_semi")
+
+
 def _one_per_time(rows: DataFrame, key: str) -> DataFrame:
     """The greatest row, in column order, of each key and entry time."""
     greatest = F.max(F.struct(*rows.columns)).alias("row")
@@ -56,10 +70,13 @@ def follow_issues(versions: DataFrame) -> DataFrame:
 def track_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
     """The issues of all rows of sales, tickets and address lines ever entered."""
     sales = typed_sales(read_raw(spark, folder, "sales_raw")).where("created_at IS NOT NULL")
+    sales = ever_broken(sales, "stg_sales", "vin", SILVER_CHECKS)
     sales = latest_per_key(sales, ["vin", "created_at"], desc_nulls_last(*SALES_ORDER))
     tickets = typed_tickets(read_raw(spark, folder, "after_sales_raw")).where("created_at IS NOT NULL")
+    tickets = ever_broken(tickets, "stg_after_sales", "service_ticket", SILVER_CHECKS)
     lines = lines_from_table(read_raw(spark, folder, "address_drops")).where("id IS NOT NULL")
     addresses = typed_addresses(lines).where("created_at IS NOT NULL")
+    addresses = ever_broken(addresses, "stg_customer_addresses", "id", SILVER_CHECKS)
     return follow_issues(
         _versions(sales, "stg_sales", "vin", SILVER_CHECKS)
         .unionByName(_versions(_one_per_time(tickets, "service_ticket"), "stg_after_sales", "service_ticket", SILVER_CHECKS))

@@ -5,11 +5,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from lumbung.plans.issue_log import follow_issues
+from lumbung.plans.issue_log import ever_broken, follow_issues, track_quality_issues
 from lumbung.plans.orphan_vins import likely_cars, one_slip_apart
+from lumbung.plans.quality import not_null
 from lumbung.plans.restatements import monthly_restatements
 from lumbung.plans.returning_cars import return_rates, returning_cars
-from lumbung.sources.schemas import AFTER_SALES_RAW, SALES_RAW
+from lumbung.sources.schemas import ADDRESS_DROPS, AFTER_SALES_RAW, SALES_RAW
 
 
 def test_a_moved_sale_lowers_one_month_and_raises_another(spark):
@@ -76,6 +77,43 @@ def test_issues_open_close_and_return(spark):
     assert follow_issues(versions.limit(0)).count() == 0
 
 
+def test_only_keys_that_ever_broke_a_check_are_compared(spark):
+    rows = [("a", 1), ("a", None), ("a", 1), ("b", 2), ("b", 2), (None, None), (None, 3), ("", 4)]
+    kept = ever_broken(spark.createDataFrame(rows, "k string, v int"), "t", "k", not_null("t", "v"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([("a", 1), ("a", None), ("a", 1), (None, None), (None, 3)], key=str)
+    assert "Sort [k" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_issues_of_tables_with_missing_keys_and_repeats(spark, tmp_path):
+    day = [dt.datetime(2025, 1, i) for i in range(1, 6)]
+    time = [str(d) for d in day]
+    sales = [
+        ("V1", 1, "KARSA", "2025-01-01", "5", time[0]), ("V1 ", None, "KARSA", "2025-01-01", "5", time[1]),
+        ("V1 ", None, "KARSA", "2025-01-01", "5", time[1]), ("V1", 1, "KARSA", "2025-01-01", "5", time[2]),
+        ("V2", 1, "KARSA", "2025-01-01", "5", time[0]), ("V3", 1, "KARSA", "2025-01-01", "5", time[0]),
+        # Of two rows with equal times only the one with the later invoice counts, and it is sound.
+        ("V3", None, "KARSA", "2024-01-01", "5", time[0]), (None, None, None, None, None, time[0]), ("V4", None, "KARSA", "2025-01-01", "5", "soon"),
+    ]
+    tickets = [
+        (None, "V1", 1, "KARSA", "2025-01-01", "PM", time[0]), (None, "V2", 1, "KARSA", None, "PM", time[1]),
+        (None, "V2", 1, "KARSA", "2025-01-01", "PM", time[2]), ("", "V2", 1, "KARSA", "2025-01-01", "XX", time[3]),
+        ("T1", "V2", 1, "KARSA", "2025-01-01", "PM", time[3]),
+    ]
+    lines = [
+        ("f", 1, 1, 1, "Road 1", "Bogor", "Jawa", time[0]), ("f", 2, 1, 1, "Road 1", "NULL", "Jawa", time[1]),
+        ("f", 2, 1, 1, "Road 1", "NULL", "Jawa", time[1]), ("f", 3, None, 1, None, None, None, time[0]), ("f", 4, 2, 1, "Road 2", "Bogor", "Jawa", time[0]),
+    ]
+    for name, rows, schema in (("sales_raw", sales, SALES_RAW), ("after_sales_raw", tickets, AFTER_SALES_RAW), ("address_drops", lines, ADDRESS_DROPS)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {tuple(row) for row in track_quality_issues(spark, str(tmp_path)).collect()} == {
+        ("stg_sales", "V1", "customer_id not_null", day[1], day[2]),
+        ("stg_after_sales", None, "service_ticket not_null", day[0], None),
+        ("stg_after_sales", None, "service_date not_null", day[1], day[2]),
+        ("stg_after_sales", "", "service_type accepted_values", day[3], None),
+        ("stg_customer_addresses", "1", "city not_null", day[1], None),
+    }
+
+
 def test_scores_ignore_whatever_is_dated_later(spark):
     draw, start = random.Random(4), dt.date(2025, 1, 1)
     sales, tickets = [], []
