@@ -161,6 +161,27 @@ def test_warn_and_error_thresholds(spark):
     ]
 
 
+def test_all_checks_of_a_table_share_one_read(spark, tmp_path):
+    from lumbung.plans import quality
+
+    rows = [("a", 1, 5), ("a", 1, None), (None, 2, 99), (None, 3, 5), ("", None, 7), ("b", 9, 5), ("b", 9, 5), ("c", 1, 5)]
+    checks = [
+        quality.unique("t", "k"), quality.accepted_values("t", "kind", (1, 2)), quality.unique("t", "kind"),
+        *quality.not_null("t", "k", "v"), quality.between("t", "v", 1, 10), quality.length_between("t", "k", 1),
+        quality.accepted_values("t", "k", ("a", "b")),
+    ]
+    spark.createDataFrame(rows, "k string, kind int, v bigint").write.parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    report = quality.quality_report(spark, {"t": stored}, checks)
+    assert [(r.column_name, r.check_name, r.failures) for r in report.collect()] == [
+        ("k", "not_null", 2), ("v", "not_null", 1), ("v", "between", 1), ("k", "length", 1),
+        ("k", "unique", 2), ("kind", "accepted_values", 2), ("kind", "unique", 2), ("k", "accepted_values", 2),
+    ]
+    assert report._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
+    none = quality.quality_report(spark, {"t": stored.limit(0)}, checks).collect()
+    assert [r.failures for r in none] == [0] * len(checks)
+
+
 def test_read_daily_csv_with_any_schema(spark):
     from lumbung.sources.address_files import read_daily_csv
     from lumbung.sources.store import write_table
