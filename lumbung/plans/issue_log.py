track_quality_issues: take lasting issues from the stored turns

Symptom: To find issues that still last, the query compared all followed versions a second time, though their turns were already stored.
Evidence: On 0.10 GB, 244 MB shuffle written, 286 MB read and 424 JVM CPU seconds a GB, with 29 exchanges and 7 windows in the plans. Where every ticket breaks a check, one run of each version by Spark's event log: 754 MB written, 996 MB read, 206 CPU seconds.
Fix: Ended and lasting issues both come from the turns that the lookup of their beginnings stores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1493 -> 914 s, shuffle 5.66 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.87 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 438 -> 151 MB; at 6 GB of input CPU 7564 -> 3071 s, shuffle 34.41 -> 14.80 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 11.24 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1606 -> 727 s, shuffle 5.46 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.85 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 438 -> 151 MB.

@@ -62,7 +62,9 @@ def follow_issues(versions: DataFrame) -> DataFrame:
     )).alias("turn")).select(*SUBJECT, "turn.*", "at")
     issue = [*SUBJECT, "check_name"]
     # Beginnings and ends of an issue alternate, so each end follows its own beginning.
-    ended = ordered_lag(turns, "at", ["at"], issue, out="opened").where("NOT begins").select(*issue, "opened", F.col("at").alias("closed"))
+    # Both ended and lasting issues are taken from the stored turns, so that versions are compared once.
+    turns = ordered_lag(turns, "at", ["at"], issue, out="opened")
+    ended = turns.where("NOT begins").select(*issue, "opened", F.col("at").alias("closed"))
     last = turns.groupBy(*issue).agg(F.max(F.struct("at", "begins")).alias("last")).where("last.begins")
     return ended.unionByName(last.select(*issue, F.col("last.at").alias("opened")), allowMissingColumns=True)
 

@@ -75,6 +75,8 @@ def test_issues_open_close_and_return(spark):
         ("t", "2", "y", day[2], None), ("u", "1", "x", day[4], day[6]), ("u", None, "x", day[0], None),
     }
     assert follow_issues(versions.limit(0)).count() == 0
+    # The turns are stored, so the plan of the result doesn't derive them from the versions again.
+    assert "Generate" not in follow_issues(versions)._jdf.queryExecution().sparkPlan().toString()
 
 
 def test_only_keys_that_ever_broke_a_check_are_compared(spark):
